@@ -95,58 +95,86 @@ def bucket_width(df: DataFrame, spread: str,
     return lo, width
 
 
-def ordered_scan(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
-                 value: Column | str, how: str = "sum", out: str = "scan",
-                 inclusive: bool = True, spread: str | None = None,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 bucketing: tuple[int, int] | None = None) -> DataFrame:
-    """Add ``out``: ``how`` of ``value`` over the key's rows up to this one.
-
-    ``order_by`` must order a key's rows uniquely. ``spread`` names an integer
-    column of ``order_by`` that rises with arrival and is used to cut buckets;
-    the columns before it in ``order_by`` stay part of the bucket (for
-    example a topic partition before its offsets). With ``inclusive=False``
-    the row itself is left out, and the first row of a key gets null.
-    ``bucketing`` may pass a precomputed (origin, width) pair.
+def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
+                  scans: dict[str, tuple[Column | str, str, bool]],
+                  spread: str | None = None,
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                  bucketing: tuple[int, int] | None = None) -> DataFrame:
+    """Add several running aggregates over the same key and order in one pass.
+
+    ``scans`` maps each output name to ``(value, how, inclusive)``: ``how`` of
+    ``value`` over the key's rows before this one, and this one too when
+    ``inclusive``. With ``inclusive=False`` the first row of a key gets null
+    (0 for counts). ``order_by`` must order a key's rows uniquely. ``spread``
+    names an integer column of ``order_by`` that rises with arrival and cuts
+    the buckets; the columns before it in ``order_by`` stay part of the
+    bucket (for example a topic partition before its offsets). ``bucketing``
+    may pass a precomputed (origin, width) pair.
     """
-    if how not in _LOCAL:
-        raise ValueError(f"how must be one of {sorted(_LOCAL)}")
+    for _, how, _ in scans.values():
+        if how not in _LOCAL:
+            raise ValueError(f"how must be one of {sorted(_LOCAL)}")
     order_by = list(order_by)
     spread = spread or order_by[0]
     lead = order_by[: order_by.index(spread)]
-    value_col = F.col(value) if isinstance(value, str) else value
     origin, width = bucketing or bucket_width(df, spread, rows_per_bucket)
 
     base, kcols = null_safe_keys(df, keys, "__s_")
+    names = list(scans)
+    values = {f"__s_v{i}": (F.col(v) if isinstance(v, str) else v)
+              for i, (v, _, _) in enumerate(scans.values())}
     base = base.withColumns({
-        "__s_v": value_col,
+        **values,
         "__s_b": F.floor((F.col(spread) - F.lit(origin)) / F.lit(width)).cast("long"),
     })
     group = kcols + lead + ["__s_b"]
-    upper = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*group).orderBy(*order_by)
-               .rowsBetween(Window.unboundedPreceding, upper))
-    local = base.withColumn("__s_local", _LOCAL[how]("__s_v").over(local_w))
-
-    combine = _COMBINE[how]
-    totals = local.groupBy(*group).agg(_LOCAL[how]("__s_v").alias("__s_total"))
+    ordered_w = Window.partitionBy(*group).orderBy(*order_by)
+    local_cols = {}
+    for i, name in enumerate(names):
+        _, how, inclusive = scans[name]
+        upper = Window.currentRow if inclusive else -1
+        frame = ordered_w.rowsBetween(Window.unboundedPreceding, upper)
+        local_cols[f"__s_l{i}"] = _LOCAL[how](f"__s_v{i}").over(frame)
+    local = base.withColumns(local_cols)
+
+    totals = local.groupBy(*group).agg(
+        *[_LOCAL[scans[n][1]](f"__s_v{i}").alias(f"__s_t{i}") for i, n in enumerate(names)])
     carry_w = (Window.partitionBy(*kcols).orderBy(*lead, "__s_b")
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.withColumn("__s_carry", _LOCAL[combine]("__s_total").over(carry_w)) \
-        .drop("__s_total")
+    carry = totals.select(*group, *[
+        _LOCAL[_COMBINE[scans[n][1]]](f"__s_t{i}").over(carry_w).alias(f"__s_c{i}")
+        for i, n in enumerate(names)])
 
     joined = local.join(carry, on=group, how="inner")
-    c, loc = F.col("__s_carry"), F.col("__s_local")
-    if combine == "sum":
-        result = F.when(c.isNull(), loc).when(loc.isNull(), c).otherwise(c + loc)
-    elif combine == "max":
-        result = F.greatest(c, loc)
-    else:
-        result = F.least(c, loc)
-    if how == "count":
-        result = F.coalesce(result, F.lit(0)).cast("long")
+    results = {}
+    for i, name in enumerate(names):
+        how = scans[name][1]
+        c, loc = F.col(f"__s_c{i}"), F.col(f"__s_l{i}")
+        combine = _COMBINE[how]
+        if combine == "sum":
+            result = F.when(c.isNull(), loc).when(loc.isNull(), c).otherwise(c + loc)
+        elif combine == "max":
+            result = F.greatest(c, loc)
+        else:
+            result = F.least(c, loc)
+        if how == "count":
+            result = F.coalesce(result, F.lit(0)).cast("long")
+        results[name] = result
     helper = [n for n in joined.columns if n.startswith("__s_")]
-    return joined.withColumn(out, result).drop(*helper)
+    return joined.withColumns(results).drop(*helper)
+
+
+def ordered_scan(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
+                 value: Column | str, how: str = "sum", out: str = "scan",
+                 inclusive: bool = True, spread: str | None = None,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 bucketing: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``out``: ``how`` of ``value`` over the key's rows up to this one.
+
+    The single-aggregate form of :func:`ordered_scans`.
+    """
+    return ordered_scans(df, keys=keys, order_by=order_by, scans={out: (value, how, inclusive)},
+                         spread=spread, rows_per_bucket=rows_per_bucket, bucketing=bucketing)
 
 
 def row_number_in_key(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
