@@ -54,19 +54,20 @@ def late_records_3s(spark: SparkSession, data_dir: str) -> DataFrame:
         "watermark_ms")
 
 
-_SUMS = {"events": F.count(F.lit(1)), "amount_total": F.sum("amount")}
+def _sums() -> dict:
+    return {"events": F.count(F.lit(1)), "amount_total": F.sum("amount")}
 
 
 def watermark_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word and 3-second event-time window, count and amount of on-time events."""
-    return accepted_window_totals(_tagged(spark, data_dir), keys=["word"], aggs=_SUMS)
+    return accepted_window_totals(_tagged(spark, data_dir), keys=["word"], aggs=_sums())
 
 
 def allowed_lateness_2s(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the window sums, with windows kept open 2 seconds longer: the final
     result after every straggler's correction."""
     return accepted_window_totals(_tagged(spark, data_dir, LATENESS_MS), keys=["word"],
-                                  aggs=_SUMS)
+                                  aggs=_sums())
 
 
 def late_rate_per_word(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -309,3 +309,21 @@ TOP_WORDS_PER_WINDOW_SQL = f"""WITH c AS ({COMMA_SLIDING_WORD_COUNT_SQL})
 SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, word, count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS rank
   FROM c) WHERE rank <= 3"""
+
+SIX_WINDOW_WORD_SUMS_SQL = f"""
+SELECT 'sliding_6_4' AS kind, word, window_start, window_end, CAST(NULL AS BIGINT) AS rn, total
+FROM ({SLIDING_6_4_WORD_SUM_SQL})
+UNION ALL
+SELECT 'tumbling_6', word, window_start, window_end, NULL, total FROM ({TUMBLING_6S_WORD_SUM_SQL})
+UNION ALL
+SELECT 'tumbling_2', word, window_start, window_end, NULL, total FROM ({TUMBLING_2S_WORD_SUM_SQL})
+UNION ALL
+SELECT 'session_5', word, session_start, session_end, NULL, total FROM ({SESSION_5S_WORD_SUM_SQL})
+UNION ALL
+SELECT CASE WHEN k = 6 THEN 'count_tumbling_6' ELSE 'count_sliding_6_4' END, word,
+       CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS TIMESTAMPTZ), rn,
+       CAST(CASE WHEN k = 6 THEN 6 ELSE least(rn, 6) END AS BIGINT)
+FROM (WITH {COMMA_TOKENS_SQL}
+      SELECT word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS rn FROM tokens)
+     n, (VALUES (6), (4)) AS ks(k)
+WHERE rn % k = 0"""

@@ -36,3 +36,17 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType | str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``name`` of ``data_dir`` replayed as a stream, with its stored schema.
+
+    The folder is watched with a file-name filter, so more files of the
+    table landing there later are read by the next trigger.
+    """
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(data_dir)
