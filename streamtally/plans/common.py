@@ -44,7 +44,7 @@ def prose_tokens(spark: SparkSession, data_dir: str, drop_empty: bool = False) -
 
 # DuckDB building blocks for the reference SQL of the text jobs: the same
 # trailing-empty split rule written with DuckDB functions.
-COMMA_TOKENS_SQL = """
+COMMA_TOKENS_CTE = """
 comma_src AS (
   SELECT line_id, received_at, line, regexp_replace(line, ',+$', '') AS rest
   FROM socket_lines WHERE channel IN ('comma-1', 'comma-2')),

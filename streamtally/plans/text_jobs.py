@@ -23,7 +23,7 @@ from streamtally.operators.windows import (
     with_processing_time,
 )
 from streamtally.plans.common import (
-    COMMA_TOKENS_SQL,
+    COMMA_TOKENS_CTE,
     comma_tokens,
     prose_tokens,
     socket_lines,
@@ -214,7 +214,7 @@ def word_totals_by_running_scan(tokens: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the jobs above.
 
-TOKENIZE_COMMA_SQL = f"""WITH {COMMA_TOKENS_SQL}
+TOKENIZE_COMMA_SQL = f"""WITH {COMMA_TOKENS_CTE}
 SELECT line_id, pos, word FROM tokens"""
 
 TOKENIZE_TAB_SQL = """WITH src AS (
@@ -236,13 +236,13 @@ SELECT line_id, CAST(unnest(range(len(f))) AS INTEGER) AS pos, unnest(f) AS word
 PROSE_WORD_COUNT_SQL = f"""WITH t AS ({TOKENIZE_PROSE_SQL})
 SELECT word, CAST(count(*) AS BIGINT) AS count FROM t WHERE word <> '' GROUP BY word"""
 
-DISTINCT_TOKENS_SQL = f"""WITH {COMMA_TOKENS_SQL}
+DISTINCT_TOKENS_SQL = f"""WITH {COMMA_TOKENS_CTE}
 SELECT DISTINCT word FROM tokens"""
 
-SOCKET_WORD_TOTALS_SQL = f"""WITH {COMMA_TOKENS_SQL}
+SOCKET_WORD_TOTALS_SQL = f"""WITH {COMMA_TOKENS_CTE}
 SELECT word, CAST(count(*) AS BIGINT) AS total FROM tokens GROUP BY word"""
 
-SOCKET_WORD_RUNNING_TOTALS_SQL = f"""WITH {COMMA_TOKENS_SQL}
+SOCKET_WORD_RUNNING_TOTALS_SQL = f"""WITH {COMMA_TOKENS_CTE}
 SELECT line_id, pos, word,
        CAST(row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS BIGINT) AS total
 FROM tokens"""
@@ -251,7 +251,7 @@ FROM tokens"""
 def _tumbling_sql(size_s: int, word: bool = True, total: str = "total") -> str:
     size = size_s * SECOND_US
     key = "word, " if word else ""
-    return f"""WITH {COMMA_TOKENS_SQL}
+    return f"""WITH {COMMA_TOKENS_CTE}
 SELECT to_timestamp(0) + to_microseconds(k * {size}) AS window_start,
        to_timestamp(0) + to_microseconds(k * {size} + {size}) AS window_end,
        {key}CAST(count(*) AS BIGINT) AS {total}
@@ -259,7 +259,7 @@ FROM (SELECT *, t_us // {size} AS k FROM tokens)
 GROUP BY k{', word' if word else ''}"""
 
 
-def _sliding_sql(size_s: int, slide_s: int, total: str, tokens_sql: str = COMMA_TOKENS_SQL) -> str:
+def _sliding_sql(size_s: int, slide_s: int, total: str, tokens_sql: str = COMMA_TOKENS_CTE) -> str:
     size, slide = size_s * SECOND_US, slide_s * SECOND_US
     return f"""WITH {tokens_sql}
 SELECT to_timestamp(0) + to_microseconds(k * {slide}) AS window_start,
@@ -277,7 +277,7 @@ TUMBLING_2S_WORD_SUM_SQL = _tumbling_sql(2)
 SLIDING_6_4_WORD_SUM_SQL = _sliding_sql(6, 4, "total")
 COMMA_SLIDING_WORD_COUNT_SQL = _sliding_sql(10, 5, "count")
 
-TAB_TOKENS_TIMED_SQL = """
+TAB_TOKENS_TIMED_CTE = """
 tab_src AS (
   SELECT line_id, received_at, line, regexp_replace(line, '\\t+$', '') AS rest
   FROM socket_lines WHERE channel = 'tab-1'),
@@ -288,9 +288,9 @@ tab_parts AS (
 tokens AS (
   SELECT line_id, epoch_us(received_at) AS t_us, unnest(f) AS word FROM tab_parts)
 """
-TAB_SLIDING_WORD_COUNT_SQL = _sliding_sql(2, 1, "count", TAB_TOKENS_TIMED_SQL)
+TAB_SLIDING_WORD_COUNT_SQL = _sliding_sql(2, 1, "count", TAB_TOKENS_TIMED_CTE)
 
-SESSION_5S_WORD_SUM_SQL = f"""WITH {COMMA_TOKENS_SQL},
+SESSION_5S_WORD_SUM_SQL = f"""WITH {COMMA_TOKENS_CTE},
 marked AS (
   SELECT word, t_us, line_id, pos,
          CASE WHEN lag(t_us) OVER w IS NULL OR t_us - lag(t_us) OVER w > 5000000
@@ -323,7 +323,7 @@ UNION ALL
 SELECT CASE WHEN k = 6 THEN 'count_tumbling_6' ELSE 'count_sliding_6_4' END, word,
        CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS TIMESTAMPTZ), rn,
        CAST(CASE WHEN k = 6 THEN 6 ELSE least(rn, 6) END AS BIGINT)
-FROM (WITH {COMMA_TOKENS_SQL}
+FROM (WITH {COMMA_TOKENS_CTE}
       SELECT word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS rn FROM tokens)
      n, (VALUES (6), (4)) AS ks(k)
 WHERE rn % k = 0"""
