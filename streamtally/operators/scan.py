@@ -79,27 +79,34 @@ def null_safe_keys(df: DataFrame, keys: Sequence[str], prefix: str) -> tuple[Dat
 
 
 def bucket_width(df: DataFrame, spread: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[int, int]:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[Column, Column]:
     """(origin, width) that cut ``spread`` into ranges of about ``rows_per_bucket`` rows.
 
-    One small aggregate over a single column; Parquet answers it from a
-    column chunk per row group.
+    Both are scalar subqueries over one column, evaluated once when the
+    query runs (Spark merges them into one aggregate), so building the
+    DataFrame starts no job.
     """
     stats = df.agg(F.min(spread).alias("lo"), F.max(spread).alias("hi"),
-                   F.count(spread).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 0, 1
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    span = hi - lo + 1
-    width = max(1, math.ceil(span * rows_per_bucket / n))
-    return lo, width
+                   F.count(spread).alias("n"))
+    origin = stats.select(F.coalesce(F.col("lo"), F.lit(0)).cast("long")).scalar()
+    width = stats.select(F.greatest(F.lit(1), F.coalesce(F.ceil(
+        (F.col("hi") - F.col("lo") + 1) * F.lit(rows_per_bucket) / F.col("n")), F.lit(1)))
+        .cast("long")).scalar()
+    return origin, width
+
+
+def bucket_of(spread: Column | str, bucketing: tuple) -> Column:
+    """The bucket number of ``spread`` under an (origin, width) pair."""
+    value = F.col(spread) if isinstance(spread, str) else spread
+    origin, width = bucketing
+    return F.floor((value - origin) / width).cast("long")
 
 
 def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
                   scans: dict[str, tuple[Column | str, str, bool]],
                   spread: str | None = None,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  bucketing: tuple[int, int] | None = None) -> DataFrame:
+                  bucketing: tuple | None = None) -> DataFrame:
     """Add several running aggregates over the same key and order in one pass.
 
     ``scans`` maps each output name to ``(value, how, inclusive)``: ``how`` of
@@ -117,7 +124,7 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
     order_by = list(order_by)
     spread = spread or order_by[0]
     lead = order_by[: order_by.index(spread)]
-    origin, width = bucketing or bucket_width(df, spread, rows_per_bucket)
+    cut = bucketing or bucket_width(df, spread, rows_per_bucket)
 
     base, kcols = null_safe_keys(df, keys, "__s_")
     names = list(scans)
@@ -125,7 +132,7 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
               for i, (v, _, _) in enumerate(scans.values())}
     base = base.withColumns({
         **values,
-        "__s_b": F.floor((F.col(spread) - F.lit(origin)) / F.lit(width)).cast("long"),
+        "__s_b": bucket_of(spread, cut),
     })
     group = kcols + lead + ["__s_b"]
     ordered_w = Window.partitionBy(*group).orderBy(*order_by)
@@ -168,7 +175,7 @@ def ordered_scan(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
                  value: Column | str, how: str = "sum", out: str = "scan",
                  inclusive: bool = True, spread: str | None = None,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 bucketing: tuple[int, int] | None = None) -> DataFrame:
+                 bucketing: tuple | None = None) -> DataFrame:
     """Add ``out``: ``how`` of ``value`` over the key's rows up to this one.
 
     The single-aggregate form of :func:`ordered_scans`.
