@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import seconds_of_day_text, text_or_null
 from streamtally.operators.ingest import valid_rows
 from streamtally.operators.keyed import rolling_sum
-from streamtally.operators.lateness import accepted_window_totals, classify_late, late_output
+from streamtally.operators.lateness import (
+    accepted_window_totals,
+    classify_late,
+    corrections,
+    late_output,
+)
 from streamtally.operators.windows import (
     session_window_totals,
     sliding_window,
@@ -70,6 +75,21 @@ def allowed_lateness_2s(spark: SparkSession, data_dir: str) -> DataFrame:
                                   aggs=_sums())
 
 
+def allowed_lateness_corrections_2s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected result each accepted straggler makes its window emit.
+
+    A straggler arrives after the watermark passed its 3-second window's end
+    but within the 2-second allowance. One row per straggler: word,
+    window_start, event_seq (the straggler) and the window's events and
+    amount_total over all accepted rows that arrived up to it.
+    """
+    tagged = _tagged(spark, data_dir, LATENESS_MS)
+    fixes = corrections(tagged, keys=["word"], seq="event_seq", value="amount")
+    return fixes.select("word", F.timestamp_millis("window_start_ms").alias("window_start"),
+                        F.col("emitted_seq").alias("event_seq"), "events",
+                        F.col("total").alias("amount_total"))
+
+
 def late_rate_per_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word, how many events came on time and how many too late."""
     tagged = _tagged(spark, data_dir)
@@ -163,6 +183,16 @@ FROM wm WHERE NOT {_late(lateness)} GROUP BY word, ws"""
 WATERMARK_WINDOW_SUMS_SQL = _sums_sql(0)
 ALLOWED_LATENESS_2S_SQL = _sums_sql(LATENESS_MS)
 
+ALLOWED_LATENESS_CORRECTIONS_2S_SQL = f"""WITH {_WM},
+acc AS (
+  SELECT *, count(*) OVER w AS events, CAST(sum(amount) OVER w AS BIGINT) AS amount_total
+  FROM wm WHERE NOT {_late(LATENESS_MS)}
+  WINDOW w AS (PARTITION BY word, ws ORDER BY event_seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT word, to_timestamp(0) + to_microseconds(ws * 1000) AS window_start, event_seq,
+       events, amount_total
+FROM acc WHERE {_late(0)}"""
+
 LATE_RATE_PER_WORD_SQL = f"""WITH {_WM}
 SELECT word, count(*) FILTER (WHERE NOT {_late()}) AS on_time,
        count(*) FILTER (WHERE {_late()}) AS late FROM wm GROUP BY word"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import bracket_list, text_or_null
+from streamtally.functions.text import text_or_null
 from streamtally.operators.keyed import (
     count_window_avg,
     rolling_sum,
@@ -23,11 +23,11 @@ from streamtally.operators.keyed import (
 from streamtally.operators.partitioning import hash_partition, range_partition, sort_partitions
 from streamtally.operators.ranking import first_n, first_n_per_group, top_n, top_n_per_group
 from streamtally.operators.relational import filter_rows, is_even, select_tags, tag_rows
-from streamtally.operators.scan import row_number_in_key
 from streamtally.session import use_utc
+from streamtally.sources.sinks import buffer_groups, pending_groups, written_groups
 from streamtally.sources.tables import read_table
 
-# Records per group of the buffered sink as the reference job runs it.
+# Records per group the buffered sink writes by default: every record flushes at once.
 SINK_THRESHOLD = 1
 # Threshold of the pending-records report: with 1 nothing is ever pending.
 PENDING_THRESHOLD = 3
@@ -85,40 +85,28 @@ def sliding_count_window_6_4(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _buffer_groups(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
-    if threshold < 1:
-        raise ValueError("threshold must be at least 1")
     df = readings(spark, data_dir, ["reading_seq", "key_id", "reading", "tag"])
-    numbered = row_number_in_key(df, keys=KEY, order_by=ORDER, out="rn")
     item = F.concat(F.lit("("), text_or_null("tag"), F.lit(","), text_or_null("reading"),
                     F.lit(")"))
-    grouped = (numbered.withColumn("group_no", F.floor((F.col("rn") - 1) / threshold)
-                                   .cast("long") + 1)
-               .groupBy("key_id", "group_no")
-               .agg(F.count(F.lit(1)).alias("n"), F.min("reading_seq").alias("first_seq"),
-                    F.max("reading_seq").alias("last_seq"),
-                    F.sort_array(F.collect_list(F.struct("reading_seq", item.alias("t"))))
-                    .alias("items")))
-    return grouped.withColumn("records", bracket_list(F.transform("items", lambda s: s["t"])))
+    return buffer_groups(df, shard="key_id", order_by=ORDER, seq="reading_seq", item=item,
+                         threshold=threshold)
 
 
 def buffered_sink_groups(spark: SparkSession, data_dir: str,
                          threshold: int = SINK_THRESHOLD) -> DataFrame:
     """The groups a buffered sink writes: exactly ``threshold`` records per shard (key).
 
-    key_id, group_no, first_seq, last_seq, records. A group's size is the
-    threshold, so collecting it is bounded.
+    key_id, group_no, first_seq, last_seq, records.
     """
-    groups = _buffer_groups(spark, data_dir, threshold)
-    return groups.where(F.col("n") == threshold).select(
-        "key_id", "group_no", "first_seq", "last_seq", "records")
+    groups = written_groups(_buffer_groups(spark, data_dir, threshold), threshold)
+    return groups.select("key_id", "group_no", "first_seq", "last_seq", "records")
 
 
 def buffered_sink_pending(spark: SparkSession, data_dir: str,
                           threshold: int = PENDING_THRESHOLD) -> DataFrame:
     """The unfinished group each shard still holds after all input: key_id, pending, records."""
-    groups = _buffer_groups(spark, data_dir, threshold)
-    return groups.where(F.col("n") < threshold).select(
-        "key_id", F.col("n").alias("pending"), "records")
+    groups = pending_groups(_buffer_groups(spark, data_dir, threshold), threshold)
+    return groups.select("key_id", F.col("n").alias("pending"), "records")
 
 
 def first_n_arrivals(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -16,6 +16,7 @@ from streamtally.operators.ingest import (
     parse_order_details,
     parse_order_items,
     parse_timed_words,
+    quarantine,
     valid_rows,
 )
 from streamtally.session import use_utc
@@ -47,6 +48,27 @@ def ingest_timed_words(spark: SparkSession, data_dir: str, on_error: str = "quar
     return parse_timed_words(lines, "line_id", on_error)
 
 
+def order_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid item and detail lines with their raw text, for a quarantine table.
+
+    side ('item' or 'detail'), seq, file_name, line, error.
+    """
+    items = read_table(spark, data_dir, "item_lines", ["seq", "file_name", "line"])
+    details = read_table(spark, data_dir, "detail_lines", ["seq", "file_name", "line"])
+    bad_items = quarantine(parse_order_items(items, "seq", keep=["file_name", "line"]))
+    bad_details = quarantine(parse_order_details(details, "seq", keep=["file_name", "line"]))
+    cols = ["seq", "file_name", "line", "error"]
+    return (bad_items.select(F.lit("item").alias("side"), *cols)
+            .unionByName(bad_details.select(F.lit("detail").alias("side"), *cols)))
+
+
+def timed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid timed word lines with their raw text: line_id, line, error."""
+    lines = read_table(spark, data_dir, "timed_lines", ["line_id", "line"])
+    return quarantine(parse_timed_words(lines, "line_id", keep=["line"])).select(
+        "line_id", "line", "error")
+
+
 def _valid_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     items = valid_rows(ingest_order_items(spark, data_dir))
     details = valid_rows(ingest_order_details(spark, data_dir))
@@ -194,3 +216,14 @@ used AS (SELECT item_seq AS seq FROM pairs UNION SELECT detail_seq FROM pairs)
 SELECT 'item' AS side, seq, order_id FROM items WHERE seq NOT IN (SELECT seq FROM used)
 UNION ALL
 SELECT 'detail', seq, order_id FROM details WHERE seq NOT IN (SELECT seq FROM used)"""
+
+ORDER_LINE_QUARANTINE_SQL = f"""
+SELECT 'item' AS side, q.seq, l.file_name, l.line, q.error
+FROM ({INGEST_ORDER_ITEMS_SQL}) q JOIN item_lines l ON l.seq = q.seq WHERE NOT q.is_valid
+UNION ALL
+SELECT 'detail', q.seq, l.file_name, l.line, q.error
+FROM ({INGEST_ORDER_DETAILS_SQL}) q JOIN detail_lines l ON l.seq = q.seq WHERE NOT q.is_valid"""
+
+TIMED_LINE_QUARANTINE_SQL = f"""
+SELECT q.line_id, l.line, q.error
+FROM ({INGEST_TIMED_WORDS_SQL}) q JOIN timed_lines l ON l.line_id = q.line_id WHERE NOT q.is_valid"""

@@ -176,7 +176,7 @@ def test_broadcast_lookup_latest_entry_and_miss(spark):
 
 
 def test_cross_join_small_side(spark):
-    words = spark.createDataFrame([("java",), ("flink",)], "word string")
+    words = spark.createDataFrame([("spark",), ("stream",)], "word string")
     nums = spark.createDataFrame([(1,), (2,)], "n int")
     assert len(cross_join(words, nums).collect()) == 4
 
