@@ -15,8 +15,10 @@ from streamtally.operators.counting import word_count
 from streamtally.operators.tokenize import tokenize
 from streamtally.plans.common import COMMA_CHANNELS
 from streamtally.session import scratch_path, use_utc
+from streamtally.sources.kafka import decode_records, kafka_options, kafka_source
 from streamtally.sources.tables import read_table_stream
-from streamtally.streaming.runner import run_to_end
+from streamtally.streaming.keyed_state import running_aggregate_stream
+from streamtally.streaming.runner import run_to_end, start_query
 from streamtally.streaming.tables import UpsertTable
 
 
@@ -47,3 +49,50 @@ def word_totals_upsert_table(spark: SparkSession, data_dir: str, table_path: str
     if current is None:
         return spark.createDataFrame([], "word string, total long")
     return current.select("word", "total")
+
+
+def topic_word_totals_stream(records: DataFrame, topic: str, table: UpsertTable,
+                             checkpoint: str, available_now: bool = True):
+    """Word totals over a topic's records, kept current in an upsert table.
+
+    ``records`` is the topic reader's stream (binary key and value); values
+    are decoded, split on commas and counted per word, and every
+    micro-batch's changed totals are merged into ``table``. The checkpoint
+    holds the consumed offsets, so a restarted query resumes after the last
+    merged batch. Returns the started query.
+    """
+    decoded = decode_records(records, topic)
+    tokens = tokenize(decoded.where(F.col("value").isNotNull()), "value", COMMA,
+                      keep=["kafka_partition", "kafka_offset"])
+    totals = word_count(tokens, out="total")
+    return start_query(totals, checkpoint=checkpoint, output_mode="update",
+                       for_each_batch=table.for_each_batch(), available_now=available_now)
+
+
+def topic_word_running_totals_stream(records: DataFrame, topic: str, path: str,
+                                     checkpoint: str, available_now: bool = True):
+    """Each token of a topic with its word's running total, rendered '(word,total)', to Parquet.
+
+    Within a micro-batch a word's tokens are taken in (partition, offset,
+    position) order; the running total per word lives in checkpointed state.
+    Returns the started query.
+    """
+    decoded = decode_records(records, topic)
+    tokens = tokenize(decoded.where(F.col("value").isNotNull()), "value", COMMA,
+                      keep=["kafka_partition", "kafka_offset"])
+    running = running_aggregate_stream(tokens, key="word",
+                                       order_by=["kafka_partition", "kafka_offset", "pos"],
+                                       value="word", how="count",
+                                       keep=["kafka_partition", "kafka_offset", "pos"])
+    rendered = running.withColumn("rendered", F.concat(
+        F.lit("("), F.col("word"), F.lit(","), F.col("total").cast("string"), F.lit(")")))
+    return start_query(rendered, checkpoint=checkpoint, sink="parquet", path=path,
+                       available_now=available_now)
+
+
+def topic_job(spark: SparkSession, brokers: str, topic: str, table_path: str,
+              checkpoint: str, starting_offsets: str = "earliest"):
+    """Subscribe to ``topic`` on ``brokers`` and keep its word totals in ``table_path``."""
+    records = kafka_source(spark, kafka_options(brokers, topic, starting_offsets))
+    return topic_word_totals_stream(records, topic, UpsertTable(spark, table_path, ["word"]),
+                                    checkpoint, available_now=False)
