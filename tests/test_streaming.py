@@ -209,3 +209,24 @@ def test_late_tagging_stream_routes_every_row_once(spark, scratch):
     # The watermark is 10 s from batch 2 on and 30 s from batch 4 on.
     late = sorted(r.seq for r in result.where("is_late").collect())
     assert late == [3, 4, 7]
+
+
+def test_late_rows_routed_to_two_outputs_once(spark, scratch):
+    from streamtally.streaming.routing import route_late_rows
+
+    chunks = [[(1, "w", 1000), (2, "w", 20000)], [(3, "w", 2000), (4, "v", 8500)],
+              [(5, "w", 9500), (6, "v", 40000)], [(7, "w", 12000)]]
+    schema = pa.schema([("seq", pa.int64()), ("word", pa.string()), ("ms", pa.int64())])
+    inbox = f"{scratch}/in"
+    write_files(inbox, schema, chunks[:2])
+    for _ in range(2):
+        stream = table_stream(spark, inbox, "seq long, word string, ms long", max_files_per_trigger=1)
+        timed = stream.withColumn("ts", F.timestamp_millis("ms")).withWatermark("ts", "10 seconds")
+        tagged = tag_late_stream(timed, key="word", event_ms="ms", size_ms=3000, keep=["seq"])
+        route_late_rows(tagged, on_time_path=f"{scratch}/main", late_path=f"{scratch}/late",
+                        checkpoint=f"{scratch}/ckpt").awaitTermination()
+        write_files(inbox, schema, chunks[2:], start=2)
+    main = sorted(r.seq for r in spark.read.parquet(f"{scratch}/main").collect())
+    late = sorted(r.seq for r in spark.read.parquet(f"{scratch}/late").collect())
+    assert sorted(main + late) == list(range(1, 8))
+    assert late == [3, 4, 7]
