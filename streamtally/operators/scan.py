@@ -19,6 +19,11 @@ never larger than a bucket, however skewed the keys are:
    value gives the exact running aggregate. Adaptive execution broadcasts the
    carry table when its measured size is small and shuffles it otherwise.
 
+When all rows fit in one bucket the carry is empty and a plain window per
+key is used; it is bounded by the bucket size. The bucket size is the
+``rows_per_bucket`` argument, else the session setting
+``streamtally.scan.rowsPerBucket``, else a million rows.
+
 Keys may be null; a null key is a key of its own. The aggregate must be
 associative (sum, count, max, min), which is what lets buckets combine.
 """
@@ -78,34 +83,47 @@ def null_safe_keys(df: DataFrame, keys: Sequence[str], prefix: str) -> tuple[Dat
     return df, names
 
 
-def bucket_width(df: DataFrame, spread: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[Column, Column]:
-    """(origin, width) that cut ``spread`` into ranges of about ``rows_per_bucket`` rows.
+ROWS_PER_BUCKET_SETTING = "streamtally.scan.rowsPerBucket"
+
+
+def rows_per_bucket_of(df: DataFrame, rows_per_bucket: int | None = None) -> int:
+    """The bucket size: the argument, else the session setting, else the default."""
+    if rows_per_bucket:
+        return int(rows_per_bucket)
+    setting = df.sparkSession.conf.get(ROWS_PER_BUCKET_SETTING, None)
+    return int(setting) if setting else DEFAULT_ROWS_PER_BUCKET
+
+
+def scan_layout(df: DataFrame, spread: str,
+                rows_per_bucket: int | None = None) -> tuple[int, int, bool]:
+    """(origin, width, single) for cutting ``spread`` into buckets of about ``rows_per_bucket`` rows.
 
-    Both are scalar subqueries over one column, evaluated once when the
-    query runs (Spark merges them into one aggregate), so building the
-    DataFrame starts no job.
+    One small aggregate over a single column. ``single`` is true when all
+    rows fit in one bucket: then no key can hold more than a bucket's rows,
+    a plain window per key is bounded, and the carry table is empty. The
+    layout only shapes the plan; results are exact for any layout.
     """
+    size = rows_per_bucket_of(df, rows_per_bucket)
     stats = df.agg(F.min(spread).alias("lo"), F.max(spread).alias("hi"),
-                   F.count(spread).alias("n"))
-    origin = stats.select(F.coalesce(F.col("lo"), F.lit(0)).cast("long")).scalar()
-    width = stats.select(F.greatest(F.lit(1), F.coalesce(F.ceil(
-        (F.col("hi") - F.col("lo") + 1) * F.lit(rows_per_bucket) / F.col("n")), F.lit(1)))
-        .cast("long")).scalar()
-    return origin, width
+                   F.count(spread).alias("n")).first()
+    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+        return 0, 1, True
+    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    width = max(1, math.ceil((hi - lo + 1) * size / n))
+    return lo, width, n <= size
 
 
-def bucket_of(spread: Column | str, bucketing: tuple) -> Column:
-    """The bucket number of ``spread`` under an (origin, width) pair."""
+def bucket_of(spread: Column | str, layout: tuple[int, int, bool]) -> Column:
+    """The bucket number of ``spread`` under a layout."""
     value = F.col(spread) if isinstance(spread, str) else spread
-    origin, width = bucketing
-    return F.floor((value - origin) / width).cast("long")
+    origin, width, _ = layout
+    return F.floor((value - F.lit(origin)) / F.lit(width)).cast("long")
 
 
 def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
                   scans: dict[str, tuple[Column | str, str, bool]],
                   spread: str | None = None,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                  rows_per_bucket: int | None = None,
                   bucketing: tuple | None = None) -> DataFrame:
     """Add several running aggregates over the same key and order in one pass.
 
@@ -116,7 +134,7 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
     names an integer column of ``order_by`` that rises with arrival and cuts
     the buckets; the columns before it in ``order_by`` stay part of the
     bucket (for example a topic partition before its offsets). ``bucketing``
-    may pass a precomputed (origin, width) pair.
+    may pass a layout from :func:`scan_layout` to share it between scans.
     """
     for _, how, _ in scans.values():
         if how not in _LOCAL:
@@ -124,17 +142,16 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
     order_by = list(order_by)
     spread = spread or order_by[0]
     lead = order_by[: order_by.index(spread)]
-    cut = bucketing or bucket_width(df, spread, rows_per_bucket)
+    layout = bucketing or scan_layout(df, spread, rows_per_bucket)
 
     base, kcols = null_safe_keys(df, keys, "__s_")
     names = list(scans)
     values = {f"__s_v{i}": (F.col(v) if isinstance(v, str) else v)
               for i, (v, _, _) in enumerate(scans.values())}
-    base = base.withColumns({
-        **values,
-        "__s_b": bucket_of(spread, cut),
-    })
-    group = kcols + lead + ["__s_b"]
+    single = layout[2]
+    base = base.withColumns({**values, "__s_b": F.lit(0).cast("long") if single
+                             else bucket_of(spread, layout)})
+    group = kcols if single else kcols + lead + ["__s_b"]
     ordered_w = Window.partitionBy(*group).orderBy(*order_by)
     local_cols = {}
     for i, name in enumerate(names):
@@ -143,6 +160,15 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
         frame = ordered_w.rowsBetween(Window.unboundedPreceding, upper)
         local_cols[f"__s_l{i}"] = _LOCAL[how](f"__s_v{i}").over(frame)
     local = base.withColumns(local_cols)
+    if single:
+        direct = {}
+        for i, name in enumerate(names):
+            result = F.col(f"__s_l{i}")
+            if scans[name][1] == "count":
+                result = F.coalesce(result, F.lit(0)).cast("long")
+            direct[name] = result
+        helper = [n for n in local.columns if n.startswith("__s_")]
+        return local.withColumns(direct).drop(*helper)
 
     totals = local.groupBy(*group).agg(
         *[_LOCAL[scans[n][1]](f"__s_v{i}").alias(f"__s_t{i}") for i, n in enumerate(names)])
@@ -174,7 +200,7 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
 def ordered_scan(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
                  value: Column | str, how: str = "sum", out: str = "scan",
                  inclusive: bool = True, spread: str | None = None,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 rows_per_bucket: int | None = None,
                  bucketing: tuple | None = None) -> DataFrame:
     """Add ``out``: ``how`` of ``value`` over the key's rows up to this one.
 
@@ -186,7 +212,7 @@ def ordered_scan(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
 
 def row_number_in_key(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
                       out: str = "rn", spread: str | None = None,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int | None = None) -> DataFrame:
     """1-based position of each row within its key, in ``order_by`` order."""
     return ordered_scan(df, keys=keys, order_by=order_by, value=F.lit(1), how="count",
                         out=out, spread=spread, rows_per_bucket=rows_per_bucket)

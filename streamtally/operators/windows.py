@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import bracket_list
-from streamtally.operators.scan import bucket_width, ordered_scan
+from streamtally.operators.scan import ordered_scan, scan_layout
 
 
 def _duration(seconds: float | int | str) -> str:
@@ -93,8 +93,7 @@ def session_window_totals(df: DataFrame, *, keys: Sequence[str], time_us: str,
     """
     aggs = aggs or {"total": F.count(F.lit(1))}
     order = [time_us, *tiebreak]
-    extra = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    cut = bucket_width(df, time_us, **extra)
+    cut = scan_layout(df, time_us, rows_per_bucket)
     prev = ordered_scan(df, keys=keys, order_by=order, value=time_us, how="max",
                         out="__prev_t", inclusive=False, spread=time_us, bucketing=cut)
     starts = prev.withColumn(

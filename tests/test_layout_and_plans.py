@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from streamtally.operators.scan import ROWS_PER_BUCKET_SETTING
 from streamtally.plans import event_jobs, keyed_jobs, text_jobs
 
 
@@ -76,14 +77,22 @@ def test_batch_jobs_stay_in_the_jvm(spark, small, job):
 
 
 def test_running_totals_never_window_a_whole_key(spark, small):
-    """The running window is partitioned by (key, arrival bucket), not by the key alone."""
-    df = keyed_jobs.rolling_sum_per_key(spark, small)
-    plan = plan_text(df)
-    assert "__s_b" in plan
+    """Beyond one bucket, the running window is partitioned by (key, arrival bucket)."""
+    spark.conf.set(ROWS_PER_BUCKET_SETTING, "100")
+    try:
+        plan = plan_text(keyed_jobs.rolling_sum_per_key(spark, small))
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_SETTING)
     windows = [line for line in plan.splitlines() if "Window [" in line and "__s_l" in line]
     assert windows and all("__s_b" in line for line in windows)
 
 
+def test_small_input_uses_one_plain_window(spark, small):
+    """Within one bucket no carry table is built: a single window, no join."""
+    plan = plan_text(keyed_jobs.rolling_sum_per_key(spark, small))
+    assert "Join" not in plan and "__s_b" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, small):
     df = keyed_jobs.filter_even_readings(spark, small)
     plan = plan_text(df)

@@ -11,6 +11,7 @@ import importlib
 
 import pytest
 
+from streamtally.operators.scan import ROWS_PER_BUCKET_SETTING
 from tests.compare import rows_of
 from tests.conftest import data_folders, duck_views
 
@@ -37,11 +38,21 @@ def test_every_plan_sql_has_a_job():
     assert len(PAIRS) >= 60
 
 
+@pytest.fixture(params=["one_bucket", "many_buckets"])
+def layout(request, spark):
+    """Run each job with the default bucket size and with buckets of a few dozen rows,
+    so both the plain-window and the bucketed plan are checked."""
+    if request.param == "many_buckets":
+        spark.conf.set(ROWS_PER_BUCKET_SETTING, "37")
+    yield request.param
+    spark.conf.unset(ROWS_PER_BUCKET_SETTING)
+
+
 @pytest.mark.parametrize("mod_name,fn_name,sql_name", PAIRS)
-def test_job_matches_reference_sql(spark, test_data_dir, mod_name, fn_name, sql_name):
+def test_job_matches_reference_sql(spark, test_data_dir, layout, mod_name, fn_name, sql_name):
     mod = importlib.import_module(f"streamtally.plans.{mod_name}")
     for folder in data_folders(test_data_dir):
         got = getattr(mod, fn_name)(spark, folder).toPandas()
         expected = duck_views(folder).execute(getattr(mod, sql_name)).df()
         assert list(got.columns) == list(expected.columns)
-        assert rows_of(got) == rows_of(expected), f"{fn_name} differs on {folder}"
+        assert rows_of(got) == rows_of(expected), f"{fn_name} differs on {folder} ({layout})"
