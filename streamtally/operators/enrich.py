@@ -48,7 +48,8 @@ def _events(items: DataFrame, details: DataFrame, key: str, seq: str,
 
 
 def slot_scan(items: DataFrame, details: DataFrame, key: str = "order_id",
-              seq: str = "seq", with_values: bool = False) -> DataFrame:
+              seq: str = "seq", with_values: bool = False,
+              layout: tuple | None = None) -> DataFrame:
     """Every line with what the enrichment state looks like when it arrives.
 
     Columns: key, seq, side (0 item, 1 detail), prev_seq and prev_side (the
@@ -66,7 +67,7 @@ def slot_scan(items: DataFrame, details: DataFrame, key: str = "order_id",
     scanned = ordered_scans(events, keys=[key], order_by=[seq], scans={
         "__prev": (packed, "max", False),
         "last_item": (F.when(F.col("side") == ITEM, F.col(seq)), "max", True),
-    })
+    }, bucketing=layout)
     with_prev = scanned.withColumns({
         "prev_seq": F.floor(F.col("__prev") / 2).cast("long"),
         "prev_side": (F.col("__prev") % 2).cast("int"),
@@ -99,7 +100,7 @@ def _pairs(scan: DataFrame, key: str, seq: str) -> DataFrame:
 
 
 def enrich_orders(items: DataFrame, details: DataFrame, key: str = "order_id",
-                  seq: str = "seq") -> DataFrame:
+                  seq: str = "seq", layout: tuple | None = None) -> DataFrame:
     """Pairs of the slot rule with both sides' columns.
 
     ``items`` and ``details`` hold valid lines with ``key``, ``seq`` (unique
@@ -110,7 +111,7 @@ def enrich_orders(items: DataFrame, details: DataFrame, key: str = "order_id",
     """
     item_vals = [c for c in items.columns if c not in (key, seq)]
     detail_vals = [c for c in details.columns if c not in (key, seq)]
-    pairs = _pairs(slot_scan(items, details, key, seq, with_values=True), key, seq)
+    pairs = _pairs(slot_scan(items, details, key, seq, with_values=True, layout=layout), key, seq)
     partners = _events(items, details, key, seq, with_values=True).select(
         F.col(seq).alias("__partner"),
         *[F.col(c).alias(f"__p_{c}") for c in item_vals + detail_vals])
@@ -122,14 +123,14 @@ def enrich_orders(items: DataFrame, details: DataFrame, key: str = "order_id",
 
 
 def pending_slots(items: DataFrame, details: DataFrame, key: str = "order_id",
-                  seq: str = "seq") -> DataFrame:
+                  seq: str = "seq", layout: tuple | None = None) -> DataFrame:
     """The slots each order still holds after all input: key, item_seq, detail_seq.
 
     After the latch the item slot holds the latest item and the detail slot
     stays empty; before it, the detail slot is full exactly when the order's
     last line is a detail. Orders with both slots empty give no row.
     """
-    scan = slot_scan(items, details, key, seq)
+    scan = slot_scan(items, details, key, seq, layout=layout)
     last = F.max_by(F.struct(F.col(seq).alias("s"), F.col("side").alias("d")), F.col(seq))
     state = scan.groupBy(key).agg(
         F.max(F.col("latched").cast("int")).alias("__latched"),
@@ -142,9 +143,9 @@ def pending_slots(items: DataFrame, details: DataFrame, key: str = "order_id",
 
 
 def unpaired_lines(items: DataFrame, details: DataFrame, key: str = "order_id",
-                   seq: str = "seq") -> DataFrame:
+                   seq: str = "seq", layout: tuple | None = None) -> DataFrame:
     """Valid lines the enrichment never put into a pair: side ('item'/'detail'), seq, key."""
-    pairs = pair_ids(slot_scan(items, details, key, seq), key, seq)
+    pairs = pair_ids(slot_scan(items, details, key, seq, layout=layout), key, seq)
     used = (pairs.select(F.col("item_seq").alias(seq))
             .unionByName(pairs.select(F.col("detail_seq").alias(seq))))
     lines = (items.select(F.lit("item").alias("side"), seq, key)

@@ -27,6 +27,7 @@ from streamtally.operators.windows import (
     with_event_time,
 )
 from streamtally.plans.order_jobs import INGEST_TIMED_WORDS_SQL, ingest_timed_words
+from streamtally.operators.scan import scan_layout
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
@@ -101,8 +102,9 @@ def late_rate_per_word(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid timed lines tagged on time or late under a 10 s watermark and 3 s windows."""
     parsed = valid_rows(ingest_timed_words(spark, data_dir))
+    layout = scan_layout(read_table(spark, data_dir, "timed_lines", ["line_id"]), "line_id")
     tagged = classify_late(parsed, seq="line_id", event_ms="event_ms", delay_ms=DELAY_MS,
-                           size_ms=WINDOW_MS)
+                           size_ms=WINDOW_MS, layout=layout)
     return tagged.select("line_id", "word", "event_ms",
                          F.timestamp_millis("window_start_ms").alias("window_start"),
                          "watermark_ms", "is_late")

@@ -19,6 +19,7 @@ from streamtally.operators.ingest import (
     quarantine,
     valid_rows,
 )
+from streamtally.operators.scan import scan_layout
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
@@ -75,13 +76,20 @@ def _valid_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return items, details
 
 
+def _arrival_layout(spark: SparkSession, data_dir: str) -> tuple:
+    """Scan layout from the raw lines' arrival numbers, read without parsing."""
+    seqs = (read_table(spark, data_dir, "item_lines", ["seq"])
+            .unionByName(read_table(spark, data_dir, "detail_lines", ["seq"])))
+    return scan_layout(seqs, "seq")
+
+
 def order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item/detail pairs by the one-slot-per-side rule, in arrival order per order id.
 
     order_id, item_seq, detail_seq, product_name, price, order_date, address.
     """
     items, details = _valid_sides(spark, data_dir)
-    return enrich_orders(items, details)
+    return enrich_orders(items, details, layout=_arrival_layout(spark, data_dir))
 
 
 def render_order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +114,15 @@ def order_join_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_pending_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots the enrichment still holds per order after all input: order_id, item_seq, detail_seq."""
     items, details = _valid_sides(spark, data_dir)
-    return pending_slots(items.select("order_id", "seq"), details.select("order_id", "seq"))
+    return pending_slots(items.select("order_id", "seq"), details.select("order_id", "seq"),
+                         layout=_arrival_layout(spark, data_dir))
 
 
 def unpaired_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines never put into a pair: side, seq, order_id."""
     items, details = _valid_sides(spark, data_dir)
-    return unpaired_lines(items.select("order_id", "seq"), details.select("order_id", "seq"))
+    return unpaired_lines(items.select("order_id", "seq"), details.select("order_id", "seq"),
+                          layout=_arrival_layout(spark, data_dir))
 
 
 # Reference SQL (DuckDB). The parse states the same checks in the same order,
