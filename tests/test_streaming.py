@@ -230,3 +230,15 @@ def test_late_rows_routed_to_two_outputs_once(spark, scratch):
     late = sorted(r.seq for r in spark.read.parquet(f"{scratch}/late").collect())
     assert sorted(main + late) == list(range(1, 8))
     assert late == [3, 4, 7]
+
+
+def test_batch_operators_pick_their_streaming_form(spark, scratch):
+    from streamtally.operators.keyed import sliding_count_window
+
+    def build(s):
+        return rolling_sum(s, keys=["key"], order_by=["seq"], value="value")
+    out = run_in_two_parts(spark, scratch, readings_chunks(), READING_SCHEMA, READING_DDL, build)
+    batch = rolling_sum(all_readings(spark), keys=["key"], order_by=["seq"], value="value")
+    assert rows(out, "seq", "key", "total") == rows(batch, "seq", "key", "total")
+    stream = table_stream(spark, f"{scratch}/in", READING_DDL)
+    assert sliding_count_window(stream, keys=["key"], order_by=["seq"], value="value").isStreaming
