@@ -138,3 +138,35 @@ def test_topic_options_and_decode(spark):
     decoded = decode_records(frame, "words")
     assert decoded.columns == ["kafka_partition", "kafka_offset", "record_key", "value", "record_ts"]
     assert decoded.count() == 8 and decoded.where("value IS NULL").count() == 1
+
+
+def test_idle_sessions_close_on_the_wall_clock(spark, scratch):
+    import time as clock
+
+    from streamtally.streaming.keyed_state import idle_session_stream
+    from streamtally.streaming.runner import start_query
+
+    inbox, out = f"{scratch}/in", f"{scratch}/out"
+    write_files(inbox, WORD_SCHEMA, timed_chunks())
+    stream = table_stream(spark, inbox, WORD_DDL, max_files_per_trigger=1)
+    sessions = idle_session_stream(stream, key="word", time="ts", gap_seconds=2, order_by=["seq"])
+    query = start_query(sessions, checkpoint=f"{scratch}/c", sink="parquet", path=out,
+                        available_now=False, processing_time="1 second")
+    try:
+        deadline = clock.time() + 60
+        expected_rows = None
+        while clock.time() < deadline:
+            clock.sleep(2)
+            try:
+                got = spark.read.parquet(out)
+            except Exception:
+                continue
+            batch = session_window_totals(all_rows(spark).withColumn("t_us", F.unix_micros("ts")),
+                                          keys=["word"], time_us="t_us", gap_us=2_000_000,
+                                          tiebreak=["seq"])
+            expected_rows = rows(batch, "word", "session_start", "session_end", "total")
+            if len(got.collect()) >= len(expected_rows):
+                break
+    finally:
+        query.stop()
+    assert rows(spark.read.parquet(out), "word", "session_start", "session_end", "total") == expected_rows
