@@ -1,0 +1 @@
+"""Sources and sinks: tables, text lines, topic records, sequences and result tables."""

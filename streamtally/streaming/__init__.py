@@ -1,0 +1 @@
+"""Streaming forms with checkpointed state, streaming windows, result tables and routing."""
