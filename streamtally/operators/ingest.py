@@ -37,7 +37,7 @@ def _finish(df: DataFrame, id_col: str, typed: dict[str, Column], checks: Sequen
     return staged.select(*cols)
 
 
-def _checks(n_fields: int, numeric: Sequence[tuple[Column, str]]) -> list[tuple[Column, str]]:
+def _line_checks(n_fields: int, numeric: Sequence[tuple[Column, str]]) -> list[tuple[Column, str]]:
     fields = F.col("__fields")
     checks = [
         (F.col("line") == "", "empty line"),
@@ -54,7 +54,7 @@ def parse_order_items(df: DataFrame, id_col: str = "seq", on_error: str = "quara
     """
     fields = F.col("__fields")
     order_id, price = parse_long(field(fields, 1)), parse_double(field(fields, 3))
-    checks = _checks(3, [(order_id.isNull(), "order id is not an integer"),
+    checks = _line_checks(3, [(order_id.isNull(), "order id is not an integer"),
                          (price.isNull(), "price is not a number")])
     typed = {"order_id": order_id, "product_name": field(fields, 2), "price": price}
     return _finish(df, id_col, typed, checks, on_error, keep)
@@ -69,7 +69,7 @@ def parse_order_details(df: DataFrame, id_col: str = "seq", on_error: str = "qua
     """
     fields = F.col("__fields")
     order_id = parse_long(field(fields, 1))
-    checks = _checks(3, [(order_id.isNull(), "order id is not an integer")])
+    checks = _line_checks(3, [(order_id.isNull(), "order id is not an integer")])
     typed = {"order_id": order_id, "order_date": field(fields, 2), "address": field(fields, 3)}
     return _finish(df, id_col, typed, checks, on_error, keep)
 
@@ -82,7 +82,7 @@ def parse_timed_words(df: DataFrame, id_col: str = "line_id", on_error: str = "q
     """
     fields = F.col("__fields")
     event_ms = parse_long(field(fields, 2))
-    checks = _checks(2, [(event_ms.isNull(), "event time is not an integer")])
+    checks = _line_checks(2, [(event_ms.isNull(), "event time is not an integer")])
     typed = {"word": field(fields, 1), "event_ms": event_ms,
              "event_time": F.timestamp_millis(event_ms)}
     return _finish(df, id_col, typed, checks, on_error, keep)

@@ -110,6 +110,21 @@ def watermark_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
                          "watermark_ms", "is_late")
 
 
+def on_time_window_elements_3s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main output of the watermark job over timed lines: per word and 3-second
+    event-time window, its on-time lines as '[(word,event_ms)|HH:mm:ss, ...]' in
+    arrival order. Late lines go to the side output (``watermark_late_split``)."""
+    parsed = valid_rows(ingest_timed_words(spark, data_dir))
+    layout = scan_layout(read_table(spark, data_dir, "timed_lines", ["line_id"]), "line_id")
+    tagged = classify_late(parsed, seq="line_id", event_ms="event_ms", delay_ms=DELAY_MS,
+                           size_ms=WINDOW_MS, layout=layout)
+    on_time = tagged.where(~F.col("is_late"))
+    item = F.concat(F.lit("("), text_or_null("word"), F.lit(","),
+                    F.col("event_ms").cast("string"), F.lit(")|"), seconds_of_day_text("event_ms"))
+    return window_elements(with_event_time(on_time), time="event_time", size=3, keys=["word"],
+                           order_by="line_id", item=item)
+
+
 def event_time_session_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word, event-time sessions split by more than 5 s of silence."""
     df = word_events(spark, data_dir, ["event_seq", "word", "event_ms", "amount"]) \
@@ -206,6 +221,13 @@ wm AS (SELECT line_id, word, event_ms,
 SELECT line_id, word, event_ms, to_timestamp(0) + to_microseconds(ws * 1000) AS window_start,
        watermark_ms, {_late()} AS is_late FROM wm"""
 
+ON_TIME_WINDOW_ELEMENTS_3S_SQL = f"""WITH s AS ({WATERMARK_LATE_SPLIT_SQL})
+SELECT word, window_start, window_start + INTERVAL 3 SECOND AS window_end,
+  '[' || string_agg('(' || coalesce(word, 'null') || ',' || event_ms || ')|' ||
+        strftime(make_timestamp(event_ms * 1000), '%H:%M:%S'), ', '
+        ORDER BY line_id) || ']' AS elements
+FROM s WHERE NOT is_late GROUP BY word, window_start"""
+
 EVENT_TIME_SESSION_WORD_STATS_SQL = """WITH e AS (
   SELECT event_seq, word, event_ms, amount,
          CASE WHEN lag(event_ms) OVER w IS NULL OR event_ms - lag(event_ms) OVER w > 5000
@@ -235,7 +257,7 @@ FROM word_events"""
 WINDOW_ELEMENTS_3S_SQL = """SELECT word, to_timestamp(0) + to_microseconds((event_ms // 3000) * 3000 * 1000) AS window_start,
   to_timestamp(0) + to_microseconds(((event_ms // 3000) * 3000 + 3000) * 1000) AS window_end,
   '[' || string_agg('(' || coalesce(word, 'null') || ',' || event_ms || ')|' ||
-        strftime(to_timestamp(0) + to_microseconds(event_ms * 1000), '%H:%M:%S'), ', '
+        strftime(make_timestamp(event_ms * 1000), '%H:%M:%S'), ', '
         ORDER BY event_seq) || ']' AS elements
 FROM word_events WHERE event_ms IS NOT NULL GROUP BY word, event_ms // 3000"""
 
