@@ -17,7 +17,17 @@ from streamtally.plans.common import COMMA_CHANNELS
 from streamtally.session import scratch_path, use_utc
 from streamtally.sources.kafka import decode_records, kafka_options, kafka_source
 from streamtally.sources.tables import read_table_stream
-from streamtally.streaming.keyed_state import running_aggregate_stream
+from streamtally.operators.ingest import (
+    parse_order_details,
+    parse_order_items,
+    quarantine,
+    valid_rows,
+)
+from streamtally.streaming.keyed_state import (
+    enrich_orders_stream,
+    order_events,
+    running_aggregate_stream,
+)
 from streamtally.streaming.runner import run_to_end, start_query
 from streamtally.streaming.tables import UpsertTable
 
@@ -96,3 +106,36 @@ def topic_job(spark: SparkSession, brokers: str, topic: str, table_path: str,
     records = kafka_source(spark, kafka_options(brokers, topic, starting_offsets))
     return topic_word_totals_stream(records, topic, UpsertTable(spark, table_path, ["word"]),
                                     checkpoint, available_now=False)
+
+
+def order_enrichment_stream(spark: SparkSession, data_dir: str, *, pairs_path: str,
+                            quarantine_path: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None,
+                            available_now: bool = True) -> list:
+    """The order enrichment as a streaming job over the item and detail line tables.
+
+    Both tables are read as streams with their stored schemas and parsed;
+    invalid lines (with file name and raw text) go to ``quarantine_path``;
+    valid lines meet in one keyed-state operator holding the item and
+    detail slot per order id, and every pair goes to ``pairs_path``. Both
+    queries keep their offsets and state under ``checkpoint``, so a restart
+    loses and repeats no pair. Returns the two started queries.
+    """
+    def lines(name):
+        return read_table_stream(spark, data_dir, name, max_files_per_trigger).select(
+            "seq", "file_name", "line")
+
+    items = parse_order_items(lines("item_lines"), "seq", keep=["file_name", "line"])
+    details = parse_order_details(lines("detail_lines"), "seq", keep=["file_name", "line"])
+    bad = (quarantine(items).select(F.lit("item").alias("side"), "seq", "file_name", "line", "error")
+           .unionByName(quarantine(details).select(F.lit("detail").alias("side"), "seq",
+                                                   "file_name", "line", "error")))
+    events = order_events(valid_rows(items).drop("file_name", "line"),
+                          valid_rows(details).drop("file_name", "line"))
+    root = checkpoint.rstrip("/")
+    return [
+        start_query(enrich_orders_stream(events), checkpoint=f"{root}/pairs", sink="parquet",
+                    path=pairs_path, available_now=available_now),
+        start_query(bad, checkpoint=f"{root}/quarantine", sink="parquet", path=quarantine_path,
+                    available_now=available_now),
+    ]

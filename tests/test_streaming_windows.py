@@ -170,3 +170,22 @@ def test_idle_sessions_close_on_the_wall_clock(spark, scratch):
     finally:
         query.stop()
     assert rows(spark.read.parquet(out), "word", "session_start", "session_end", "total") == expected_rows
+
+
+def test_order_enrichment_stream_job_equals_batch(spark, scratch, test_data_dir):
+    import os
+
+    from streamtally.plans import order_jobs
+    from streamtally.plans.stream_jobs import order_enrichment_stream
+
+    small = os.path.join(test_data_dir, "odd")
+    queries = order_enrichment_stream(spark, small, pairs_path=f"{scratch}/pairs",
+                                      quarantine_path=f"{scratch}/bad",
+                                      checkpoint=f"{scratch}/ckpt")
+    for q in queries:
+        q.awaitTermination()
+    cols = ("order_id", "item_seq", "detail_seq", "product_name", "price", "order_date", "address")
+    assert rows(spark.read.parquet(f"{scratch}/pairs"), *cols) == rows(
+        order_jobs.order_enrichment(spark, small), *cols)
+    assert rows(spark.read.parquet(f"{scratch}/bad"), "side", "seq", "error") == rows(
+        order_jobs.order_line_quarantine(spark, small), "side", "seq", "error")
