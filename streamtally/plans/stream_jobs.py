@@ -24,6 +24,8 @@ from streamtally.operators.ingest import (
     valid_rows,
 )
 from streamtally.streaming.keyed_state import (
+    buffered_sink_stream,
+    count_window_avg_stream,
     enrich_orders_stream,
     order_events,
     running_aggregate_stream,
@@ -139,3 +141,71 @@ def order_enrichment_stream(spark: SparkSession, data_dir: str, *, pairs_path: s
         start_query(bad, checkpoint=f"{root}/quarantine", sink="parquet", path=quarantine_path,
                     available_now=available_now),
     ]
+
+
+def _readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None):
+    use_utc(spark)
+    return read_table_stream(spark, data_dir, "key_readings", max_files_per_trigger)
+
+
+def socket_word_running_totals_stream(spark: SparkSession, data_dir: str, *, path: str,
+                                      checkpoint: str, max_files_per_trigger: int | None = None,
+                                      available_now: bool = True):
+    """One update per comma-channel token with its word's running total, to Parquet."""
+    tokens = comma_token_stream(spark, data_dir, max_files_per_trigger).select(
+        "line_id", "pos", "word")
+    running = running_aggregate_stream(tokens, key="word", order_by=["line_id", "pos"],
+                                       value="word", how="count", keep=["line_id", "pos"])
+    return start_query(running, checkpoint=checkpoint, sink="parquet", path=path,
+                       available_now=available_now)
+
+
+def rolling_sum_per_key_stream(spark: SparkSession, data_dir: str, *, path: str,
+                               checkpoint: str, max_files_per_trigger: int | None = None,
+                               available_now: bool = True):
+    """Each reading with its key's running total, one total per key kept in state."""
+    readings = _readings_stream(spark, data_dir, max_files_per_trigger).select(
+        "reading_seq", "key_id", "reading")
+    running = running_aggregate_stream(readings, key="key_id", order_by=["reading_seq"],
+                                       value="reading", how="sum", keep=["reading_seq"])
+    return start_query(running, checkpoint=checkpoint, sink="parquet", path=path,
+                       available_now=available_now)
+
+
+def count_window_average_stream(spark: SparkSession, data_dir: str, *, path: str,
+                                checkpoint: str, max_files_per_trigger: int | None = None,
+                                available_now: bool = True):
+    """Mean of each complete block of 3 readings per key, partial blocks kept in state."""
+    readings = _readings_stream(spark, data_dir, max_files_per_trigger)
+    blocks = count_window_avg_stream(readings, key="key_id", order_by=["reading_seq"],
+                                     value="reading", seq="reading_seq", size=3)
+    return start_query(blocks, checkpoint=checkpoint, sink="parquet", path=path,
+                       available_now=available_now)
+
+
+def buffered_sink_groups_stream(spark: SparkSession, data_dir: str, *, path: str,
+                                checkpoint: str, threshold: int = 1,
+                                max_files_per_trigger: int | None = None,
+                                available_now: bool = True):
+    """Groups of exactly ``threshold`` readings per key, the unfinished group kept in state."""
+    readings = _readings_stream(spark, data_dir, max_files_per_trigger)
+    item = F.concat(F.lit("("), F.coalesce(F.col("tag"), F.lit("null")), F.lit(","),
+                    F.coalesce(F.col("reading").cast("string"), F.lit("null")), F.lit(")"))
+    groups = buffered_sink_stream(readings.withColumn("item", item), shard="key_id",
+                                  order_by=["reading_seq"], seq="reading_seq", item="item",
+                                  threshold=threshold)
+    return start_query(groups, checkpoint=checkpoint, sink="parquet", path=path,
+                       available_now=available_now)
+
+
+def hot_word_rolling_sum_stream(spark: SparkSession, data_dir: str, *, path: str,
+                                checkpoint: str, max_files_per_trigger: int | None = None,
+                                available_now: bool = True):
+    """Each word event with its word's running amount total, one total per word in state."""
+    use_utc(spark)
+    events = read_table_stream(spark, data_dir, "word_events", max_files_per_trigger).select(
+        "event_seq", "word", "amount")
+    running = running_aggregate_stream(events, key="word", order_by=["event_seq"],
+                                       value="amount", how="sum", keep=["event_seq"])
+    return start_query(running, checkpoint=checkpoint, sink="parquet", path=path,
+                       available_now=available_now)
