@@ -17,13 +17,22 @@ INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
+def _matched(text: Column, pattern: str) -> Column:
+    """The pattern's group 1, or null when ``text`` does not match.
+
+    One regular-expression evaluation: ``regexp_extract`` gives an empty
+    string on no match, and group 1 of both patterns is never empty when
+    they match.
+    """
+    core = F.regexp_extract(text, pattern, 1)
+    return F.when(core != "", core)
+
+
 def parse_long(text: Column) -> Column:
     """64-bit integer of ``text``, or null when it is not one."""
-    core = F.regexp_extract(text, INTEGER_PATTERN, 1)
-    return F.when(text.rlike(INTEGER_PATTERN), core.try_cast("bigint"))
+    return _matched(text, INTEGER_PATTERN).try_cast("bigint")
 
 
 def parse_double(text: Column) -> Column:
     """Double of ``text``, or null when it is not a plain decimal number."""
-    core = F.regexp_extract(text, DECIMAL_PATTERN, 1)
-    return F.when(text.rlike(DECIMAL_PATTERN), core.try_cast("double"))
+    return _matched(text, DECIMAL_PATTERN).try_cast("double")
