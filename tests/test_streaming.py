@@ -9,6 +9,7 @@ form over all rows, with nothing lost and nothing repeated.
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -34,11 +35,20 @@ from streamtally.streaming.tables import UpsertTable
 
 
 def write_files(folder: str, schema: pa.Schema, chunks: list[list[tuple]], start: int = 0) -> None:
+    """One Parquet file per chunk, with modification times 10 ms apart.
+
+    The file source takes new files in modification-time order at
+    millisecond resolution, so distinct times fix the micro-batch order.
+    """
     os.makedirs(folder, exist_ok=True)
     names = schema.names
-    for i, rows in enumerate(chunks, start=start):
-        cols = {n: [r[j] for r in rows] for j, n in enumerate(names)}
-        pq.write_table(pa.table(cols, schema=schema), f"{folder}/part-{i:04d}.parquet")
+    base = time.time_ns()
+    for n, (i, rows) in enumerate(enumerate(chunks, start=start)):
+        cols = {c: [r[j] for r in rows] for j, c in enumerate(names)}
+        path = f"{folder}/part-{i:04d}.parquet"
+        pq.write_table(pa.table(cols, schema=schema), path)
+        stamp = base + n * 10_000_000
+        os.utime(path, ns=(stamp, stamp))
 
 
 def readings_chunks():

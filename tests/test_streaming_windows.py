@@ -189,3 +189,39 @@ def test_order_enrichment_stream_job_equals_batch(spark, scratch, test_data_dir)
         order_jobs.order_enrichment(spark, small), *cols)
     assert rows(spark.read.parquet(f"{scratch}/bad"), "side", "seq", "error") == rows(
         order_jobs.order_line_quarantine(spark, small), "side", "seq", "error")
+
+
+def test_late_window_totals_stream_equals_row_watermark_batch(spark, scratch):
+    from pyspark.sql import Window
+
+    from streamtally.operators.lateness import accepted_window_totals, classify_late
+    from streamtally.streaming.keyed_state import late_window_totals_stream
+
+    # One row per micro-batch, so the engine's watermark is that of each row.
+    times = [1000, 20000, 2000, 8500, 9500, 14000, 12500, 30000, 21500, 40000, 29000, 41000]
+    words = ["w", "w", "w", "v", "w", "v", "w", "w", "v", "w", "w", "v"]
+    data = [(i, w, t, 1 + i % 3) for i, (w, t) in enumerate(zip(words, times))]
+    schema = pa.schema([("seq", pa.int64()), ("word", pa.string()), ("ms", pa.int64()),
+                        ("amount", pa.int64())])
+    inbox, out = f"{scratch}/in", f"{scratch}/out"
+    write_files(inbox, schema, [[r] for r in data])
+    stream = table_stream(spark, inbox, "seq long, word string, ms long, amount long",
+                          max_files_per_trigger=1)
+    timed = stream.withColumn("ts", F.timestamp_millis("ms")).withWatermark("ts", "10 seconds")
+    result = late_window_totals_stream(timed, key="word", event_ms="ms", seq="seq",
+                                       value="amount", size_ms=3000, lateness_ms=2000)
+    run_to_end(result, checkpoint=f"{scratch}/ckpt", sink="parquet", path=out)
+    got = spark.read.parquet(out)
+    final = (got.where("kind = 'window'")
+             .withColumn("r", F.row_number().over(
+                 Window.partitionBy("word", "window_start_ms").orderBy(F.desc("seq"))))
+             .where("r = 1"))
+    batch_df = spark.createDataFrame(data, "seq long, word string, ms long, amount long")
+    tagged = classify_late(batch_df, seq="seq", event_ms="ms", delay_ms=10000, size_ms=3000,
+                           lateness_ms=2000)
+    expected = accepted_window_totals(tagged, keys=["word"], aggs={
+        "events": F.count(F.lit(1)), "total": F.sum("amount")})
+    assert rows(final.withColumn("window_start", F.timestamp_millis("window_start_ms")),
+                "word", "window_start", "events", "total") == rows(
+        expected, "word", "window_start", "events", "total")
+    assert rows(got.where("kind = 'late'"), "seq") == rows(tagged.where("is_late"), "seq")
