@@ -44,3 +44,19 @@ def session_totals_stream(df: DataFrame, *, time: str, gap_seconds: int,
         *[expr.alias(name) for name, expr in aggs.items()])
     return grouped.select(*keys, F.col("__s.start").alias("session_start"),
                           F.col("__s.end").alias("session_end"), *aggs.keys())
+
+
+def processing_time_window_stream(df: DataFrame, *, size, keys: Sequence[str] = ("word",),
+                                  aggs: dict[str, Column] | None = None) -> DataFrame:
+    """Per key, totals of windows of the time at which each micro-batch is handled.
+
+    Every row of a micro-batch gets that batch's time, so a window holds the
+    rows handled in it. Run in ``update`` mode: a window's total is emitted
+    after every micro-batch that added to it, and the last value is final.
+    """
+    aggs = aggs or {"total": F.count(F.lit(1))}
+    stamped = df.withColumn("__handled_at", F.current_timestamp())
+    grouped = stamped.groupBy(F.window("__handled_at", _duration(size)).alias("__w"), *keys).agg(
+        *[expr.alias(name) for name, expr in aggs.items()])
+    return grouped.select(F.col("__w.start").alias("window_start"),
+                          F.col("__w.end").alias("window_end"), *keys, *aggs.keys())

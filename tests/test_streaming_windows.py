@@ -225,3 +225,23 @@ def test_late_window_totals_stream_equals_row_watermark_batch(spark, scratch):
                 "word", "window_start", "events", "total") == rows(
         expected, "word", "window_start", "events", "total")
     assert rows(got.where("kind = 'late'"), "seq") == rows(tagged.where("is_late"), "seq")
+
+
+def test_processing_time_windows_stream_keep_word_totals(spark, scratch, test_data_dir):
+    import os
+
+    from streamtally.operators.tokenize import tokenize
+    from streamtally.plans import text_jobs
+    from streamtally.sources.tables import read_table_stream
+    from streamtally.streaming.windows import processing_time_window_stream
+
+    small = os.path.join(test_data_dir, "sf0.001")
+    lines = read_table_stream(spark, small, "socket_lines").where(
+        F.col("channel").isin("comma-1", "comma-2"))
+    windows = processing_time_window_stream(tokenize(lines, "line"), size=3)
+    table = UpsertTable(spark, f"{scratch}/windows", ["window_start", "word"])
+    run_to_end(windows, checkpoint=f"{scratch}/ckpt", output_mode="update",
+               for_each_batch=table.for_each_batch())
+    per_word = table.current().groupBy("word").agg(F.sum("total").alias("total"))
+    assert rows(per_word, "word", "total") == rows(
+        text_jobs.socket_word_totals(spark, small), "word", "total")
