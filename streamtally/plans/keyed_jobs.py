@@ -31,7 +31,11 @@ from streamtally.sources.tables import read_table
 SINK_THRESHOLD = 1
 # Threshold of the pending-records report: with 1 nothing is ever pending.
 PENDING_THRESHOLD = 3
-PARTITIONS = 8
+
+
+def _partitions(spark: SparkSession, n: int | None) -> int:
+    """``n``, or the session's shuffle-partition count, which scales with the cluster."""
+    return n or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def readings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -143,16 +147,18 @@ def sort_within_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition_id", "row_in_partition", "reading_seq", "key_id", "tag")
 
 
-def hash_partition_by_key(spark: SparkSession, data_dir: str, n: int = PARTITIONS) -> DataFrame:
-    """Readings moved so that each key sits in one of ``n`` partitions."""
+def hash_partition_by_key(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """Readings moved so that each key sits in one of ``n`` partitions (default: the
+    session's shuffle partitions)."""
     df = readings(spark, data_dir, ["reading_seq", "key_id"])
-    return hash_partition(df, n, KEY)
+    return hash_partition(df, _partitions(spark, n), KEY)
 
 
-def range_partition_by_key(spark: SparkSession, data_dir: str, n: int = PARTITIONS) -> DataFrame:
-    """Readings moved into ``n`` partitions of disjoint, ordered key ranges."""
+def range_partition_by_key(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """Readings moved into ``n`` partitions of disjoint, ordered key ranges (default: the
+    session's shuffle partitions)."""
     df = readings(spark, data_dir, ["reading_seq", "key_id"])
-    return range_partition(df, n, KEY)
+    return range_partition(df, _partitions(spark, n), KEY)
 
 
 def parity_routes() -> dict:
