@@ -16,8 +16,10 @@ never larger than a bucket, however skewed the keys are:
    gives the carry-in, the aggregate of all earlier buckets. It is small: its
    size is the number of buckets per key, not the number of rows.
 3. Joining the carry back on (key, bucket) and combining it with the local
-   value gives the exact running aggregate. Adaptive execution broadcasts the
-   carry table when its measured size is small and shuffles it otherwise.
+   value gives the exact running aggregate. A key's first bucket carries
+   nothing and is left out of the table, so keys that fit in one bucket add
+   nothing to it. Adaptive execution broadcasts the carry table when its
+   measured size is small and shuffles it otherwise.
 
 When all rows fit in one bucket the carry is empty and a plain window per
 key is used; it is bounded by the bucket size. The bucket size is the
@@ -174,11 +176,15 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
         *[_LOCAL[scans[n][1]](f"__s_v{i}").alias(f"__s_t{i}") for i, n in enumerate(names)])
     carry_w = (Window.partitionBy(*kcols).orderBy(*lead, "__s_b")
                .rowsBetween(Window.unboundedPreceding, -1))
+    # A key's first bucket has nothing to carry in; leaving those groups out keeps
+    # the carry table to keys that span several buckets, and the left join gives
+    # their rows a null carry.
     carry = totals.select(*group, *[
         _LOCAL[_COMBINE[scans[n][1]]](f"__s_t{i}").over(carry_w).alias(f"__s_c{i}")
-        for i, n in enumerate(names)])
+        for i, n in enumerate(names)], F.count(F.lit(1)).over(carry_w).alias("__s_before")) \
+        .where(F.col("__s_before") > 0).drop("__s_before")
 
-    joined = local.join(carry, on=group, how="inner")
+    joined = local.join(carry, on=group, how="left")
     results = {}
     for i, name in enumerate(names):
         how = scans[name][1]
