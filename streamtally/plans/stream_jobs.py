@@ -82,12 +82,14 @@ def topic_word_totals_stream(records: DataFrame, topic: str, table: UpsertTable,
 
 
 def topic_word_running_totals_stream(records: DataFrame, topic: str, path: str,
-                                     checkpoint: str, available_now: bool = True):
-    """Each token of a topic with its word's running total, rendered '(word,total)', to Parquet.
+                                     checkpoint: str, available_now: bool = True,
+                                     as_text: bool = False):
+    """Each token of a topic with its word's running total, rendered '(word,total)'.
 
     Within a micro-batch a word's tokens are taken in (partition, offset,
     position) order; the running total per word lives in checkpointed state.
-    Returns the started query.
+    Writes Parquet rows, or with ``as_text`` one text line per update (the
+    rendered value). Returns the started query.
     """
     decoded = decode_records(records, topic)
     tokens = tokenize(decoded.where(F.col("value").isNotNull()), "value", COMMA,
@@ -98,6 +100,9 @@ def topic_word_running_totals_stream(records: DataFrame, topic: str, path: str,
                                        keep=["kafka_partition", "kafka_offset", "pos"])
     rendered = running.withColumn("rendered", F.concat(
         F.lit("("), F.col("word"), F.lit(","), F.col("total").cast("string"), F.lit(")")))
+    if as_text:
+        return start_query(rendered.select("rendered"), checkpoint=checkpoint, sink="text",
+                           path=path, available_now=available_now)
     return start_query(rendered, checkpoint=checkpoint, sink="parquet", path=path,
                        available_now=available_now)
 

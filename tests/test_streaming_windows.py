@@ -245,3 +245,16 @@ def test_processing_time_windows_stream_keep_word_totals(spark, scratch, test_da
     per_word = table.current().groupBy("word").agg(F.sum("total").alias("total"))
     assert rows(per_word, "word", "total") == rows(
         text_jobs.socket_word_totals(spark, small), "word", "total")
+
+
+def test_topic_running_totals_to_text_lines(spark, scratch):
+    from streamtally.sources.lines import line_file_source
+
+    inbox = f"{scratch}/in"
+    write_files(inbox, KAFKA_SCHEMA, topic_chunks())
+    stream = table_stream(spark, inbox, KAFKA_DDL, max_files_per_trigger=1)
+    topic_word_running_totals_stream(stream, "words", f"{scratch}/text", f"{scratch}/ckpt",
+                                     as_text=True).awaitTermination()
+    lines = sorted(r.line for r in line_file_source(spark, f"{scratch}/text").collect())
+    expected = sorted(f"({w},{t})" for w, n in expected_totals() for t in range(1, n + 1))
+    assert lines == expected
