@@ -125,6 +125,18 @@ def unpaired_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                           layout=_arrival_layout(spark, data_dir))
 
 
+def land_order_lines(spark: SparkSession, data_dir: str, *, items_path: str,
+                     details_path: str, quarantine_path: str) -> None:
+    """Write the typed item and detail tables and the quarantine table of their bad lines.
+
+    Typed tables hold the valid rows without the validity columns; the
+    quarantine table holds side, seq, file name, raw line and error.
+    """
+    valid_rows(ingest_order_items(spark, data_dir)).write.mode("overwrite").parquet(items_path)
+    valid_rows(ingest_order_details(spark, data_dir)).write.mode("overwrite").parquet(details_path)
+    order_line_quarantine(spark, data_dir).write.mode("overwrite").parquet(quarantine_path)
+
+
 # Reference SQL (DuckDB). The parse states the same checks in the same order,
 # so even the error texts agree.
 
@@ -237,3 +249,4 @@ FROM ({INGEST_ORDER_DETAILS_SQL}) q JOIN detail_lines l ON l.seq = q.seq WHERE N
 TIMED_LINE_QUARANTINE_SQL = f"""
 SELECT q.line_id, l.line, q.error
 FROM ({INGEST_TIMED_WORDS_SQL}) q JOIN timed_lines l ON l.line_id = q.line_id WHERE NOT q.is_valid"""
+

@@ -101,3 +101,20 @@ def test_stream_static_lookup(spark, scratch, test_data_dir):
                              order="entry_no")
     got = sorted((r.member_id, r.age) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == sorted((r.member_id, r.age) for r in batch.collect())
+
+
+def test_land_order_lines_writes_typed_and_quarantine_tables(spark, scratch, test_data_dir):
+    from streamtally.plans import order_jobs
+
+    data = os.path.join(test_data_dir, "odd")
+    order_jobs.land_order_lines(spark, data, items_path=f"{scratch}/items",
+                                details_path=f"{scratch}/details", quarantine_path=f"{scratch}/bad")
+    items = spark.read.parquet(f"{scratch}/items")
+    details = spark.read.parquet(f"{scratch}/details")
+    bad = spark.read.parquet(f"{scratch}/bad")
+    assert items.columns == ["seq", "order_id", "product_name", "price"]
+    assert dict(details.dtypes)["order_id"] == "bigint"
+    total = (spark.read.parquet(f"{data}/item_lines.parquet").count()
+             + spark.read.parquet(f"{data}/detail_lines.parquet").count())
+    assert items.count() + details.count() + bad.count() == total
+    assert bad.where("error IS NULL OR line IS NULL").count() == 0
