@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import COMMA
+from streamtally.functions.text import COMMA, TAB
 from streamtally.operators.counting import word_count
 from streamtally.operators.tokenize import tokenize
-from streamtally.plans.common import COMMA_CHANNELS
+from streamtally.plans.common import COMMA_CHANNELS, TAB_CHANNELS
 from streamtally.session import scratch_path, use_utc
 from streamtally.sources.kafka import decode_records, kafka_options, kafka_source
 from streamtally.sources.tables import read_table_stream
@@ -32,6 +32,7 @@ from streamtally.streaming.keyed_state import (
 )
 from streamtally.streaming.runner import run_to_end, start_query
 from streamtally.streaming.tables import UpsertTable
+from streamtally.streaming.windows import window_totals_stream
 
 
 def comma_token_stream(spark: SparkSession, data_dir: str,
@@ -214,3 +215,40 @@ def hot_word_rolling_sum_stream(spark: SparkSession, data_dir: str, *, path: str
                                        value="amount", how="sum", keep=["event_seq"])
     return start_query(running, checkpoint=checkpoint, sink="parquet", path=path,
                        available_now=available_now)
+
+
+def _sliding_counts_stream(spark: SparkSession, tokens: DataFrame, size: int, slide: int,
+                           table_path: str, checkpoint: str,
+                           available_now: bool) -> DataFrame | None:
+    counts = window_totals_stream(tokens, time="received_at", size=size, slide=slide,
+                                  aggs={"count": F.count(F.lit(1))})
+    table = UpsertTable(spark, table_path, ["window_start", "word"])
+    query = start_query(counts, checkpoint=checkpoint, output_mode="update",
+                        for_each_batch=table.for_each_batch(), available_now=available_now)
+    if not available_now:
+        return None
+    query.awaitTermination()
+    current = table.current()
+    return current.select("window_start", "window_end", "word", "count") if current is not None else None
+
+
+def comma_sliding_word_count_stream(spark: SparkSession, data_dir: str, *, table_path: str,
+                                    checkpoint: str, max_files_per_trigger: int | None = None,
+                                    available_now: bool = True):
+    """Comma-channel word counts per 10/5-second arrival window, updated after every
+    micro-batch in a result table keyed by (window_start, word); returns the table
+    when run to the end of the input."""
+    tokens = comma_token_stream(spark, data_dir, max_files_per_trigger)
+    return _sliding_counts_stream(spark, tokens, 10, 5, table_path, checkpoint, available_now)
+
+
+def tab_sliding_word_count_stream(spark: SparkSession, data_dir: str, *, table_path: str,
+                                  checkpoint: str, max_files_per_trigger: int | None = None,
+                                  available_now: bool = True):
+    """Tab-channel word counts per 2/1-second arrival window, kept current like
+    :func:`comma_sliding_word_count_stream`."""
+    use_utc(spark)
+    lines = (read_table_stream(spark, data_dir, "socket_lines", max_files_per_trigger)
+             .where(F.col("channel").isin(*TAB_CHANNELS)))
+    tokens = tokenize(lines, "line", TAB, keep=["line_id", "received_at"])
+    return _sliding_counts_stream(spark, tokens, 2, 1, table_path, checkpoint, available_now)

@@ -35,3 +35,15 @@ def test_stream_job_equals_batch(spark, scratch, test_data_dir, folder, stream_j
     got = spark.read.parquet(f"{scratch}/out").select(*cols).toPandas()
     expected = batch_job(spark, data).select(*cols).toPandas()
     assert rows_of(got) == rows_of(expected)
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (stream_jobs.comma_sliding_word_count_stream, text_jobs.comma_sliding_word_count),
+    (stream_jobs.tab_sliding_word_count_stream, text_jobs.tab_sliding_word_count),
+], ids=["comma", "tab"])
+def test_sliding_count_streams_equal_batch(spark, scratch, test_data_dir, stream_job, batch_job):
+    data = os.path.join(test_data_dir, "sf0.001")
+    got = stream_job(spark, data, table_path=f"{scratch}/table", checkpoint=f"{scratch}/ckpt")
+    cols = ["window_start", "window_end", "word", "count"]
+    assert rows_of(got.select(*cols).toPandas()) == rows_of(
+        batch_job(spark, data).select(*cols).toPandas())
