@@ -252,3 +252,27 @@ def test_batch_operators_pick_their_streaming_form(spark, scratch):
     assert rows(out, "seq", "key", "total") == rows(batch, "seq", "key", "total")
     stream = table_stream(spark, f"{scratch}/in", READING_DDL)
     assert sliding_count_window(stream, keys=["key"], order_by=["seq"], value="value").isStreaming
+
+
+def test_enrichment_ttl_drops_idle_orders(spark, scratch):
+    from streamtally.streaming.runner import start_query
+
+    # Made-up orders: order 1's detail comes long after its item, order 2's at once.
+    first = [(1, 1, "item", "p1", 1.5, None, None), (2, 2, "item", "p2", 2.5, None, None),
+             (2, 3, "detail", None, None, "2019-11-11", "a")]
+    later = [(1, 4, "detail", None, None, "2019-11-12", "b")]
+    results = {}
+    for ttl in (None, 2):
+        run = f"{scratch}/ttl-{ttl}"
+        write_files(f"{run}/in", ORDER_SCHEMA, [first])
+        stream = table_stream(spark, f"{run}/in", ORDER_DDL, max_files_per_trigger=1)
+        query = start_query(enrich_orders_stream(stream, ttl_seconds=ttl), checkpoint=f"{run}/ckpt",
+                            sink="parquet", path=f"{run}/out", available_now=False,
+                            processing_time="1 second")
+        time.sleep(8)
+        write_files(f"{run}/in", ORDER_SCHEMA, [later], start=1)
+        time.sleep(8)
+        query.stop()
+        results[ttl] = rows(spark.read.parquet(f"{run}/out"), "order_id", "item_seq", "detail_seq")
+    assert results[None] == [(1, 1, 4), (2, 2, 3)]
+    assert results[2] == [(2, 2, 3)]
