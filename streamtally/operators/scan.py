@@ -96,14 +96,17 @@ def rows_per_bucket_of(df: DataFrame, rows_per_bucket: int | None = None) -> int
     return int(setting) if setting else DEFAULT_ROWS_PER_BUCKET
 
 
-def scan_layout(df: DataFrame, spread: str,
-                rows_per_bucket: int | None = None) -> tuple[int, int, bool]:
+def scan_layout(df: DataFrame, spread: str, rows_per_bucket: int | None = None,
+                min_buckets: int | None = None) -> tuple[int, int, bool]:
     """(origin, width, single) for cutting ``spread`` into buckets of about ``rows_per_bucket`` rows.
 
     One small aggregate over a single column. ``single`` is true when all
     rows fit in one bucket: then no key can hold more than a bucket's rows,
-    a plain window per key is bounded, and the carry table is empty. The
-    layout only shapes the plan; results are exact for any layout.
+    a plain window per key is bounded, and the carry table is empty. With
+    ``min_buckets`` the range is cut into at least that many buckets and
+    ``single`` is never true; a scan without keys uses this so that its row
+    window is always spread over tasks. The layout only shapes the plan;
+    results are exact for any layout.
     """
     size = rows_per_bucket_of(df, rows_per_bucket)
     stats = df.agg(F.min(spread).alias("lo"), F.max(spread).alias("hi"),
@@ -111,7 +114,11 @@ def scan_layout(df: DataFrame, spread: str,
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return 0, 1, True
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    width = max(1, math.ceil((hi - lo + 1) * size / n))
+    span = hi - lo + 1
+    width = max(1, math.ceil(span * size / n))
+    if min_buckets:
+        width = min(width, max(1, math.ceil(span / min_buckets)))
+        return lo, width, False
     return lo, width, n <= size
 
 
@@ -144,7 +151,11 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
     order_by = list(order_by)
     spread = spread or order_by[0]
     lead = order_by[: order_by.index(spread)]
-    layout = bucketing or scan_layout(df, spread, rows_per_bucket)
+    if bucketing is None:
+        spread_over = None if keys else int(
+            df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        bucketing = scan_layout(df, spread, rows_per_bucket, min_buckets=spread_over)
+    layout = bucketing
 
     base, kcols = null_safe_keys(df, keys, "__s_")
     names = list(scans)

@@ -48,6 +48,13 @@ def _tagged(spark: SparkSession, data_dir: str, lateness_ms: int = 0) -> DataFra
                          size_ms=WINDOW_MS, lateness_ms=lateness_ms)
 
 
+def _arrival_layout(spark: SparkSession, data_dir: str) -> tuple:
+    """Layout of the keyless watermark scan over timed lines, from the raw arrival
+    numbers (read without parsing), cut into at least one bucket per shuffle partition."""
+    return scan_layout(read_table(spark, data_dir, "timed_lines", ["line_id"]), "line_id",
+                       min_buckets=int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def watermark_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every timed event, the watermark in force when it arrived."""
     return _tagged(spark, data_dir).select("event_seq", "event_ms", "watermark_ms")
@@ -102,7 +109,7 @@ def late_rate_per_word(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid timed lines tagged on time or late under a 10 s watermark and 3 s windows."""
     parsed = valid_rows(ingest_timed_words(spark, data_dir))
-    layout = scan_layout(read_table(spark, data_dir, "timed_lines", ["line_id"]), "line_id")
+    layout = _arrival_layout(spark, data_dir)
     tagged = classify_late(parsed, seq="line_id", event_ms="event_ms", delay_ms=DELAY_MS,
                            size_ms=WINDOW_MS, layout=layout)
     return tagged.select("line_id", "word", "event_ms",
@@ -115,7 +122,7 @@ def on_time_window_elements_3s(spark: SparkSession, data_dir: str) -> DataFrame:
     event-time window, its on-time lines as '[(word,event_ms)|HH:mm:ss, ...]' in
     arrival order. Late lines go to the side output (``watermark_late_split``)."""
     parsed = valid_rows(ingest_timed_words(spark, data_dir))
-    layout = scan_layout(read_table(spark, data_dir, "timed_lines", ["line_id"]), "line_id")
+    layout = _arrival_layout(spark, data_dir)
     tagged = classify_late(parsed, seq="line_id", event_ms="event_ms", delay_ms=DELAY_MS,
                            size_ms=WINDOW_MS, layout=layout)
     on_time = tagged.where(~F.col("is_late"))

@@ -98,3 +98,10 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     plan = plan_text(df)
     assert "ReadSchema: struct<reading_seq:bigint,key_id:bigint,reading:bigint>" in plan
     assert "IsNotNull(reading)" in plan
+
+
+def test_global_watermark_window_is_spread_over_buckets(spark, small):
+    """The watermark has no key; its row window is still partitioned by arrival bucket."""
+    plan = plan_text(event_jobs.watermark_per_row(spark, small))
+    windows = [line for line in plan.splitlines() if "Window [" in line and "__s_l" in line]
+    assert windows and all("__s_b" in line for line in windows)
