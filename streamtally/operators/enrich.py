@@ -146,11 +146,12 @@ def unpaired_lines(items: DataFrame, details: DataFrame, key: str = "order_id",
                    seq: str = "seq", layout: tuple | None = None) -> DataFrame:
     """Valid lines the enrichment never put into a pair: side ('item'/'detail'), seq, key."""
     pairs = pair_ids(slot_scan(items, details, key, seq, layout=layout), key, seq)
-    used = (pairs.select(F.col("item_seq").alias(seq))
-            .unionByName(pairs.select(F.col("detail_seq").alias(seq))))
+    # A line counts as used only by a pair that holds it on its own side.
+    used = (pairs.select(F.lit("item").alias("side"), F.col("item_seq").alias(seq))
+            .unionByName(pairs.select(F.lit("detail").alias("side"), F.col("detail_seq").alias(seq))))
     lines = (items.select(F.lit("item").alias("side"), seq, key)
              .unionByName(details.select(F.lit("detail").alias("side"), seq, key)))
-    return lines.join(used, on=seq, how="left_anti").select("side", seq, key)
+    return lines.join(used, on=["side", seq], how="left_anti").select("side", seq, key)
 
 
 def join_unique(items: DataFrame, details: DataFrame, key: str = "order_id",
