@@ -19,14 +19,18 @@ from streamtally.functions.parse import parse_double, parse_long
 from streamtally.functions.text import COMMA, field, split_fields
 
 
-def _finish(df: DataFrame, id_col: str, typed: dict[str, Column], checks: Sequence[tuple[Column, str]],
-            on_error: str, keep: Sequence[str]) -> DataFrame:
+def _finish(df: DataFrame, id_col: str, numbers: dict[str, Column], typed: dict[str, Column],
+            checks: Sequence[tuple[Column, str]], on_error: str, keep: Sequence[str]) -> DataFrame:
+    """Split once, parse each number once into its own column (``numbers``), then
+    derive the error and the typed fields from those columns, so every regular
+    expression runs once per field."""
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     error = F.lit(None).cast("string")
     for failed, message in reversed(list(checks)):
         error = F.when(failed, F.lit(message)).otherwise(error)
-    staged = df.withColumn("__fields", split_fields("line", COMMA)).withColumn("error", error)
+    staged = (df.withColumn("__fields", split_fields("line", COMMA))
+              .withColumns(numbers).withColumn("error", error))
     valid = F.col("error").isNull()
     if on_error == "fail":
         valid = F.when(valid, F.lit(True)).otherwise(F.raise_error(F.concat(
@@ -53,11 +57,12 @@ def parse_order_items(df: DataFrame, id_col: str = "seq", on_error: str = "quara
     Extra fields are ignored; the product name is kept exactly as written.
     """
     fields = F.col("__fields")
-    order_id, price = parse_long(field(fields, 1)), parse_double(field(fields, 3))
+    numbers = {"__order_id": parse_long(field(fields, 1)), "__price": parse_double(field(fields, 3))}
+    order_id, price = F.col("__order_id"), F.col("__price")
     checks = _line_checks(3, [(order_id.isNull(), "order id is not an integer"),
                          (price.isNull(), "price is not a number")])
     typed = {"order_id": order_id, "product_name": field(fields, 2), "price": price}
-    return _finish(df, id_col, typed, checks, on_error, keep)
+    return _finish(df, id_col, numbers, typed, checks, on_error, keep)
 
 
 def parse_order_details(df: DataFrame, id_col: str = "seq", on_error: str = "quarantine",
@@ -68,10 +73,11 @@ def parse_order_details(df: DataFrame, id_col: str = "seq", on_error: str = "qua
     holding a comma is cut there.
     """
     fields = F.col("__fields")
-    order_id = parse_long(field(fields, 1))
+    numbers = {"__order_id": parse_long(field(fields, 1))}
+    order_id = F.col("__order_id")
     checks = _line_checks(3, [(order_id.isNull(), "order id is not an integer")])
     typed = {"order_id": order_id, "order_date": field(fields, 2), "address": field(fields, 3)}
-    return _finish(df, id_col, typed, checks, on_error, keep)
+    return _finish(df, id_col, numbers, typed, checks, on_error, keep)
 
 
 def parse_timed_words(df: DataFrame, id_col: str = "line_id", on_error: str = "quarantine",
@@ -81,19 +87,29 @@ def parse_timed_words(df: DataFrame, id_col: str = "line_id", on_error: str = "q
     ``event_time`` is the instant ``event_ms`` milliseconds after the epoch.
     """
     fields = F.col("__fields")
-    event_ms = parse_long(field(fields, 2))
+    numbers = {"__event_ms": parse_long(field(fields, 2))}
+    event_ms = F.col("__event_ms")
     checks = _line_checks(2, [(event_ms.isNull(), "event time is not an integer")])
     typed = {"word": field(fields, 1), "event_ms": event_ms,
              "event_time": F.timestamp_millis(event_ms)}
-    return _finish(df, id_col, typed, checks, on_error, keep)
+    return _finish(df, id_col, numbers, typed, checks, on_error, keep)
+
+
+def _rows_where(parsed: DataFrame, keep: Column, columns: Sequence[str]) -> DataFrame:
+    # A generator that yields a row only where ``keep`` holds. A filter would
+    # be pushed below the parse with the parse expressions inlined into it, so
+    # every regular expression would run again in the filter.
+    row = F.struct(*[F.col(c) for c in columns])
+    return parsed.select(F.inline(F.when(keep, F.array(row))))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """The invalid lines, for a quarantine table: parse with ``keep`` naming the raw
     columns (such as ``file_name`` and ``line``) to carry them here."""
-    return parsed.where(~F.col("is_valid"))
+    return _rows_where(parsed, ~F.col("is_valid"), parsed.columns)
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """The valid lines, without the validity columns."""
-    return parsed.where(F.col("is_valid")).drop("is_valid", "error")
+    return _rows_where(parsed, F.col("is_valid"),
+                       [c for c in parsed.columns if c not in ("is_valid", "error")])
