@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from streamtally.operators.ingest import parse_order_items, quarantine, valid_rows
 from streamtally.operators.scan import ROWS_PER_BUCKET_SETTING
 from streamtally.plans import event_jobs, keyed_jobs, text_jobs
 
@@ -105,3 +106,20 @@ def test_global_watermark_window_is_spread_over_buckets(spark, small):
     plan = plan_text(event_jobs.watermark_per_row(spark, small))
     windows = [line for line in plan.splitlines() if "Window [" in line and "__s_l" in line]
     assert windows and all("__s_b" in line for line in windows)
+
+
+def test_line_parse_runs_once(spark):
+    """Valid and invalid rows are split without a filter, which would be pushed
+    below the parse and run every regular expression again."""
+    lines = spark.createDataFrame(
+        [(1, "7,pen,1.5"), (2, "x,pen,1.5"), (3, ""), (4, "8,cup, 2e1 ,extra"), (5, "9,,")],
+        "seq long, line string")
+    parsed = parse_order_items(lines, keep=["line"])
+    good, bad = valid_rows(parsed), quarantine(parsed)
+    for df in (good, bad):
+        plan = plan_text(df)
+        assert "Filter" not in plan and "Generate" in plan
+    assert sorted(tuple(r) for r in good.select("seq", "order_id", "price").collect()) == [
+        (1, 7, 1.5), (4, 8, 20.0)]
+    assert sorted((r.seq, r.error) for r in bad.collect()) == [
+        (2, "order id is not an integer"), (3, "empty line"), (5, "expected at least 3 fields")]
