@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.components import reliable
+
 MAX_RATIO = 0.1
 MIN_PAGES = 5
+BROADCAST_LINES = 500_000
 
 # Elements whose content is no text, and elements that start a new line.
 HIDDEN_HTML = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
@@ -69,7 +72,10 @@ def drop_frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float
     without a site count as one site. A null text stays null, with no lines.
     Repeated pages count as often as they appear.
     """
-    boilerplate = frequent_lines(pages.filter(F.col(text).isNotNull()), site, text, max_ratio, min_pages)
+    boilerplate = reliable(frequent_lines(pages.filter(F.col(text).isNotNull()), site, text, max_ratio, min_pages))
+    size = boilerplate.agg(F.sum(F.size("boilerplate") + 1)).first()[0] or 0
+    if size <= BROADCAST_LINES:  # a few MB; otherwise the pages move to their site's lines
+        boilerplate = F.broadcast(boilerplate)
     lines = F.split(F.col(text), "\n")
     kept = F.when(F.col("boilerplate").isNull(), F.col("_lines")).otherwise(F.filter(
         F.col("_lines"), lambda line: ~F.coalesce(
