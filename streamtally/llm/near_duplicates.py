@@ -24,7 +24,7 @@ SIMILARITY = 0.8
 BANDS = 10
 BAND_DRAWS = 4
 COMMON_SHARE = 0.002
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 TASK_CHARACTERS = 4_000_000
 
 _DRAWS = BANDS * BAND_DRAWS

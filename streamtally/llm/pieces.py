@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"
-CACHED_SEGMENTS = 800_000
+CACHED_SEGMENTS = 250_000
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float, str]]:
@@ -101,7 +101,7 @@ class PieceCodec:
 
     def _follows(self, left: int, right: int) -> bool:
         """Whether piece ``right`` can stand right after piece ``left`` in an encoding."""
-        if len(self.compatible) > 4 * CACHED_SEGMENTS:
+        if len(self.compatible) > 2 * CACHED_SEGMENTS:
             self.compatible.clear()
         pair = [self.texts[left], self.texts[right]]
         found = self.compatible[left << 32 | right] = self.merged("".join(pair)) == pair
