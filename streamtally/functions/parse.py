@@ -36,3 +36,15 @@ def parse_long(text: Column) -> Column:
 def parse_double(text: Column) -> Column:
     """Double of ``text``, or null when it is not a plain decimal number."""
     return _matched(text, DECIMAL_PATTERN).try_cast("double")
+
+
+def instant_of_millis(epoch_ms: Column | str) -> Column:
+    """The time ``epoch_ms`` milliseconds after the epoch; null outside the years 1 to 9999."""
+    value = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
+    return F.when(value.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(value))
+
+
+def bounded_millis(epoch_ms: Column | str) -> Column:
+    """``epoch_ms`` held far enough inside the 64-bit range for adding window sizes and delays."""
+    value = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
+    return F.greatest(F.lit(-9 * 10 ** 18), F.least(F.lit(9 * 10 ** 18), value))

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.scan import ordered_scans
+from streamtally.operators.scan import Layout, ordered_scans
 
 ITEM, DETAIL = 0, 1
 
@@ -49,7 +49,7 @@ def _events(items: DataFrame, details: DataFrame, key: str, seq: str,
 
 def slot_scan(items: DataFrame, details: DataFrame, key: str = "order_id",
               seq: str = "seq", with_values: bool = False,
-              layout: tuple | None = None) -> DataFrame:
+              layout: Layout | None = None) -> DataFrame:
     """Every line with what the enrichment state looks like when it arrives.
 
     Columns: key, seq, side (0 item, 1 detail), prev_seq and prev_side (the
@@ -100,7 +100,7 @@ def _pairs(scan: DataFrame, key: str, seq: str) -> DataFrame:
 
 
 def enrich_orders(items: DataFrame, details: DataFrame, key: str = "order_id",
-                  seq: str = "seq", layout: tuple | None = None) -> DataFrame:
+                  seq: str = "seq", layout: Layout | None = None) -> DataFrame:
     """Pairs of the slot rule with both sides' columns.
 
     ``items`` and ``details`` hold valid lines with ``key``, ``seq`` (unique
@@ -123,7 +123,7 @@ def enrich_orders(items: DataFrame, details: DataFrame, key: str = "order_id",
 
 
 def pending_slots(items: DataFrame, details: DataFrame, key: str = "order_id",
-                  seq: str = "seq", layout: tuple | None = None) -> DataFrame:
+                  seq: str = "seq", layout: Layout | None = None) -> DataFrame:
     """The slots each order still holds after all input: key, item_seq, detail_seq.
 
     After the latch the item slot holds the latest item and the detail slot
@@ -143,7 +143,7 @@ def pending_slots(items: DataFrame, details: DataFrame, key: str = "order_id",
 
 
 def unpaired_lines(items: DataFrame, details: DataFrame, key: str = "order_id",
-                   seq: str = "seq", layout: tuple | None = None) -> DataFrame:
+                   seq: str = "seq", layout: Layout | None = None) -> DataFrame:
     """Valid lines the enrichment never put into a pair: side ('item'/'detail'), seq, key."""
     pairs = pair_ids(slot_scan(items, details, key, seq, layout=layout), key, seq)
     # A line counts as used only by a pair that holds it on its own side.

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.parse import parse_double, parse_long
+from streamtally.functions.parse import instant_of_millis, parse_double, parse_long
 from streamtally.functions.text import COMMA, field, split_fields
 
 
@@ -91,7 +91,7 @@ def parse_timed_words(df: DataFrame, id_col: str = "line_id", on_error: str = "q
     event_ms = F.col("__event_ms")
     checks = _line_checks(2, [(event_ms.isNull(), "event time is not an integer")])
     typed = {"word": field(fields, 1), "event_ms": event_ms,
-             "event_time": F.timestamp_millis(event_ms)}
+             "event_time": instant_of_millis(event_ms)}
     return _finish(df, id_col, numbers, typed, checks, on_error, keep)
 
 

@@ -11,7 +11,7 @@ The watermark is a running maximum over the whole input in arrival order.
 with the bucketed scan: a maximum per arrival range, a running maximum over
 the small table of ranges, and a running maximum inside each range.
 
-The streaming form in ``streamtally.streaming.lateness`` tags rows with the
+The streaming form, ``tag_late_stream``, tags rows with the
 engine's own watermark per micro-batch.
 """
 
@@ -22,11 +22,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.scan import ordered_scan, ordered_scans
+from streamtally.functions.parse import bounded_millis, instant_of_millis
+from streamtally.operators.scan import Layout, ordered_scan, ordered_scans
 
 
 def with_watermark_ms(df: DataFrame, *, seq: str, event_ms: str, delay_ms: int,
-                      out: str = "watermark_ms", layout: tuple | None = None) -> DataFrame:
+                      out: str = "watermark_ms", layout: Layout | None = None) -> DataFrame:
     """Add the watermark each row meets on arrival (null for the first row).
 
     Rows with a null event time are dropped: they carry no time and move
@@ -34,19 +35,19 @@ def with_watermark_ms(df: DataFrame, *, seq: str, event_ms: str, delay_ms: int,
     arrival column, which spares parsing the input twice.
     """
     rows = df.where(F.col(event_ms).isNotNull())
-    scanned = ordered_scan(rows, keys=[], order_by=[seq], value=event_ms, how="max",
+    scanned = ordered_scan(rows, keys=[], order_by=[seq], value=bounded_millis(event_ms), how="max",
                            out="__seen", inclusive=False, bucketing=layout)
     return scanned.withColumn(out, F.col("__seen") - F.lit(delay_ms)).drop("__seen")
 
 
 def with_event_window(df: DataFrame, *, event_ms: str, size_ms: int) -> DataFrame:
     """Add the tumbling event-time window of each row: window_start_ms, window_end_ms."""
-    start = F.floor(F.col(event_ms) / size_ms).cast("long") * size_ms
+    start = F.floor(bounded_millis(event_ms) / size_ms).cast("long") * size_ms
     return df.withColumns({"window_start_ms": start, "window_end_ms": start + size_ms})
 
 
 def classify_late(df: DataFrame, *, seq: str, event_ms: str, delay_ms: int, size_ms: int,
-                  lateness_ms: int = 0, layout: tuple | None = None) -> DataFrame:
+                  lateness_ms: int = 0, layout: Layout | None = None) -> DataFrame:
     """Tag every row with its watermark, its window and ``is_late``.
 
     A row is late when the watermark it meets has passed its window's last
@@ -72,8 +73,8 @@ def accepted_window_totals(tagged: DataFrame, *, keys: Sequence[str],
     grouped = on_time.groupBy(*keys, "window_start_ms", "window_end_ms").agg(
         *[expr.alias(name) for name, expr in aggs.items()])
     return grouped.select(
-        *keys, F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis("window_end_ms").alias("window_end"), *aggs.keys())
+        *keys, instant_of_millis("window_start_ms").alias("window_start"),
+        instant_of_millis("window_end_ms").alias("window_end"), *aggs.keys())
 
 
 def late_output(tagged: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup table may have to be broadcast by hand.
-BROADCAST_ROW_LIMIT = 2_000_000
 # Text written for a value missing because a join found no partner.
 MISSING_TEXT = "null"
 
@@ -78,44 +76,24 @@ def equi_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     return joined.select(*cols)
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``broadcast(df)`` if it has at most ``limit`` rows, else ``df`` unchanged.
-
-    Counting is an extra job over a table meant to be small; it is what
-    makes the broadcast safe when that table grows.
-    """
-    small = df.count() <= limit
-    return (F.broadcast(df) if small else df), small
-
-
 def latest_per_key(df: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
     """One row per ``key``: the ``values`` of the row with the greatest ``order``."""
     picked = df.groupBy(key).agg(F.max_by(F.struct(*values), F.col(order)).alias("__v"))
     return picked.select(key, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
-def broadcast_lookup(probe: DataFrame, table: DataFrame, key: str, value: str, order: str,
-                     limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_lookup(probe: DataFrame, table: DataFrame, key: str, value: str, order: str) -> DataFrame:
     """Attach to every probe row the ``value`` of its ``key`` in a small ``table``.
 
     A key listed several times takes the entry with the greatest ``order``,
     so the lookup never adds or drops a probe row. A miss gives a null value.
-    The reduced table is broadcast when it has at most ``limit`` rows and
-    joined by a shuffle otherwise.
+    The reduced table is broadcast when its measured size is small and joined
+    by a shuffle otherwise.
     """
     dim = latest_per_key(table, key, order, [value]).withColumnRenamed(value, "__lookup_value")
-    dim, _ = checked_broadcast(dim, limit)
     return probe.join(dim, on=key, how="left").withColumnRenamed("__lookup_value", value)
 
 
-def cross_join(left: DataFrame, right: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Every pair of a ``left`` row and a ``right`` row.
-
-    The result is the product of both sizes, so ``right`` must be a small,
-    bounded table: it is counted and broadcast, and a larger one is refused
-    rather than shuffled into a quadratic join.
-    """
-    small, ok = checked_broadcast(right, limit)
-    if not ok:
-        raise ValueError(f"cross join side has more than {limit} rows")
-    return left.crossJoin(small)
+def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of a ``left`` row and a ``right`` row, as many as the product of both sizes."""
+    return left.crossJoin(right)

@@ -7,11 +7,12 @@ key to one task, so a key holding a third of the data becomes one task
 holding a third of the data.
 
 ``ordered_scan`` cuts the arrival order into buckets of about
-``rows_per_bucket`` rows over all keys together, so a (key, bucket) group is
-never larger than a bucket, however skewed the keys are:
+``rows_per_bucket`` rows over all keys together, at quantiles of the arrival
+column, so a (key, bucket) group is no larger than a bucket, however skewed
+the keys and uneven the arrival numbers are:
 
 1. One shuffle on (key, bucket); a window inside each group gives the local
-   running aggregate, and the group's total falls out of the same shuffle.
+   running aggregate, and an aggregate by the same columns the group's total.
 2. The totals table has one row per (key, bucket). A window over it per key
    gives the carry-in, the aggregate of all earlier buckets. It is small: its
    size is the number of buckets per key, not the number of rows.
@@ -21,8 +22,7 @@ never larger than a bucket, however skewed the keys are:
    nothing to it. Adaptive execution broadcasts the carry table when its
    measured size is small and shuffles it otherwise.
 
-When all rows fit in one bucket the carry is empty and a plain window per
-key is used; it is bounded by the bucket size. The bucket size is the
+Small inputs have one bucket and take the same plan. The bucket size is the
 ``rows_per_bucket`` argument, else the session setting
 ``streamtally.scan.rowsPerBucket``, else a million rows.
 
@@ -32,14 +32,15 @@ associative (sum, count, max, min), which is what lets buckets combine.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+MAX_RANGES = 512
 
 _LOCAL = {
     "sum": F.sum,
@@ -96,44 +97,62 @@ def rows_per_bucket_of(df: DataFrame, rows_per_bucket: int | None = None) -> int
     return int(setting) if setting else DEFAULT_ROWS_PER_BUCKET
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where an integer column is cut: at ``bounds``, and each range into ``steps`` equal parts."""
+
+    bounds: tuple[int, ...] = ()
+    steps: int = 1
+
+
 def scan_layout(df: DataFrame, spread: str, rows_per_bucket: int | None = None,
-                min_buckets: int | None = None) -> tuple[int, int, bool]:
-    """(origin, width, single) for cutting ``spread`` into buckets of about ``rows_per_bucket`` rows.
-
-    One small aggregate over a single column. ``single`` is true when all
-    rows fit in one bucket: then no key can hold more than a bucket's rows,
-    a plain window per key is bounded, and the carry table is empty. With
-    ``min_buckets`` the range is cut into at least that many buckets and
-    ``single`` is never true; a scan without keys uses this so that its row
-    window is always spread over tasks. The layout only shapes the plan;
-    results are exact for any layout.
+                min_buckets: int = 1) -> Layout:
+    """A layout that cuts ``spread`` into buckets of about ``rows_per_bucket`` rows.
+
+    One small aggregate over a single column finds its quantiles, so a
+    far-off value does not gather the other rows in one bucket. Beyond
+    ``MAX_RANGES`` buckets each quantile range is cut into equal steps. With
+    ``min_buckets`` there are at least about that many; a scan without keys
+    uses this so that its row window is spread over tasks. The layout only
+    shapes the plan; results are exact for any layout.
     """
     size = rows_per_bucket_of(df, rows_per_bucket)
-    stats = df.agg(F.min(spread).alias("lo"), F.max(spread).alias("hi"),
-                   F.count(spread).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 0, 1, True
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    span = hi - lo + 1
-    width = max(1, math.ceil(span * size / n))
-    if min_buckets:
-        width = min(width, max(1, math.ceil(span / min_buckets)))
-        return lo, width, False
-    return lo, width, n <= size
-
-
-def bucket_of(spread: Column | str, layout: tuple[int, int, bool]) -> Column:
-    """The bucket number of ``spread`` under a layout."""
+    at = [i / MAX_RANGES for i in range(MAX_RANGES + 1)]
+    stats = df.agg(F.count(spread).alias("n"), F.percentile_approx(spread, at, 10_000).alias("at")).first()
+    if stats is None or not stats["at"]:
+        return Layout()
+    buckets = max(min_buckets, -(-stats["n"] // size))
+    ranges = min(buckets, MAX_RANGES)
+    bounds = sorted({int(stats["at"][i * MAX_RANGES // ranges]) for i in range(ranges + 1)})
+    return Layout(tuple(bounds), -(-buckets // MAX_RANGES))
+
+
+def _range_of(value: Column, bounds: Sequence[int], first: int = 0) -> Column:
+    # Halving keeps the number of comparisons for a row at the logarithm of the bounds.
+    if not bounds:
+        return F.lit(first)
+    mid = len(bounds) // 2
+    return F.when(value < F.lit(bounds[mid]), _range_of(value, bounds[:mid], first)).otherwise(
+        _range_of(value, bounds[mid + 1:], first + mid + 1))
+
+
+def bucket_of(spread: Column | str, layout: Layout) -> Column:
+    """The bucket number of ``spread`` under a layout; it never falls as the value rises."""
     value = F.col(spread) if isinstance(spread, str) else spread
-    origin, width, _ = layout
-    return F.floor((value - F.lit(origin)) / F.lit(width)).cast("long")
+    place = _range_of(value, layout.bounds[1:-1]).cast("long")
+    if layout.steps == 1 or len(layout.bounds) < 2:
+        return place
+    edges = F.array(*[F.lit(b).cast("double") for b in layout.bounds])
+    low, high = F.get(edges, place.cast("int")), F.get(edges, place.cast("int") + 1)
+    step = F.floor((value.cast("double") - low) / (high - low) * layout.steps)
+    return place * layout.steps + F.greatest(F.lit(0), F.least(F.lit(layout.steps - 1), step))
 
 
 def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
                   scans: dict[str, tuple[Column | str, str, bool]],
                   spread: str | None = None,
                   rows_per_bucket: int | None = None,
-                  bucketing: tuple | None = None) -> DataFrame:
+                  bucketing: Layout | None = None) -> DataFrame:
     """Add several running aggregates over the same key and order in one pass.
 
     ``scans`` maps each output name to ``(value, how, inclusive)``: ``how`` of
@@ -152,7 +171,7 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
     spread = spread or order_by[0]
     lead = order_by[: order_by.index(spread)]
     if bucketing is None:
-        spread_over = None if keys else int(
+        spread_over = 1 if keys else int(
             df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         bucketing = scan_layout(df, spread, rows_per_bucket, min_buckets=spread_over)
     layout = bucketing
@@ -161,10 +180,8 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
     names = list(scans)
     values = {f"__s_v{i}": (F.col(v) if isinstance(v, str) else v)
               for i, (v, _, _) in enumerate(scans.values())}
-    single = layout[2]
-    base = base.withColumns({**values, "__s_b": F.lit(0).cast("long") if single
-                             else bucket_of(spread, layout)})
-    group = kcols if single else kcols + lead + ["__s_b"]
+    base = base.withColumns({**values, "__s_b": bucket_of(spread, layout)})
+    group = kcols + lead + ["__s_b"]
     ordered_w = Window.partitionBy(*group).orderBy(*order_by)
     local_cols = {}
     for i, name in enumerate(names):
@@ -173,16 +190,6 @@ def ordered_scans(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str]
         frame = ordered_w.rowsBetween(Window.unboundedPreceding, upper)
         local_cols[f"__s_l{i}"] = _LOCAL[how](f"__s_v{i}").over(frame)
     local = base.withColumns(local_cols)
-    if single:
-        direct = {}
-        for i, name in enumerate(names):
-            result = F.col(f"__s_l{i}")
-            if scans[name][1] == "count":
-                result = F.coalesce(result, F.lit(0)).cast("long")
-            direct[name] = result
-        helper = [n for n in local.columns if n.startswith("__s_")]
-        return local.withColumns(direct).drop(*helper)
-
     totals = local.groupBy(*group).agg(
         *[_LOCAL[scans[n][1]](f"__s_v{i}").alias(f"__s_t{i}") for i, n in enumerate(names)])
     carry_w = (Window.partitionBy(*kcols).orderBy(*lead, "__s_b")
@@ -218,7 +225,7 @@ def ordered_scan(df: DataFrame, *, keys: Sequence[str], order_by: Sequence[str],
                  value: Column | str, how: str = "sum", out: str = "scan",
                  inclusive: bool = True, spread: str | None = None,
                  rows_per_bucket: int | None = None,
-                 bucketing: tuple | None = None) -> DataFrame:
+                 bucketing: Layout | None = None) -> DataFrame:
     """Add ``out``: ``how`` of ``value`` over the key's rows up to this one.
 
     The single-aggregate form of :func:`ordered_scans`.

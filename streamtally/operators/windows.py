@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.functions.parse import instant_of_millis
 from streamtally.functions.text import bracket_list
 from streamtally.operators.scan import ordered_scan, scan_layout
 
@@ -41,7 +42,7 @@ def with_processing_time(df: DataFrame, out: str = "ts") -> DataFrame:
 
 def with_event_time(df: DataFrame, epoch_ms: str = "event_ms", out: str = "event_time") -> DataFrame:
     """Take a row's time from an epoch-millisecond column, with no watermark."""
-    return df.withColumn(out, F.timestamp_millis(F.col(epoch_ms)))
+    return df.withColumn(out, instant_of_millis(F.col(epoch_ms)))
 
 
 def window_aggregate(df: DataFrame, time: str, size, slide=None, keys: Sequence[str] = ("word",),

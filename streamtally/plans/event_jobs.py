@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.parse import instant_of_millis
 from streamtally.functions.text import seconds_of_day_text, text_or_null
 from streamtally.operators.ingest import valid_rows
 from streamtally.operators.keyed import rolling_sum
@@ -27,7 +28,7 @@ from streamtally.operators.windows import (
     with_event_time,
 )
 from streamtally.plans.order_jobs import INGEST_TIMED_WORDS_SQL, ingest_timed_words
-from streamtally.operators.scan import scan_layout
+from streamtally.operators.scan import Layout, scan_layout
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def _tagged(spark: SparkSession, data_dir: str, lateness_ms: int = 0) -> DataFra
                          size_ms=WINDOW_MS, lateness_ms=lateness_ms)
 
 
-def _arrival_layout(spark: SparkSession, data_dir: str) -> tuple:
+def _arrival_layout(spark: SparkSession, data_dir: str) -> Layout:
     """Layout of the keyless watermark scan over timed lines, from the raw arrival
     numbers (read without parsing), cut into at least one bucket per shuffle partition."""
     return scan_layout(read_table(spark, data_dir, "timed_lines", ["line_id"]), "line_id",
@@ -63,7 +64,7 @@ def watermark_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_records_3s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output: events whose 3-second window had closed when they arrived."""
     return late_output(_tagged(spark, data_dir)).select(
-        "event_seq", "word", "event_ms", F.timestamp_millis("window_start_ms").alias("window_start"),
+        "event_seq", "word", "event_ms", instant_of_millis("window_start_ms").alias("window_start"),
         "watermark_ms")
 
 
@@ -93,7 +94,7 @@ def allowed_lateness_corrections_2s(spark: SparkSession, data_dir: str) -> DataF
     """
     tagged = _tagged(spark, data_dir, LATENESS_MS)
     fixes = corrections(tagged, keys=["word"], seq="event_seq", value="amount")
-    return fixes.select("word", F.timestamp_millis("window_start_ms").alias("window_start"),
+    return fixes.select("word", instant_of_millis("window_start_ms").alias("window_start"),
                         F.col("emitted_seq").alias("event_seq"), "events",
                         F.col("total").alias("amount_total"))
 
@@ -113,7 +114,7 @@ def watermark_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = classify_late(parsed, seq="line_id", event_ms="event_ms", delay_ms=DELAY_MS,
                            size_ms=WINDOW_MS, layout=layout)
     return tagged.select("line_id", "word", "event_ms",
-                         F.timestamp_millis("window_start_ms").alias("window_start"),
+                         instant_of_millis("window_start_ms").alias("window_start"),
                          "watermark_ms", "is_late")
 
 

@@ -19,7 +19,7 @@ from streamtally.operators.ingest import (
     quarantine,
     valid_rows,
 )
-from streamtally.operators.scan import scan_layout
+from streamtally.operators.scan import Layout, scan_layout
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def _valid_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return items, details
 
 
-def _arrival_layout(spark: SparkSession, data_dir: str) -> tuple:
+def _arrival_layout(spark: SparkSession, data_dir: str) -> Layout:
     """Scan layout from the raw lines' arrival numbers, read without parsing."""
     seqs = (read_table(spark, data_dir, "item_lines", ["seq"])
             .unionByName(read_table(spark, data_dir, "detail_lines", ["seq"])))

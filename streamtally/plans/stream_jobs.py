@@ -27,10 +27,11 @@ from streamtally.streaming.keyed_state import (
     buffered_sink_stream,
     count_window_avg_stream,
     enrich_orders_stream,
+    idle_session_stream,
     order_events,
     running_aggregate_stream,
 )
-from streamtally.streaming.runner import run_to_end, start_query
+from streamtally.streaming.runner import run_to_end, run_until_idle, start_query
 from streamtally.streaming.tables import UpsertTable
 from streamtally.streaming.windows import window_totals_stream
 
@@ -64,6 +65,21 @@ def word_totals_upsert_table(spark: SparkSession, data_dir: str, table_path: str
     return current.select("word", "total")
 
 
+def session_idle_close(spark: SparkSession, data_dir: str, path: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Bursts of each comma-channel word, closed after 5 seconds without another of them.
+
+    Open sessions live in checkpointed state, and every closed one is written
+    to the result table once. Runs until all sessions are closed and returns
+    the table: word, session_start, session_end, total.
+    """
+    path = path or scratch_path(spark, "word-sessions")
+    sessions = idle_session_stream(comma_token_stream(spark, data_dir), key="word", time="received_at",
+                                   gap_seconds=5)
+    run_until_idle(sessions, checkpoint=checkpoint or path + "-ckpt", sink="parquet", path=path)
+    return spark.read.schema(sessions.schema).parquet(path)
+
+
 def topic_word_totals_stream(records: DataFrame, topic: str, table: UpsertTable,
                              checkpoint: str, available_now: bool = True):
     """Word totals over a topic's records, kept current in an upsert table.

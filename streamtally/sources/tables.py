@@ -40,13 +40,12 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType | str,
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of ``data_dir`` replayed as a stream, with its stored schema.
+    """The table ``name`` of ``data_dir`` read as a stream, with its stored schema.
 
-    The folder is watched with a file-name filter, so more files of the
-    table landing there later are read by the next trigger.
+    The table may be one file or a folder of files. Files that land in a folder
+    later are read by the next trigger.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    # A stream takes a single file only through a pattern; this one matches just the path.
+    return table_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files_per_trigger)

@@ -8,6 +8,7 @@ micro-batches as the source limits allow, and then stops.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -42,3 +43,28 @@ def run_to_end(df: DataFrame, **kwargs) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_until_idle(df: DataFrame, *, seconds: float = 120, **kwargs) -> None:
+    """Run the query with a processing-time trigger until its input is read and its state is empty.
+
+    For queries that emit when a key has been silent. Raises TimeoutError if
+    state is left after ``seconds`` without a finished micro-batch of input.
+    """
+    query = start_query(df, processing_time="500 milliseconds", **kwargs)
+    try:
+        busy = time.monotonic()
+        while query.isActive:
+            progress = query.lastProgress
+            if progress:
+                if progress["numInputRows"]:
+                    busy = time.monotonic()
+                elif not sum(op["numRowsTotal"] for op in progress["stateOperators"]):
+                    break
+            if time.monotonic() - busy > seconds:
+                raise TimeoutError("the query still holds state")
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()

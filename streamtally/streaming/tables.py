@@ -2,59 +2,80 @@
 
 An update-mode aggregation emits, per micro-batch, the new value of every
 key that changed. ``UpsertTable`` merges those rows into a Parquet table by
-key. Each merge writes a new version folder ``v=<batch id>`` (copy on
-write), so readers always see a complete version, and a micro-batch that is
-replayed after a failure finds its version already written and changes
-nothing.
+key. The table is split into parts by a hash of the key, and a merge writes
+new versions of the parts that changed. A version counts only once the merge
+has also written its entry in the list of finished merges, so readers see
+whole versions, a half-written one is written again when its micro-batch is
+replayed, and a micro-batch that was merged before changes nothing. Earlier
+versions stay on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "v"
+PART = "part"
+PARTS = 16
 
 
 class UpsertTable:
-    """A Parquet table at ``path`` holding one row per ``keys`` value."""
+    """A Parquet table at ``path`` holding one row per ``keys`` value; null is a value of its own."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def versions(self) -> list[int]:
+    def _finished(self) -> DataFrame | None:
+        """Version and part of every finished merge."""
         try:
-            df = self.spark.read.parquet(self.path)
-        except Exception as exc:  # no version written yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
+            return self.spark.read.schema(f"{PART} int, {VERSION} long").parquet(f"{self.path}/finished")
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing merged yet
+                return None
             raise
-        return sorted(int(r[VERSION]) for r in df.select(VERSION).distinct().collect())
+
+    def versions(self) -> list[int]:
+        finished = self._finished()
+        return [] if finished is None else sorted(r[0] for r in finished.select(VERSION).distinct().collect())
 
     def current(self) -> DataFrame | None:
-        """The latest complete version, or None before the first merge."""
-        versions = self.versions()
-        if not versions:
+        """The latest version of every part, or None before the first merge."""
+        finished = self._finished()
+        latest = [] if finished is None else finished.groupBy(PART).agg(F.max(VERSION)).collect()
+        if not latest:
             return None
-        return (self.spark.read.parquet(self.path)
-                .where(F.col(VERSION) == versions[-1]).drop(VERSION))
+        chosen = reduce(lambda a, b: a | b, [(F.col(PART) == part) & (F.col(VERSION) == v) for part, v in latest])
+        return self.spark.read.parquet(f"{self.path}/rows").where(chosen).drop(VERSION, PART)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch's changed rows; a batch id already merged is ignored."""
-        versions = self.versions()
-        if batch_id in versions:
+        if batch_id in self.versions():
             return
-        current = self.current()
-        if current is None:
-            merged = changes
-        else:
-            kept = current.join(changes.select(*self.keys), on=self.keys, how="left_anti")
-            merged = kept.unionByName(changes)
-        merged.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={batch_id}")
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(PARTS)).cast("int")
+        changes = changes.withColumn(PART, part).persist()
+        try:
+            parts = [r[0] for r in changes.select(PART).distinct().collect()]
+            if not parts:
+                return
+            merged, current = changes, self.current()
+            if current is not None:
+                new = changes.select(*[F.col(k).alias(f"__{k}") for k in self.keys])
+                same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in self.keys])
+                kept = current.withColumn(PART, part).where(F.col(PART).isin(parts)).join(new, same, "left_anti")
+                merged = kept.unionByName(changes)
+            (merged.repartition(PART).write.mode("overwrite").partitionBy(PART)
+             .parquet(f"{self.path}/rows/{VERSION}={batch_id}"))
+            (self.spark.createDataFrame([(p,) for p in parts], f"{PART} int").coalesce(1)
+             .write.mode("overwrite").parquet(f"{self.path}/finished/{VERSION}={batch_id}"))
+        finally:
+            changes.unpersist()
 
     def for_each_batch(self):
         """A ``foreachBatch`` function that merges each micro-batch into this table."""

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from streamtally.operators.scan import bucket_of, scan_layout
+from streamtally.sources.tables import read_table
 from streamtally.operators.ingest import parse_order_items, quarantine, valid_rows
 from streamtally.operators.scan import ROWS_PER_BUCKET_SETTING
 from streamtally.plans import event_jobs, keyed_jobs, text_jobs
@@ -88,10 +90,18 @@ def test_running_totals_never_window_a_whole_key(spark, small):
     assert windows and all("__s_b" in line for line in windows)
 
 
-def test_small_input_uses_one_plain_window(spark, small):
-    """Within one bucket no carry table is built: a single window, no join."""
-    plan = plan_text(keyed_jobs.rolling_sum_per_key(spark, small))
-    assert "Join" not in plan and "__s_b" not in plan
+def largest_bucket(df, column, target):
+    layout = scan_layout(df, column, target)
+    return df.groupBy(bucket_of(column, layout)).count().agg(F.max("count")).first()[0]
+
+
+def test_buckets_stay_near_their_size_on_uneven_arrival_numbers(spark, test_data_dir):
+    """Offsets of topic partitions start far apart, and one event time is far off."""
+    data = f"{test_data_dir}/sf0.01"
+    assert largest_bucket(read_table(spark, data, "topic_records"), "kafka_offset", 100) <= 200
+    events = read_table(spark, data, "word_events", ["event_ms"]).where("event_ms is not null")
+    far_off = events.unionByName(spark.createDataFrame([(1_741_000_000,)], "event_ms long"))
+    assert largest_bucket(far_off, "event_ms", 100) <= 200
 
 
 def test_filters_and_columns_reach_the_scan(spark, small):
