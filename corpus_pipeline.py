@@ -15,16 +15,32 @@ from streamtally.session import scratch_path
 from streamtally.sources.tables import read_table
 
 
+OTHERS = "_others"
+
+
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one struct, where no operator touches them."""
+    others = [F.col(c) for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None)).alias(OTHERS))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return rows.select(*[F.col(c) if c in used else F.col(OTHERS)[c].alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
-    scored = quality.documents_with_scores(docs, read_table(spark, sf_dir, "labels"))
-    return scored.filter(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
+    used = "doc_id", "text"
+    scored = quality.documents_with_scores(packed(docs, *used), read_table(spark, sf_dir, "labels"))
+    return unpacked(scored.filter(F.col("score") >= quality.THRESHOLD), docs, *used)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that a tenth of their source's documents share."""
-    cleaned = line_dedup.drop_frequent_lines(docs, "source", "text")
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    used = "source", "text", "n_chars"
+    cleaned = line_dedup.drop_frequent_lines(packed(docs, *used), "source", "text")
+    return unpacked(cleaned.withColumn("n_chars", F.char_length("text").cast("long")), docs, *used)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +51,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in the order of a mix where sources weigh the square root of their size."""
+    used = "doc_id", "source"
     weights = mixing.smoothed_weights(docs, "source")
-    return mixing.mix_sources(docs, "source", "doc_id", weights).orderBy("position").select(*docs.columns)
+    mixed = mixing.mix_sources(packed(docs, *used), "source", "doc_id", weights)
+    return unpacked(mixed.orderBy("position"), docs, *used)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Every run of five words is hashed once. The top bits of the hash name one of
 256 bins and each bin keeps its smallest hash. An empty bin copies a filled one
 found by hash functions of the bin's own number, the same for every document.
-Four low-order bits of each bin are stored, as one hexadecimal digit.
+Four low-order bits of each bin's hash, mixed with the bin's number, are stored as
+one hexadecimal digit.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ BINS = 256
 BITS = 4
 PROBES = 12
 
-_LOW = (1 << BITS) - 1
+_LOW = (1 << 32) - 1
 _BELOW_BIN = (1 << 56) - 1
 
 
@@ -43,26 +44,28 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     ends = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.shiftleft(b.cast("long"), 56).bitwiseOR(
         F.lit(_BELOW_BIN)))
     smallest = F.filter("_sorted", lambda value, i: (i == 0) | (_bin(value) != _bin(F.get("_sorted", i - 1))))
-    digits = F.transform(smallest, lambda value: F.when(
+    least_hashes = F.transform(smallest, lambda value: F.when(
         value.bitwiseAND(F.lit(_BELOW_BIN)) != _BELOW_BIN, value.bitwiseAND(F.lit(_LOW))))
 
-    def densified(digit: Column, place: Column) -> Column:
+    def densified(own: Column, place: Column) -> Column:
         # Odd factors make each probe a permutation of the bins.
-        probes = [F.get("_digits", (place * (2 * (37 * k + 11) + 1) + 101 * k + 17) % BINS) for k in range(PROBES)]
-        # The filled bin of least hash, for texts that fill few bins. Its low bits carry the digit.
+        probes = [F.get("_least", (place * (2 * (37 * k + 11) + 1) + 101 * k + 17) % BINS) for k in range(PROBES)]
+        # The filled bin of least hash, for texts that fill few bins. Its low half carries the bin's hash.
         least = F.array_min(F.transform("_filled", lambda entry: F.xxhash64(
-            place, F.shiftright(entry, BITS)).bitwiseAND(F.lit(~_LOW)).bitwiseOR(entry.bitwiseAND(F.lit(_LOW)))))
-        return F.coalesce(digit, *probes, F.when(F.size("_filled") > 0, least.bitwiseAND(F.lit(_LOW))))
+            place, F.shiftright(entry, 32)).bitwiseAND(F.lit(~_LOW)).bitwiseOR(entry.bitwiseAND(F.lit(_LOW)))))
+        value = F.coalesce(own, *probes, F.when(F.size("_filled") > 0, least.bitwiseAND(F.lit(_LOW))))
+        # With its number mixed in, bins that copy one hash agree by chance independently.
+        return F.xxhash64(value, place).bitwiseAND(F.lit((1 << BITS) - 1))
 
     filled = F.array_compact(F.transform(
-        "_digits", lambda digit, place: F.shiftleft(place.cast("long"), BITS).bitwiseOR(digit)))
+        "_least", lambda value, place: F.shiftleft(place.cast("long"), 32).bitwiseOR(value)))
     return (df.withColumn("_words", hashes)
             .withColumn("_sorted", F.sort_array(F.concat(runs, ends)))
-            .withColumn("_digits", digits)
+            .withColumn("_least", least_hashes)
             .withColumn("_filled", filled)
-            .withColumn(name, F.array_join(F.transform(F.transform("_digits", densified), lambda digit: F.lower(
+            .withColumn(name, F.array_join(F.transform(F.transform("_least", densified), lambda digit: F.lower(
                 F.hex(digit))), ""))
-            .drop("_words", "_sorted", "_digits", "_filled"))
+            .drop("_words", "_sorted", "_least", "_filled"))
 
 
 def likeness(a: str, b: str) -> Column:

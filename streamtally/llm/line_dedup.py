@@ -45,7 +45,7 @@ def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float = MA
                    min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the hashes of lines on more than ``max_ratio`` of its pages.
 
-    Returns ``site`` and ``boilerplate``, an array. A line counts once for each
+    Returns ``site`` and ``_lines_out``, an array. A line counts once for each
     page and must be on ``min_pages`` pages at least, so that a site of few
     pages keeps its text. The array holds at most (mean lines per page) /
     ``max_ratio`` hashes, whatever the number of pages.
@@ -60,7 +60,7 @@ def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float = MA
     found = counts.filter(F.col("_line").isNotNull() & (F.col("count") >= min_pages))
     return (found.join(totals, F.col("_site").eqNullSafe(F.col("_total_site")))
             .filter(F.col("count") > max_ratio * F.col("_pages"))
-            .groupBy("_site").agg(F.collect_list("_line").alias("boilerplate")))
+            .groupBy("_site").agg(F.collect_list("_line").alias("_lines_out")))
 
 
 def drop_frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float = MAX_RATIO,
@@ -73,17 +73,17 @@ def drop_frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float
     Repeated pages count as often as they appear.
     """
     boilerplate = reliable(frequent_lines(pages.filter(F.col(text).isNotNull()), site, text, max_ratio, min_pages))
-    size = boilerplate.agg(F.sum(F.size("boilerplate") + 1)).first()[0] or 0
+    size = boilerplate.agg(F.sum(F.size("_lines_out") + 1)).first()[0] or 0
     if size <= BROADCAST_LINES:  # a few MB; otherwise the pages move to their site's lines
         boilerplate = F.broadcast(boilerplate)
     lines = F.split(F.col(text), "\n")
-    kept = F.when(F.col("boilerplate").isNull(), F.col("_lines")).otherwise(F.filter(
+    kept = F.when(F.col("_lines_out").isNull(), F.col("_lines")).otherwise(F.filter(
         F.col("_lines"), lambda line: ~F.coalesce(
-            F.array_contains(F.col("boilerplate"), F.xxhash64(F.trim(line))), F.lit(False))))
+            F.array_contains(F.col("_lines_out"), F.xxhash64(F.trim(line))), F.lit(False))))
     return (pages.withColumn("_lines", lines)
             .join(boilerplate, F.col(site).eqNullSafe(F.col("_site")), "left")
             .withColumn("_kept", kept)
             .withColumn(text, F.array_join("_kept", "\n"))
             .withColumn("lines", F.coalesce(F.size("_lines"), F.lit(0)))
             .withColumn("lines_dropped", F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
-            .drop("_lines", "_kept", "_site", "boilerplate"))
+            .drop("_lines", "_kept", "_site", "_lines_out"))

@@ -184,8 +184,9 @@ def encode_texts(df: DataFrame, text: str, ids: str, model_file: str) -> DataFra
 
     The model's pieces (tens of thousands) are read where the job is started and
     sent to the workers. A null or empty text has no ids. All rows and other
-    columns stay as they are.
+    columns stay as they are; a column that has the name already is replaced.
     """
+    df = df.drop(ids)
     shared = df.sparkSession.sparkContext.broadcast(read_pieces(model_file))
     place = df.columns.index(text)
 
@@ -202,7 +203,11 @@ def encode_texts(df: DataFrame, text: str, ids: str, model_file: str) -> DataFra
 
 
 def decode_ids(df: DataFrame, ids: str, text: str, model_file: str) -> DataFrame:
-    """Add ``text``: the text that the ids stand for. Null or no ids give the empty text."""
+    """Add ``text``: the text that the ids stand for. Null or no ids give the empty text.
+
+    A column that has the name already is replaced.
+    """
+    df = df.drop(text)
     shared = df.sparkSession.sparkContext.broadcast(read_pieces(model_file))
     place = df.columns.index(ids)
 

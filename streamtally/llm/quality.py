@@ -176,7 +176,11 @@ def fit_quality(labelled: DataFrame, text: str, label: str, max_rows: int = MAX_
 
 
 def score_quality(df: DataFrame, text: str, model: QualityModel, score: str = "score") -> DataFrame:
-    """Add ``score``, from 0 to 1: how likely label 1 is. Null texts score as empty ones."""
+    """Add ``score``, from 0 to 1: how likely label 1 is. Null texts score as empty ones.
+
+    A column that has the name already is replaced.
+    """
+    df = df.drop(score)
     shared = df.sparkSession.sparkContext.broadcast(model)
     place = df.columns.index(text)
 

@@ -158,7 +158,7 @@ def link_similar_vectors(df: DataFrame, key: str, vector: str, label: str, min_c
                      .mapInArrow(compared, "id long, first long, links long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = counts.join(connected_components(found, "id", "first"), F.col("id") == F.col("node"), "left")
-    return (df.select(key).join(groups, F.col(key) == F.col("id"), "left")
-            .select(key, F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", key).cast("long").alias("component_id"))
+    return (df.select(F.col(key).alias("_key")).join(groups, F.col("_key") == F.col("id"), "left")
+            .select(F.col("_key").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component", "_key").cast("long").alias("component_id"))
             .withColumn("kept", F.col(key) == F.col("component_id")))
