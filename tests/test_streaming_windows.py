@@ -149,7 +149,7 @@ def test_idle_sessions_close_on_the_wall_clock(spark, scratch):
     inbox, out = f"{scratch}/in", f"{scratch}/out"
     write_files(inbox, WORD_SCHEMA, timed_chunks())
     stream = table_stream(spark, inbox, WORD_DDL, max_files_per_trigger=1)
-    sessions = idle_session_stream(stream, key="word", time="ts", gap_seconds=2, order_by=["seq"])
+    sessions = idle_session_stream(stream, key="word", time="ts", gap_seconds=2)
     query = start_query(sessions, checkpoint=f"{scratch}/c", sink="parquet", path=out,
                         available_now=False, processing_time="1 second")
     try:
