@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.text_hashes import map_texts
+
 MIN_COVERAGE = 0.8
 
 # Wording of common notices, by license.
@@ -177,6 +179,6 @@ def scan_licenses(df: DataFrame, key: str, text: str, notices: Mapping[str, Sequ
 
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(
+    return map_texts(rows, 
         scanned, f"key {kind}, licenses array<struct<license:string,coverage:double,start:bigint,end:bigint>>"
     ).withColumnRenamed("key", key)

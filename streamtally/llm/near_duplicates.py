@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components, reliable
-from streamtally.llm.text_hashes import WORDS, run_hashes, scramble, slices, token_hashes
+from streamtally.llm.text_hashes import WORDS, map_texts, run_hashes, scramble, slices, token_hashes
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
@@ -75,7 +75,7 @@ def common_runs(docs: DataFrame, text: str, documents: int) -> CommonRuns:
                 yield pa.RecordBatch.from_arrays([pa.array(runs[kept].view(np.int64)), pa.array(counts[kept])],
                                                  names=["run", "texts"])
 
-    found = (docs.mapInArrow(counted, "run long, texts long").groupBy("run").agg(F.sum("texts").alias("texts"))
+    found = (map_texts(docs, counted, "run long, texts long").groupBy("run").agg(F.sum("texts").alias("texts"))
              .filter(F.col("texts") > COMMON_SHARE * documents).toPandas())
     return CommonRuns(found["run"].to_numpy(np.int64).view(np.uint64), found["texts"].to_numpy(float) / max(1, documents))
 
@@ -146,7 +146,7 @@ def add_bands(docs: DataFrame, key: str, text: str, weights: CommonRuns) -> Data
             bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *found])))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], bands], names=["id", "digest", "size", "bands"])
 
-    return rows.mapInArrow(banded, "id long, digest binary, size long, bands array<long>")
+    return map_texts(rows, banded, "id long, digest binary, size long, bands array<long>")
 
 
 def similar_in_group(texts: pa.Array, sides: np.ndarray, weights: CommonRuns, similarity: float) -> list[tuple[int, int]]:
@@ -253,8 +253,8 @@ def similar_pairs(docs: DataFrame, key: str, text: str, tasks: DataFrame, weight
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
     texts = tasks.join(docs.select(F.col(key).alias("_key"), F.col(text).alias("text")), F.col("id") == F.col("_key"))
-    return (texts.select("task", "side", "id", "text").repartition("task").sortWithinPartitions("task")
-            .mapInArrow(compared, "a long, b long"))
+    dealt = texts.select("task", "side", "id", "text").repartition("task").sortWithinPartitions("task")
+    return map_texts(dealt, compared, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.span_tagger import WINDOW, SpanTagger, training_rows
+from streamtally.llm.text_hashes import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_TEXTS = 400
@@ -176,7 +177,7 @@ def find_personal_data(df: DataFrame, key: str, text: str, tagger: SpanTagger) -
 
     span = "array<struct<kind:string,start:bigint,end:bigint>>"
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(found, f"key {df.schema[key].dataType.simpleString()}, base {span}, spans {span}"
+    return map_texts(rows, found, f"key {df.schema[key].dataType.simpleString()}, base {span}, spans {span}"
                            ).withColumnRenamed("key", key)
 
 

@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.llm.text_hashes import map_texts
+
 SPACE = "▁"
-CACHED_SEGMENTS = 250_000
+CACHED_SEGMENTS = 150_000
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float, str]]:
@@ -199,7 +201,7 @@ def encode_texts(df: DataFrame, text: str, ids: str, model_file: str) -> DataFra
             yield _with_column(batch, pa.ListArray.from_arrays(pa.array(ends), values))
 
     schema = T.StructType([*df.schema.fields, T.StructField("_new", T.ArrayType(T.IntegerType()))])
-    return df.mapInArrow(encoded, schema).withColumnRenamed("_new", ids)
+    return map_texts(df, encoded, schema).withColumnRenamed("_new", ids)
 
 
 def decode_ids(df: DataFrame, ids: str, text: str, model_file: str) -> DataFrame:
@@ -219,4 +221,4 @@ def decode_ids(df: DataFrame, ids: str, text: str, model_file: str) -> DataFrame
             yield _with_column(batch, pa.array(texts, pa.string()))
 
     schema = T.StructType([*df.schema.fields, T.StructField("_new", T.StringType())])
-    return df.mapInArrow(decoded, schema).withColumnRenamed("_new", text)
+    return map_texts(df, decoded, schema).withColumnRenamed("_new", text)

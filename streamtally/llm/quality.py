@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.llm.text_hashes import TOKENS, slices, token_hashes
+from streamtally.llm.text_hashes import TOKENS, map_texts, slices, token_hashes
 
 COLUMNS = 1 << 17
 MAX_FIT_ROWS = 6_000
+BROADCAST_LABELS = 1_000_000
 SLICE_BYTES = 2 << 20
 THRESHOLD = 0.3
 
@@ -84,7 +85,7 @@ def class_shares(labelled: DataFrame, text: str, label: str) -> np.ndarray:
         filled = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], names=["place", "texts"])
 
-    sums = labelled.mapInArrow(counted, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts"))
+    sums = map_texts(labelled, counted, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts"))
     table = np.zeros(2 * COLUMNS)
     found = sums.toPandas()  # at most 2 * COLUMNS rows
     table[found["place"]] = found["texts"]
@@ -193,7 +194,7 @@ def score_quality(df: DataFrame, text: str, model: QualityModel, score: str = "s
                                              names=[*batch.schema.names, "_score"])
 
     schema = T.StructType([*df.schema.fields, T.StructField("_score", T.DoubleType())])
-    return df.mapInArrow(scored, schema).withColumnRenamed("_score", score)
+    return map_texts(df, scored, schema).withColumnRenamed("_score", score)
 
 
 def is_held_out(key: Column, folds: int = 5) -> Column:
@@ -209,5 +210,7 @@ def documents_with_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id
     for each match. Null labels and null keys do not train.
     """
     known = labels.select(F.col(key), F.col(label).alias("_label")).filter(~is_held_out(F.col(key)))
+    if known.count() <= BROADCAST_LABELS:  # under 20 MB; more labels are joined by a shuffle
+        known = F.broadcast(known)
     model = fit_quality(docs.select(key, text).join(known, key).select(text, "_label"), text, "_label")
     return score_quality(docs.withColumn("held_out", F.coalesce(is_held_out(F.col(key)), F.lit(False))), text, model)

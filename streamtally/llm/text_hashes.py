@@ -6,8 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPAN = 1 << 20
+BATCH_ROWS = 1_000
 
 _random = np.random.default_rng(20)
 _LETTERS = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
@@ -24,6 +26,18 @@ WORDS = _LETTERS.astype(np.uint8)
 TOKENS = np.where(_SPACES, 0, np.where(_LETTERS, 1, 2)).astype(np.uint8)
 
 
+def map_texts(rows: DataFrame, function, schema) -> DataFrame:
+    """``rows.mapInArrow``, for rows that hold long texts.
+
+    The session's Arrow batches are held to ``BATCH_ROWS`` rows, since the
+    usual 10,000 texts at a time take hundreds of MB in each worker.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name, "10000")) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
