@@ -179,6 +179,6 @@ def scan_licenses(df: DataFrame, key: str, text: str, notices: Mapping[str, Sequ
 
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return map_texts(rows, 
-        scanned, f"key {kind}, licenses array<struct<license:string,coverage:double,start:bigint,end:bigint>>"
+    return map_texts(
+        rows, scanned, f"key {kind}, licenses array<struct<license:string,coverage:double,start:bigint,end:bigint>>"
     ).withColumnRenamed("key", key)
