@@ -50,14 +50,11 @@ def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float = MA
     pages keeps its text. The array holds at most (mean lines per page) /
     ``max_ratio`` hashes, whatever the number of pages.
     """
-    lines = pages.select(F.col(site).alias("_site"), F.explode(
-        F.array_distinct(F.concat(F.array(F.lit(None).cast("long")), _line_keys(F.col(text))))
-    ).alias("_line"))
-    counts = lines.groupBy("_site", "_line").count()
-    # Each page has the null entry once, so its count is the site's number of pages.
-    totals = counts.filter(F.col("_line").isNull()).select(
-        F.col("_site").alias("_total_site"), F.col("count").alias("_pages"))
-    found = counts.filter(F.col("_line").isNotNull() & (F.col("count") >= min_pages))
+    lines = pages.select(F.col(site).alias("_site"), F.explode(F.array_distinct(_line_keys(F.col(text)))).alias("_line"))
+    counts = lines.filter(F.col("_line").isNotNull()).groupBy("_site", "_line").count()
+    # Counted on their own, the pages need no text, so lines are cut and hashed once.
+    totals = pages.groupBy(F.col(site).alias("_total_site")).agg(F.count(F.lit(1)).alias("_pages"))
+    found = counts.filter(F.col("count") >= min_pages)
     return (found.join(totals, F.col("_site").eqNullSafe(F.col("_total_site")))
             .filter(F.col("count") > max_ratio * F.col("_pages"))
             .groupBy("_site").agg(F.collect_list("_line").alias("_lines_out")))
@@ -69,10 +66,10 @@ def drop_frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float
 
     Every page stays, also one that loses all its lines (its text is then
     empty). Kept lines keep their order and blanks, and empty lines stay. Pages
-    without a site count as one site. A null text stays null, with no lines.
-    Repeated pages count as often as they appear.
+    without a site count as one site. A null text stays null, with no lines, and
+    its page counts for the site. Repeated pages count as often as they appear.
     """
-    boilerplate = reliable(frequent_lines(pages.filter(F.col(text).isNotNull()), site, text, max_ratio, min_pages))
+    boilerplate = reliable(frequent_lines(pages, site, text, max_ratio, min_pages))
     size = boilerplate.agg(F.sum(F.size("_lines_out") + 1)).first()[0] or 0
     if size <= BROADCAST_LINES:  # a few MB; otherwise the pages move to their site's lines
         boilerplate = F.broadcast(boilerplate)
