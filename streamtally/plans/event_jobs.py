@@ -20,6 +20,8 @@ from streamtally.operators.lateness import (
     classify_late,
     corrections,
     late_output,
+    with_event_window,
+    with_watermark_ms,
 )
 from streamtally.operators.windows import (
     session_window_totals,
@@ -36,6 +38,7 @@ DELAY_MS = 10_000
 WINDOW_MS = 3_000
 LATENESS_MS = 2_000
 SESSION_GAP_MS = 5_000
+MAX_DELAY_SECONDS = 60
 
 
 def word_events(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -274,3 +277,37 @@ PROCESS_WINDOW_COUNT_10_5_SQL = """SELECT word, to_timestamp(0) + to_microsecond
 FROM (SELECT word, unnest(generate_series((epoch_us(received_at) - 10000000) // 5000000 + 1,
                                           epoch_us(received_at) // 5000000)) AS k FROM word_events)
 GROUP BY word, k"""
+
+
+def watermark_delay_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each watermark delay from 0 to 60 seconds would make late.
+
+    An event that is late under some delay is late under every shorter one, so
+    one pass finds each event's longest such delay and counts events by it:
+    delay_s, late, on_time.
+    """
+    events = word_events(spark, data_dir, ["event_seq", "event_ms"])
+    newest = with_watermark_ms(events, seq="event_seq", event_ms="event_ms", delay_ms=0, out="newest")
+    longest = F.floor((F.col("newest") - F.col("window_end_ms") + 1) / 1000)
+    by_delay = (with_event_window(newest, event_ms="event_ms", size_ms=WINDOW_MS)
+                .groupBy(F.greatest(F.lit(-1), F.least(F.lit(MAX_DELAY_SECONDS), F.coalesce(longest, F.lit(-1))))
+                         .alias("longest")).count())
+    late = [F.coalesce(F.sum(F.when(F.col("longest") >= d, F.col("count"))), F.lit(0))
+            for d in range(MAX_DELAY_SECONDS + 1)]
+    totals = by_delay.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("events"), F.array(*late).alias("late"))
+    return totals.select("events", F.posexplode("late").alias("delay_s", "late")).select(
+        "delay_s", "late", (F.col("events") - F.col("late")).alias("on_time"))
+
+
+WATERMARK_DELAY_CHOICE_SQL = """
+WITH seen AS (
+  SELECT event_ms, max(event_ms) OVER (
+    ORDER BY event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM word_events WHERE event_ms IS NOT NULL),
+ended AS (SELECT newest, CAST(floor(event_ms / 3000.0) AS BIGINT) * 3000 + 3000 AS window_end FROM seen),
+counted AS (
+  SELECT d, count(window_end) AS events,
+         count(*) FILTER (WHERE window_end - 1 <= newest - 1000 * d) AS late
+  FROM range(61) AS delays(d) LEFT JOIN ended ON true GROUP BY d)
+SELECT CAST(d AS INTEGER) AS delay_s, late, events - late AS on_time FROM counted
+"""

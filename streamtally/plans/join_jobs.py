@@ -104,3 +104,28 @@ FROM members m LEFT JOIN latest l ON m.name = l.name"""
 
 CHANNEL_NAME_CROSS_SQL = """SELECT c.channel, n.entry_no, n.name
 FROM (SELECT DISTINCT channel FROM socket_lines) c CROSS JOIN name_ages n"""
+
+
+def city_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per city, and the mean of the ages that the name lookup knows.
+
+    Members are counted per city and name first, so ages join a small table.
+    A name's entry with the greatest entry_no gives its age: city, members,
+    known_ages, mean_age.
+    """
+    members, cities = _sides(spark, data_dir)
+    ages = read_table(spark, data_dir, "name_ages").groupBy("name").agg(F.max_by("age", "entry_no").alias("age"))
+    named = equi_join(members, cities, "member_id", "inner").distinct().groupBy("city", "name").count()
+    known = F.when(F.col("age").isNotNull(), F.col("count"))
+    return named.join(ages, "name", "left").groupBy("city").agg(
+        F.sum("count").alias("members"), F.coalesce(F.sum(known), F.lit(0)).alias("known_ages"),
+        (F.sum(F.col("age") * known) / F.sum(known)).alias("mean_age"))
+
+
+CITY_AGE_PROFILE_SQL = """
+WITH ages AS (
+  SELECT name, age FROM name_ages QUALIFY row_number() OVER (PARTITION BY name ORDER BY entry_no DESC) = 1),
+pairs AS (SELECT DISTINCT c.city, m.member_id, m.name FROM members m JOIN member_cities c USING (member_id))
+SELECT city, count(*) AS members, count(age) AS known_ages, avg(age) AS mean_age
+FROM pairs LEFT JOIN ages USING (name) GROUP BY city
+"""

@@ -16,6 +16,7 @@ from streamtally.operators.keyed import (
     count_window_avg,
     rolling_sum,
     running_concat,
+    running_fold,
     running_reduce,
     sliding_count_window,
     tumbling_count_window,
@@ -61,6 +62,12 @@ def running_reduce_sum(spark: SparkSession, data_dir: str, reducer: str = "sum")
                           reducer=reducer).select("reading_seq", "key_id", "acc")
 
 
+def smoothed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's key smoothed so far: the mean of the reading and the smoothed value before it."""
+    return running_fold(readings(spark, data_dir, ["reading_seq", "key_id", "reading"]), keys=KEY, order_by=ORDER,
+                        value="reading", reducer=lambda smoothed, reading: (smoothed + reading) / 2)
+
+
 def running_concat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every reading, 'Contains: ' and the key's readings so far joined by '-and-'."""
     df = readings(spark, data_dir, ["reading_seq", "key_id", "reading"])

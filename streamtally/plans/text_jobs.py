@@ -9,7 +9,7 @@ and serve as the reference the tests compare with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.counting import distinct_rows, word_count
@@ -327,3 +327,33 @@ FROM (WITH {COMMA_TOKENS_CTE}
       SELECT word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS rn FROM tokens)
      n, (VALUES (6), (4)) AS ks(k)
 WHERE rn % k = 0"""
+
+
+def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` comma-channel words of each hour whose use rose most against the hour before.
+
+    window_start, rank, word, count, previous, rise; words without a rise are
+    left out, and ties go to the smaller word.
+    """
+    counts = comma_tokens(spark, data_dir).groupBy(
+        F.date_trunc("hour", "received_at").alias("window_start"), "word").count()
+    # A word has one row for each hour, however often it is used.
+    last = Window.partitionBy("word").orderBy("window_start")
+    hour_before = F.lag("window_start").over(last) == F.col("window_start") - F.expr("INTERVAL 1 HOUR")
+    rises = (counts.withColumn("previous", F.when(hour_before, F.lag("count").over(last)).otherwise(0))
+             .withColumn("rise", F.col("count") - F.col("previous")).where(F.col("rise") > 0))
+    return top_per_window(rises, n, rank_by=[F.desc("rise"), F.col("word")], window_cols=["window_start"]).select(
+        "window_start", "rank", "word", "count", "previous", "rise")
+
+
+TRENDING_WORDS_SQL = f"""
+WITH {COMMA_TOKENS_CTE},
+counts AS (
+  SELECT date_trunc('hour', received_at) AS window_start, word, count(*) AS count FROM tokens GROUP BY ALL),
+rises AS (
+  SELECT c.window_start, c.word, c.count, coalesce(p.count, 0) AS previous, c.count - coalesce(p.count, 0) AS rise
+  FROM counts c LEFT JOIN counts p ON p.word = c.word AND p.window_start = c.window_start - INTERVAL 1 HOUR),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY rise DESC, word) AS place FROM rises WHERE rise > 0)
+SELECT window_start, CAST(place AS INTEGER) AS rank, word, count, previous, rise FROM ranked WHERE place <= 10
+"""
