@@ -149,7 +149,10 @@ def fit_quality(labelled: DataFrame, text: str, label: str, max_rows: int = MAX_
     """
     rows = labelled.select(F.coalesce(text, F.lit("")).alias(text), F.col(label).cast("int").alias(label)).filter(
         F.col(label).isin(0, 1))
-    sample = rows.orderBy(F.xxhash64(text), label).limit(max_rows).toArrow()
+    # The hashes alone find the bound, so that no task sends texts that others' rows push out.
+    least = rows.select(F.xxhash64(text).alias("hash")).orderBy("hash").limit(max_rows)
+    bound = least.agg(F.max("hash")).first()[0]
+    sample = rows.filter(F.xxhash64(text) <= F.lit(bound)).orderBy(F.xxhash64(text), label).limit(max_rows).toArrow()
     labels = sample.column(label).to_numpy().astype(np.int64)
     if len(set(labels)) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
