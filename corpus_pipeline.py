@@ -50,11 +50,20 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in the order of a mix where sources weigh the square root of their size."""
+    """All documents, in the order of a mix where sources weigh the square root of their size.
+
+    The mix is made of ids and sources alone, so that texts move only to be
+    sorted. Rows with equal id and source take the first of their places.
+    """
     used = "doc_id", "source"
-    weights = mixing.smoothed_weights(docs, "source")
-    mixed = mixing.mix_sources(packed(docs, *used), "source", "doc_id", weights)
-    return unpacked(mixed.orderBy("position"), docs, *used)
+    ids = docs.select(*used)
+    mixed = mixing.mix_sources(ids, "source", "doc_id", mixing.smoothed_weights(docs, "source"))
+    path = scratch_path(spark, "corpus-places")
+    mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(
+        F.min("position").alias("_position")).write.parquet(path)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    placed = packed(docs, *used).join(spark.read.parquet(path), same, "left")
+    return unpacked(placed.orderBy("_position"), docs, *used)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
