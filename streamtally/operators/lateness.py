@@ -27,9 +27,12 @@ from streamtally.operators.scan import Layout, ordered_scan, ordered_scans
 
 
 def with_watermark_ms(df: DataFrame, *, seq: str, event_ms: str, delay_ms: int,
-                      out: str = "watermark_ms", layout: Layout | None = None) -> DataFrame:
+                      out: str = "watermark_ms", layout: Layout | None = None,
+                      seen_ms: int | None = None) -> DataFrame:
     """Add the watermark each row meets on arrival (null for the first row).
 
+    ``seen_ms`` is the greatest event time of input that came before ``df``.
+
     Rows with a null event time are dropped: they carry no time and move
     nothing. ``layout`` may pass a scan layout taken from the raw input's
     arrival column, which spares parsing the input twice.
@@ -37,7 +40,8 @@ def with_watermark_ms(df: DataFrame, *, seq: str, event_ms: str, delay_ms: int,
     rows = df.where(F.col(event_ms).isNotNull())
     scanned = ordered_scan(rows, keys=[], order_by=[seq], value=bounded_millis(event_ms), how="max",
                            out="__seen", inclusive=False, bucketing=layout)
-    return scanned.withColumn(out, F.col("__seen") - F.lit(delay_ms)).drop("__seen")
+    seen = F.greatest("__seen", F.lit(seen_ms).cast("long"))
+    return scanned.withColumn(out, seen - F.lit(delay_ms)).drop("__seen")
 
 
 def with_event_window(df: DataFrame, *, event_ms: str, size_ms: int) -> DataFrame:
@@ -47,14 +51,16 @@ def with_event_window(df: DataFrame, *, event_ms: str, size_ms: int) -> DataFram
 
 
 def classify_late(df: DataFrame, *, seq: str, event_ms: str, delay_ms: int, size_ms: int,
-                  lateness_ms: int = 0, layout: Layout | None = None) -> DataFrame:
+                  lateness_ms: int = 0, layout: Layout | None = None,
+                  seen_ms: int | None = None) -> DataFrame:
     """Tag every row with its watermark, its window and ``is_late``.
 
     A row is late when the watermark it meets has passed its window's last
     millisecond plus ``lateness_ms``.
     """
     marked = with_event_window(
-        with_watermark_ms(df, seq=seq, event_ms=event_ms, delay_ms=delay_ms, layout=layout),
+        with_watermark_ms(df, seq=seq, event_ms=event_ms, delay_ms=delay_ms, layout=layout,
+                          seen_ms=seen_ms),
         event_ms=event_ms, size_ms=size_ms)
     late = F.col("watermark_ms").isNotNull() & (
         F.col("window_end_ms") - 1 + lateness_ms <= F.col("watermark_ms"))

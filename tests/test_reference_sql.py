@@ -15,7 +15,8 @@ from streamtally.operators.scan import ROWS_PER_BUCKET_SETTING
 from tests.compare import rows_of
 from tests.conftest import data_folders, duck_views
 
-MODULES = ["text_jobs", "keyed_jobs", "join_jobs", "order_jobs", "event_jobs", "topic_jobs"]
+MODULES = ["text_jobs", "keyed_jobs", "join_jobs", "order_jobs", "event_jobs", "topic_jobs",
+           "late_data_jobs"]
 
 
 def pairs():
