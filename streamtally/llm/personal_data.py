@@ -183,5 +183,8 @@ def find_personal_data(df: DataFrame, key: str, text: str, tagger: SpanTagger) -
 
 def context_texts(df: DataFrame, key: str, text: str, count: int = CONTEXT_TEXTS) -> list[str]:
     """The first 5,000 characters of ``count`` texts, as surroundings for training examples."""
-    found = df.filter(F.col(text) != "").orderBy(F.xxhash64(key)).limit(count).select(F.substring(text, 1, 5_000))
+    filled, order = df.filter(F.col(text) != ""), F.xxhash64(key)
+    # The hashes alone find the bound, so that tasks send only texts that are used.
+    bound = filled.select(order.alias("hash")).orderBy("hash").limit(count).agg(F.max("hash")).first()[0]
+    found = filled.filter(order <= F.lit(bound)).orderBy(order).limit(count).select(F.substring(text, 1, 5_000))
     return [row[0] for row in found.collect()]
