@@ -106,7 +106,7 @@ def run_hashes(hashes: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.n
     place = np.arange(len(hashes))
     total = np.zeros(len(hashes), np.uint64)
     for k in range(words):
-        inside = len(hashes) - k
+        inside = max(0, len(hashes) - k)
         total[:inside] += np.where(place[:inside] + k < end[:inside], hashes[k:] * _RUN[k], np.uint64(0))
     kept = (place + words <= end) | (place == bounds[:-1][text])
     count = np.concatenate([[0], np.cumsum(kept)])

@@ -82,6 +82,13 @@ def test_near_copies_are_grouped_as_by_comparing_all_pairs(spark, monkeypatch, t
     assert near_duplicates.near_duplicate_groups(df.limit(0), "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize("texts", [["Hello", "hello!"], ["one two"], ["one two three"]])
+def test_texts_of_few_words_are_grouped(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = near_duplicates.near_duplicate_groups(df, "doc_id", "text").collect()
+    assert sorted((r["doc_id"], r["group"]) for r in got) == [(i, 0) for i in range(len(texts))]
+
+
 def test_sampled_runs_agree_as_often_as_weighted_sets(spark):
     rng = np.random.default_rng(3)
     sampler = near_duplicates.Sampler(near_duplicates.CommonRuns(np.empty(0, np.uint64), np.empty(0)))
