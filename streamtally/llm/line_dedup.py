@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.components import reliable
 
 MAX_RATIO = 0.1
-MIN_PAGES = 5
+MIN_PAGES = 2
 BROADCAST_LINES = 500_000
 
 # Elements whose content is no text, and elements that start a new line.
@@ -46,8 +46,8 @@ def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float = MA
     """Per site, the hashes of lines on more than ``max_ratio`` of its pages.
 
     Returns ``site`` and ``_lines_out``, an array. A line counts once for each
-    page and must be on ``min_pages`` pages at least, so that a site of few
-    pages keeps its text. The array holds at most (mean lines per page) /
+    page and must be on ``min_pages`` pages at least, so that a line on a single
+    page is never boilerplate. The array holds at most (mean lines per page) /
     ``max_ratio`` hashes, whatever the number of pages.
     """
     lines = pages.select(F.col(site).alias("_site"), F.explode(F.array_distinct(_line_keys(F.col(text)))).alias("_line"))

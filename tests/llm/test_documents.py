@@ -23,7 +23,7 @@ def test_boilerplate_lines_go_from_their_own_site_only(spark):
     df = spark.createDataFrame(rows, "id long, site string, text string").withColumn("count", F.lit(1))
     got = {r["id"]: r for r in line_dedup.drop_frequent_lines(df, "site", "text", max_ratio=0.5).collect()}
     assert got[3]["text"] == "text 3\n" and (got[3]["lines"], got[3]["lines_dropped"]) == (4, 2)
-    assert got[11]["text"] == "menu 1\nmenu" and got[20]["text"] == "menu"
+    assert got[11]["text"] == "menu 1" and got[20]["text"] == "menu"
     assert got[21]["text"] is None and got[22]["text"] == "" and len(got) == 12
     assert line_dedup.drop_frequent_lines(df.limit(0), "site", "text").count() == 0
 
