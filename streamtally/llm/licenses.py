@@ -22,30 +22,85 @@ from streamtally.llm.text_hashes import map_texts
 
 MIN_COVERAGE = 0.8
 
-# Wording of common notices, by license.
+_GNU_TERMS = ("you can redistribute it and/or modify it under the terms of the {{{name}}} License as published by the Free "
+              "Software Foundation, either {{version {version}}} of the License, or (at your option) any later version.")
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.")
+
+
+def _gnu(name: str, short: str, version: str) -> list[str]:
+    """Notices of a GNU license: by its name, by its short name, and the one for file headers."""
+    return [f"This work is licensed under the {{{name}}} License, {{version {version}}}.",
+            f"Licensed under the {{{name}}} License {{v{version}}}.",
+            f"Released under the {{{short} {version}}} License.", f"Released under the {{{short} v{version}}} License.",
+            f"Released under the {{{short}v{version}}} License.", f"Released under the {{{short}-{version}}} License.",
+            "This program is free software: " + _GNU_TERMS.format(name=name, version=version)]
+
+
+def _creative_commons(part: str, name: str, version: str) -> list[str]:
+    """Notices of a Creative Commons license: by its short name and by its full one."""
+    return [f"Licensed under {{CC {part} {version}}}.", f"Licensed under {{CC-{part}-{version}}}.",
+            f"This work is licensed under a Creative Commons {{{name} {version}}} International License."]
+
+
+# Wording of common notices, by license. Words in braces name the license or its version.
 NOTICES = {
+    "AGPL-3.0": _gnu("GNU Affero General Public", "AGPL", "3"),
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the {Apache} License, Version {2.0}.",
+        "Released under the {Apache 2.0} License.",
+        "Released under the {Apache-2.0} License.",
+        "Licensed under the {Apache} License, Version {2.0} (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
         "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
         "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
         "permissions and limitations under the License.",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+    "BSD": ["Released under the {BSD} License."],
+    "BSD-2-Clause": [
+        "Released under the {BSD 2-Clause} License.",
+        "Released under the {2-Clause BSD} License.",
+        "Released under the {BSD-2-Clause} License.",
+        _BSD_TERMS,
+    ],
+    "BSD-3-Clause": [
+        "Released under the {BSD 3-Clause} License.",
+        "Released under the {3-Clause BSD} License.",
+        "Released under the {BSD-3-Clause} License.",
+        _BSD_TERMS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "{endorse or promote} products derived from this software without specific prior written permission.",
     ],
+    **{f"CC-{part}-{version}": _creative_commons(part, name, version) for version in ("3.0", "4.0") for part, name in {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items()},
+    "CC0-1.0": [
+        "Released under {CC0}.",
+        "Released under {CC0 1.0}.",
+        "Released under {CC0-1.0}.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work.",
+    ],
+    "GPL-2.0": _gnu("GNU General Public", "GPL", "2"),
+    "GPL-3.0": _gnu("GNU General Public", "GPL", "3"),
     "ISC": [
+        "Released under the {ISC} License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.1": _gnu("GNU Lesser General Public", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public", "LGPL", "3"),
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the {MIT} License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
@@ -53,6 +108,19 @@ NOTICES = {
         "conditions: The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software.",
     ],
+    "MPL-2.0": [
+        "Licensed under the {Mozilla} Public License, Version {2.0}.",
+        "Released under the {MPL 2.0} License.",
+        "Released under the {MPL-2.0} License.",
+        "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+    "Unlicense": [
+        "Released under the {Unlicense}.",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+        "binary, for any purpose, commercial or non-commercial, and by any means.",
+    ],
 }
 
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -104,11 +172,20 @@ def align(text: Sequence[str], notice: Sequence[str]) -> list[tuple[int, int]]:
 
 
 class Notice:
-    """One wording, with words of which a text that covers it must hold at least one."""
+    """One wording, with words of which a text that covers it must hold at least one.
+
+    Words in braces are a name: a text must have all of them, next to each other.
+    """
 
     def __init__(self, license_id: str, text: str, min_coverage: float):
         self.license = license_id
-        self.words = [m[0].lower() for m in WORD.finditer(text)]
+        self.words: list[str] = []
+        self.names: list[range] = []
+        for i, part in enumerate(re.split(r"[{}]", text)):
+            first = len(self.words)
+            self.words.extend(m[0].lower() for m in WORD.finditer(part))
+            if i % 2:
+                self.names.append(range(first, len(self.words)))
         self.needed = -(-len(self.words) * min_coverage // 1)
         # As many words may be missing as leave the coverage, so one of the next longest set is there.
         missing = len(self.words) - int(self.needed)
@@ -117,6 +194,11 @@ class Notice:
         for i in order[:missing + 1]:
             self.marks.setdefault(self.words[i], []).append(i)
 
+    def named(self, pairs: Sequence[tuple[int, int]]) -> bool:
+        """Whether the aligned words hold every name of the notice in one piece."""
+        at = {place: i for i, place in pairs}
+        return all(at.get(place, -1) == at.get(name[0], -2) + place - name[0] for name in self.names for place in name)
+
     def find(self, words: Sequence[str]) -> Iterator[tuple[int, int, float]]:
         """First word, last word and coverage of each stretch of text that carries the notice."""
         length, slack = len(self.words), len(self.words) // 4 + 1
@@ -125,7 +207,7 @@ class Notice:
             for place in self.marks.get(word, ()) if at >= done else ():
                 low, high = max(done, at - place - slack), at - place + length + slack
                 pairs = align(words[low:high], self.words)
-                if len(pairs) >= self.needed:
+                if len(pairs) >= self.needed and self.named(pairs):
                     done = low + pairs[-1][0] + 1
                     yield low + pairs[0][0], done - 1, len(pairs) / length
                     break
@@ -166,7 +248,8 @@ def scan_licenses(df: DataFrame, key: str, text: str, notices: Mapping[str, Sequ
 
     Each notice has ``license``, ``coverage`` (the share of the notice's words
     that the text has in order), and ``start`` and ``end`` in code points, the end
-    exclusive. Notices with less than ``min_coverage`` are left out. A null or
+    exclusive. Notices with less than ``min_coverage`` are left out, and so are
+    those whose words in braces, the license's name and version, the text lacks. A null or
     empty text has none. Repeated rows stay; other columns are ignored.
     """
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,6 +108,32 @@ def test_license_notices_are_found_where_they_stand(spark):
     assert licenses.scan_licenses(df.limit(0), "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize("text, license_id", [
+    ("Released under the BSD License", "BSD"),
+    ("Licensed under the BSD 3-Clause License", "BSD-3-Clause"),
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+    ("Licensed under the Mozilla License, Version 2.0", "MPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("Released under the LGPL v2.1 license", "LGPL-2.1"),
+    ("Released under the Unlicense.", "Unlicense"),
+    ("Released under CC0 1.0.", "CC0-1.0"),
+    ("Released under the Artistic License", None),
+    ("Licensed under the Apache License, Version 1.1", None),
+])
+def test_a_license_is_told_by_its_name_and_version(text, license_id):
+    found = licenses.LicenseScanner(licenses.NOTICES, licenses.MIN_COVERAGE).scan(f"Some code. {text} and more")
+    assert [x["license"] for x in found] == [license_id] * (license_id is not None)
+
+
+def test_every_notice_gives_its_own_license():
+    scanner = licenses.LicenseScanner(licenses.NOTICES, licenses.MIN_COVERAGE)
+    for license_id, notices in licenses.NOTICES.items():
+        for notice in notices:
+            assert [x["license"] for x in scanner.scan(re.sub("[{}]", "", notice))] == [license_id], notice
+
+
 def test_alignment_rises_on_both_sides():
     rng = random.Random(4)
     for _ in range(300):
