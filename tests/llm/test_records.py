@@ -29,14 +29,23 @@ def test_shards_follow_weights_and_grow_into_the_new_one(spark):
     assert sharding.shard_records(odd.limit(0), "doc_id", "text", [1.0]).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 1, "b": 1}, {"a": 90, "b": 7, "c": 3}, {str(i): i + 1 for i in range(30)}])
-def test_every_prefix_of_a_cycle_is_within_a_block_of_the_shares(weights):
-    shares = mixing.cycle_shares(weights)
-    slots = mixing.cycle_slots(shares)
-    assert sorted(s for own in slots.values() for s in own) == list(range(mixing.CYCLE))
+@pytest.mark.parametrize("weights", [
+    {"a": 1, "b": 1}, {"a": 90, "b": 7, "c": 3}, {str(i): i + 1 for i in range(30)},
+    {"big": 9.5, **{str(i): 1 for i in range(19)}}, {"big": 199, **{str(i): 1 for i in range(199)}},
+    {"big": 1, **{str(i): 0.0001 * (i + 1) for i in range(1500)}}])
+def test_every_prefix_of_the_mix_is_within_a_block_of_the_weights(weights):
+    length, total = 20_000, sum(weights.values())
+    slots = mixing.block_slots(weights, {name: int(length * w / total) + 2 for name, w in weights.items()})
+    taken = np.concatenate(list(slots.values()))
+    assert len(np.unique(taken)) == len(taken) and set(range(length)) <= set(taken.tolist())
     for name, own in slots.items():
-        placed = np.searchsorted(own, np.arange(mixing.CYCLE + 1))
-        assert (np.abs(placed - np.arange(mixing.CYCLE + 1) * shares[name] / mixing.CYCLE) < 1).all()
+        placed = np.searchsorted(own, np.arange(length + 1))
+        assert (np.abs(placed - np.arange(length + 1) * weights[name] / total) < 1 + 1e-9).all()
+
+
+def test_every_source_of_a_mix_has_a_weight_of_its_own(spark):
+    df = spark.range(900).select(F.col("id").alias("doc_id"), (F.col("id") % 300).cast("string").alias("source"))
+    assert mixing.smoothed_weights(df, "source").keys() == set(map(str, range(300)))
 
 
 def test_mix_keeps_every_row_and_its_shares(spark):
