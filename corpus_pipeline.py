@@ -44,9 +44,16 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; a document without an id stays."""
-    groups = near_duplicates.near_duplicate_groups(docs, "doc_id", "text")
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, the one with the least id; a row without an id stays.
+
+    Rows are told apart by a hash of id and text, so an id may have several texts.
+    """
+    known = docs.filter(F.col("doc_id").isNotNull()).withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicate_groups(known, "_row", "text").select("_row", "group").distinct()
+    first = groups.join(known.select("_row", "doc_id"), "_row").groupBy("group").agg(
+        F.min(F.struct("doc_id", "_row")).alias("_first"))
+    kept = packed(known, "_row").join(first.select("_first._row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return unpacked(kept, docs).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

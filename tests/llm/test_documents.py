@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamtally.llm import licenses, line_dedup, near_duplicates, personal_data, quality
 from streamtally.llm.span_tagger import SYMBOLS, SpanTagger
 
@@ -89,6 +90,17 @@ def test_texts_of_few_words_are_grouped(spark, texts):
     assert sorted((r["doc_id"], r["group"]) for r in got) == [(i, 0) for i in range(len(texts))]
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    rng = random.Random(9)
+    copied, unique, repeated = (words(rng, 60) for _ in range(3))
+    rows = [(1, copied), (5, copied), (5, unique), (7, repeated), (7, repeated), (8, None), (None, copied)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    got = corpus_pipeline.keep_one_of_near_copies(spark, df, "")
+    assert got.columns == df.columns
+    expected = [(1, copied), (5, unique), (7, repeated), (8, None), (None, copied)]
+    assert sorted(map(str, (r[:2] for r in got.collect()))) == sorted(map(str, expected))
+
+
 def test_sampled_runs_agree_as_often_as_weighted_sets(spark):
     rng = np.random.default_rng(3)
     sampler = near_duplicates.Sampler(near_duplicates.CommonRuns(np.empty(0, np.uint64), np.empty(0)))
