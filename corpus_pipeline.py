@@ -59,26 +59,29 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in the order of a mix where sources weigh the square root of their size.
 
-    The mix is made of ids and sources alone, so that texts move only to be
-    sorted. Rows with equal id and source take the first of their places.
+    Adds ``position``, the place in the mix, since readers of the files need not
+    keep their order. The mix is made of ids, sources and hashes of the texts, so
+    that texts move only to be sorted. Rows that agree in all three share a place.
     """
     used = "doc_id", "source"
-    ids = docs.select(*used)
+    text_hash = F.xxhash64("text")
+    ids = docs.select(*used, text_hash.alias("_text"))
     mixed = mixing.mix_sources(ids, "source", "doc_id", mixing.smoothed_weights(docs, "source"))
     path = scratch_path(spark, "corpus-places")
-    mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(
-        F.min("position").alias("_position")).write.parquet(path)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    placed = packed(docs, *used).join(spark.read.parquet(path), same, "left")
-    return unpacked(placed.orderBy("_position"), docs, *used)
+    mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "_text").agg(
+        F.min("position").alias("position")).write.parquet(path)
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+            & (F.col("_hash") == F.col("_text")))
+    placed = packed(docs.withColumn("_hash", text_hash), *used, "_hash").join(spark.read.parquet(path), same, "left")
+    return unpacked(placed.orderBy("position"), docs.withColumn("position", F.lit(0)), *used, "position")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, and whether they decode to its text again."""
-    encoded = pieces.encode_texts(docs.select("doc_id", "source", "text"), "text", "ids", default_model())
+    """The token ids of every document with its place in the mix, and whether they decode to its text again."""
+    encoded = pieces.encode_texts(docs.select("doc_id", "source", "position", "text"), "text", "ids", default_model())
     decoded = pieces.decode_ids(encoded, "ids", "decoded", default_model())
     text = F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
-    return decoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
+    return decoded.select("doc_id", "source", "position", "ids", F.size("ids").alias("n_tokens"),
                           (F.col("decoded") == text).alias("decodes"))
 
 

@@ -101,6 +101,18 @@ def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     assert sorted(map(str, (r[:2] for r in got.collect()))) == sorted(map(str, expected))
 
 
+def test_token_ids_keep_their_place_in_the_mix(spark, scratch):
+    rows = [(i, f"text {i}", "big" if i % 10 else "small") for i in range(400)] + [(1, "other text", "big")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    corpus_pipeline.order_by_mix(spark, df, "").write.parquet(f"{scratch}/mix")
+    mixed = spark.read.parquet(f"{scratch}/mix").repartition(7)
+    got = corpus_pipeline.encode_documents(spark, mixed, "").select("doc_id", "source", "position").toPandas()
+    assert len(got) == len(rows) and got.position.is_unique
+    # Small sources weigh more than their size: 1 / 4 of the mix here, until they end.
+    head = got.sort_values("position").head(96)
+    assert abs((head.source == "small").sum() - 24) <= 8
+
+
 def test_sampled_runs_agree_as_often_as_weighted_sets(spark):
     rng = np.random.default_rng(3)
     sampler = near_duplicates.Sampler(near_duplicates.CommonRuns(np.empty(0, np.uint64), np.empty(0)))
