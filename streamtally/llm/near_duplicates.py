@@ -25,6 +25,8 @@ BANDS = 10
 BAND_DRAWS = 4
 COMMON_SHARE = 0.002
 SLICE_BYTES = 3 << 20
+BUCKET_BITS = 21
+PART_BUCKETS = 1 << 12
 TASK_CHARACTERS = 4_000_000
 
 _DRAWS = BANDS * BAND_DRAWS
@@ -33,17 +35,21 @@ _COPY = np.uint64(0x9E3779B97F4A7C15)
 
 
 class CommonRuns:
-    """Weights of word runs: 2 for a rare one, down to 1 for a run in every document."""
+    """Weights of word runs: 2 for a rare one, down to 1 for a run in every document.
 
-    def __init__(self, runs: np.ndarray, shares: np.ndarray):
+    Runs that are not listed have the share ``usual_share`` of the documents.
+    """
+
+    def __init__(self, runs: np.ndarray, shares: np.ndarray, usual_share: float = COMMON_SHARE):
         order = np.argsort(runs)
         self.runs = np.append(runs[order], np.uint64(2 ** 64 - 1))
-        weights = 1 + np.minimum(1, np.log(1 / np.minimum(1, shares)) / np.log(1 / COMMON_SHARE))
-        self.weights = np.append(weights[order], 2.0)
+        shares = np.minimum(1, np.append(shares[order], usual_share))
+        self.weights = 1 + np.minimum(1, np.log(1 / shares) / np.log(1 / COMMON_SHARE))
+        self.usual = self.weights[-1]
 
     def __call__(self, runs: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self.runs[:-1], runs)
-        return np.where(self.runs[place] == runs, self.weights[place], 2.0)
+        return np.where(self.runs[place] == runs, self.weights[place], self.usual)
 
 
 def text_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,27 +63,69 @@ def text_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs[first], counts, np.searchsorted(text[first], np.arange(len(texts) + 1))
 
 
-def common_runs(docs: DataFrame, text: str, documents: int) -> CommonRuns:
-    """The runs that more than ``COMMON_SHARE`` of all documents have, with their shares.
+def run_buckets(runs: np.ndarray) -> np.ndarray:
+    """One of 2 ** ``BUCKET_BITS`` buckets for each run."""
+    return (runs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
 
-    A run above that share of all documents is above it in some slice of them, so
-    only such runs leave a slice. Their counts miss at most ``COMMON_SHARE`` of
-    the documents. The result has at most (mean runs per document) /
-    ``COMMON_SHARE`` entries, whatever the number of documents.
+def common_buckets(docs: DataFrame, text: str, least: float) -> np.ndarray:
+    """Whether each bucket's runs together are in more than ``least`` documents, counted once for each run.
+
+    A run in more than ``least`` documents is always in such a bucket, however
+    the table is split. Each task sends a few MB of counters.
     """
     place = docs.columns.index(text)
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(1 << BUCKET_BITS, np.uint32)
+        for batch in batches:
+            for first, last in slices(batch.column(place), SLICE_BYTES):
+                found = run_buckets(text_runs(batch.column(place)[first:last])[0])
+                texts += np.bincount(found, minlength=len(texts)).astype(np.uint32)
+        if texts.any():
+            # The high bytes stand together, since they are mostly zero and pack well.
+            parts = [part.view(np.uint8).reshape(-1, 4).T.tobytes() for part in texts.reshape(-1, PART_BUCKETS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
+                                             names=["part", "texts"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1)
+                texts = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+                totals[part] = totals.get(part, 0) + texts.astype(np.int64)
+        for part, texts in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(texts > least) + part * PART_BUCKETS)], names=["bucket"])
+
+    parts = map_texts(docs, counted, "part int, texts binary").repartition("part")
+    common = np.zeros(1 << BUCKET_BITS, bool)
+    common[map_texts(parts, summed, "bucket long").toPandas()["bucket"].to_numpy(np.int64)] = True
+    return common
+
+
+def common_runs(docs: DataFrame, text: str, documents: int) -> CommonRuns:
+    """The runs that more than ``COMMON_SHARE`` of all documents have, with their exact shares.
+
+    A first pass counts buckets of runs, and a second one the runs of the buckets
+    that may hold a common one. Runs of a single document are not listed. The
+    result has at most (mean runs per document) / ``COMMON_SHARE`` entries,
+    whatever the number of documents.
+    """
+    place, least = docs.columns.index(text), max(1, COMMON_SHARE * documents)
+    shared = docs.sparkSession.sparkContext.broadcast(common_buckets(docs, text, least))
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in slices(batch.column(place), SLICE_BYTES):
-                runs, counts = np.unique(text_runs(batch.column(place)[first:last])[0], return_counts=True)
-                kept = counts > max(1, COMMON_SHARE * (last - first))
-                yield pa.RecordBatch.from_arrays([pa.array(runs[kept].view(np.int64)), pa.array(counts[kept])],
-                                                 names=["run", "texts"])
+                runs = text_runs(batch.column(place)[first:last])[0]
+                runs, counts = np.unique(runs[shared.value[run_buckets(runs)]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], names=["run", "texts"])
 
     found = (map_texts(docs, counted, "run long, texts long").groupBy("run").agg(F.sum("texts").alias("texts"))
-             .filter(F.col("texts") > COMMON_SHARE * documents).toPandas())
-    return CommonRuns(found["run"].to_numpy(np.int64).view(np.uint64), found["texts"].to_numpy(float) / max(1, documents))
+             .filter(F.col("texts") > least).toPandas())
+    documents = max(1, documents)
+    return CommonRuns(found["run"].to_numpy(np.int64).view(np.uint64), found["texts"].to_numpy(float) / documents, 1 / documents)
 
 
 class Sampler:
@@ -94,7 +142,8 @@ class Sampler:
         self.shift = random.random(shape, np.float32)
         self.start = np.log(random.gamma(2, 1, shape)).astype(np.float32)
         self.weights = weights
-        self.usual = self.keys(slice(None), np.float32(np.log(2.0)))
+        self.usual_log = np.float32(np.log(weights.usual))
+        self.usual = self.keys(slice(None), self.usual_log)
 
     def levels(self, rows: slice | np.ndarray, logs: np.ndarray) -> np.ndarray:
         return np.floor(logs / self.step[:, rows] + self.shift[:, rows])
@@ -110,7 +159,7 @@ class Sampler:
         for first in range(0, len(runs), 1 << 14):
             part = slice(first, first + (1 << 14))
             keys = self.usual[:, rows[part]]
-            odd = np.flatnonzero(logs[part] != np.float32(np.log(2.0)))
+            odd = np.flatnonzero(logs[part] != self.usual_log)
             if len(odd):
                 keys[:, odd] = self.keys(rows[part][odd], logs[part][odd])
             found = keys.argmin(1)

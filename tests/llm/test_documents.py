@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,16 @@ def test_token_ids_keep_their_place_in_the_mix(spark, scratch):
     assert abs((head.source == "small").sum() - 24) <= 8
 
 
+@pytest.mark.parametrize("partitions", [1, 30])
+def test_weights_of_runs_do_not_depend_on_how_the_table_is_split(spark, partitions):
+    rng, passage = random.Random(10), "a passage that many have"
+    texts = [passage if i % 10 == 0 else words(rng, 20) for i in range(600)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), partitions), "doc_id long, text string")
+    weights = near_duplicates.common_runs(df, "text", len(texts))
+    run = near_duplicates.text_runs(pa.array([passage]))[0]
+    assert len(weights.runs) == 2 and weights(run)[0] == pytest.approx(1 + np.log(10) / np.log(500))
+
+
 def test_sampled_runs_agree_as_often_as_weighted_sets(spark):
     rng = np.random.default_rng(3)
     sampler = near_duplicates.Sampler(near_duplicates.CommonRuns(np.empty(0, np.uint64), np.empty(0)))
