@@ -16,8 +16,10 @@ from streamtally.llm import (
     personal_data,
     pieces,
     quality,
+    resampling,
     sharding,
     similar_vectors,
+    toxicity,
 )
 from streamtally.sources.tables import read_table
 
@@ -103,3 +105,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return sharding.shard_records(docs, "doc_id", "text", [1.0] * SHARDS).withColumn("law", F.lit("key")).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter drawn by it."""
+    return resampling.resample_towards(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), "doc_id", "text", "text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score from 0 to 1 for every document, learnt from two thirds of the labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.documents_with_toxicity(docs, labels).withColumn(
+        "predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
