@@ -113,6 +113,29 @@ def session_window_totals(df: DataFrame, *, keys: Sequence[str], time_us: str,
         *aggs.keys())
 
 
+def merge_sessions(sessions: DataFrame, *, keys: Sequence[str], aggs: dict[str, Column] | None = None,
+                   rows_per_bucket: int | None = None) -> DataFrame:
+    """Per key, one session for each run of sessions that touch or overlap.
+
+    ``session_end`` is a session's last time plus the gap, so a session that starts
+    by then goes on with it. Joins what a stream closed too early, because rows
+    came in late or after a stop. Output: keys, session_start, session_end and
+    ``aggs`` over the joined sessions (default: ``total``, the sum of their totals).
+    """
+    aggs = aggs or {"total": F.sum("total")}
+    timed = sessions.withColumns({"__from": F.unix_micros("session_start"), "__to": F.unix_micros("session_end")})
+    cut = scan_layout(timed, "__from", rows_per_bucket)
+    seen = ordered_scan(timed, keys=keys, order_by=["__from", "__to"], value="__to", how="max", out="__seen",
+                        inclusive=False, spread="__from", bucketing=cut)
+    # Of sessions with equal bounds, the one that starts a run is taken first.
+    goes_on = F.coalesce(F.col("__from") <= F.col("__seen"), F.lit(False)).cast("long")
+    numbered = ordered_scan(seen.withColumn("__goes_on", goes_on), keys=keys, order_by=["__from", "__to", "__goes_on"],
+                            value=1 - F.col("__goes_on"), how="sum", out="__run", spread="__from", bucketing=cut)
+    return numbered.groupBy(*keys, "__run").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        *[expr.alias(name) for name, expr in aggs.items()]).drop("__run")
+
+
 def window_elements(df: DataFrame, *, time: str, size, keys: Sequence[str],
                     order_by: str, item: Column) -> DataFrame:
     """Per key and tumbling window, the rows rendered by ``item`` as ``[a, b, c]``.

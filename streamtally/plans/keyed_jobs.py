@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import text_or_null
+from streamtally.operators.aggregate import aggregate_per_key
 from streamtally.operators.keyed import (
     count_window_avg,
     rolling_sum,
@@ -55,6 +56,35 @@ def rolling_sum_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
         "reading_seq", "key_id", "total")
 
 
+# A stretch of readings, as its first and last reading, its length, and the lengths
+# of the rises that it starts with, holds at most and ends with.
+Rises = tuple[int, int, int, int, int, int]
+
+
+def _add_reading(stretch: Rises | None, reading: int) -> Rises:
+    return _join_stretches(stretch, (reading, reading, 1, 1, 1, 1))
+
+
+def _join_stretches(left: Rises | None, right: Rises | None) -> Rises | None:
+    if left is None or right is None:
+        return left or right
+    joined = left[5] + right[3] if left[1] < right[0] else 0
+    return (left[0], right[1], left[2] + right[2],
+            joined if joined and left[3] == left[2] else left[3], max(left[4], right[4], joined),
+            joined if joined and right[5] == right[2] else right[5])
+
+
+def longest_rises(spark: SparkSession, data_dir: str, rows_per_bucket: int | None = None) -> DataFrame:
+    """Each key's greatest number of readings in a row that rise: key_id, longest_rise.
+
+    An aggregate of the user's own, whose stretches are joined across tasks.
+    """
+    df = readings(spark, data_dir, ["reading_seq", "key_id", "reading"]).where(F.col("reading").isNotNull())
+    return aggregate_per_key(df, keys=KEY, order_by="reading_seq", value="reading", create=lambda: None,
+                             add=_add_reading, merge=_join_stretches, result=lambda stretch: stretch[4],
+                             out="longest_rise", out_type="long", rows_per_bucket=rows_per_bucket)
+
+
 def running_reduce_sum(spark: SparkSession, data_dir: str, reducer: str = "sum") -> DataFrame:
     """Each key's accumulator after every reading, folded with ``reducer``: reading_seq, key_id, acc."""
     df = readings(spark, data_dir, ["reading_seq", "key_id", "reading"])
@@ -268,3 +298,10 @@ FROM key_readings"""
 SELECT_ROUTES_SQL = """SELECT reading_seq, reading FROM key_readings WHERE reading % 2 <> 0"""
 
 FILTER_EVEN_READINGS_SQL = """SELECT reading_seq, key_id, reading FROM key_readings WHERE reading % 2 = 0"""
+
+LONGEST_RISES_SQL = """WITH r AS (
+  SELECT key_id, reading_seq, CASE WHEN reading > lag(reading) OVER w THEN 0 ELSE 1 END AS starts
+  FROM key_readings WHERE reading IS NOT NULL WINDOW w AS (PARTITION BY key_id ORDER BY reading_seq)),
+n AS (SELECT key_id, sum(starts) OVER (PARTITION BY key_id ORDER BY reading_seq) AS rise FROM r)
+SELECT key_id, max(n) AS longest_rise FROM (SELECT key_id, rise, count(*) AS n FROM n GROUP BY key_id, rise)
+GROUP BY key_id"""

@@ -191,10 +191,12 @@ SELECT line_id, CASE WHEN error IS NULL THEN f[1] END AS word,
        CASE WHEN error IS NULL THEN to_timestamp(0) + to_microseconds(ms * 1000) END AS event_time,
        error IS NULL AS is_valid, error FROM e"""
 
-_VALID_SIDES = f"""items AS (SELECT seq, order_id, product_name, price
+VALID_ORDER_LINES_SQL = f"""items AS (SELECT seq, order_id, product_name, price
                   FROM ({INGEST_ORDER_ITEMS_SQL}) WHERE is_valid),
 details AS (SELECT seq, order_id, order_date, address
-            FROM ({INGEST_ORDER_DETAILS_SQL}) WHERE is_valid),
+            FROM ({INGEST_ORDER_DETAILS_SQL}) WHERE is_valid)"""
+
+_VALID_SIDES = f"""{VALID_ORDER_LINES_SQL},
 ev AS (SELECT order_id, seq, 0 AS side FROM items UNION ALL SELECT order_id, seq, 1 FROM details),
 st AS (SELECT *, lag(side) OVER w AS prev_side, lag(seq) OVER w AS prev_seq,
               max(CASE WHEN side = 0 THEN seq END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_item

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import COMMA, TAB
 from streamtally.operators.counting import word_count
 from streamtally.operators.tokenize import tokenize
+from streamtally.operators.windows import merge_sessions
 from streamtally.plans.common import COMMA_CHANNELS, TAB_CHANNELS
 from streamtally.session import scratch_path, use_utc
 from streamtally.sources.kafka import decode_records, kafka_options, kafka_source
@@ -66,18 +67,21 @@ def word_totals_upsert_table(spark: SparkSession, data_dir: str, table_path: str
 
 
 def session_idle_close(spark: SparkSession, data_dir: str, path: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bursts of each comma-channel word, closed after 5 seconds without another of them.
 
-    Open sessions live in checkpointed state, and every closed one is written
-    to the result table once. Runs until all sessions are closed and returns
-    the table: word, session_start, session_end, total.
+    Open sessions live in checkpointed state, and every closed one is written to the
+    result table. A word's later rows may continue a session that was closed, after
+    a stop or between slow micro-batches, so touching sessions are joined when the
+    table is read. Runs until all sessions are closed and returns word,
+    session_start, session_end, total. Called again with the same ``path`` and
+    ``checkpoint``, it reads only what is new.
     """
     path = path or scratch_path(spark, "word-sessions")
-    sessions = idle_session_stream(comma_token_stream(spark, data_dir), key="word", time="received_at",
-                                   gap_seconds=5)
+    sessions = idle_session_stream(comma_token_stream(spark, data_dir, max_files_per_trigger), key="word",
+                                   time="received_at", gap_seconds=5)
     run_until_idle(sessions, checkpoint=checkpoint or path + "-ckpt", sink="parquet", path=path)
-    return spark.read.schema(sessions.schema).parquet(path)
+    return merge_sessions(spark.read.schema(sessions.schema).parquet(path), keys=["word"])
 
 
 def topic_word_totals_stream(records: DataFrame, topic: str, table: UpsertTable,

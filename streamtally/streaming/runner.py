@@ -48,19 +48,24 @@ def run_to_end(df: DataFrame, **kwargs) -> None:
 def run_until_idle(df: DataFrame, *, seconds: float = 120, **kwargs) -> None:
     """Run the query with a processing-time trigger until its input is read and its state is empty.
 
-    For queries that emit when a key has been silent. Raises TimeoutError if
+    For queries that emit when a key has been silent. A restarted query first
+    repeats the micro-batch that its stop cut short, before it looks for new input,
+    so one micro-batch without rows is not taken for the end. Raises TimeoutError if
     state is left after ``seconds`` without a finished micro-batch of input.
     """
     query = start_query(df, processing_time="500 milliseconds", **kwargs)
     try:
-        busy = time.monotonic()
+        busy, empty = time.monotonic(), set()
         while query.isActive:
             progress = query.lastProgress
             if progress:
+                state = [op["numRowsTotal"] for op in progress["stateOperators"]]
                 if progress["numInputRows"]:
-                    busy = time.monotonic()
-                elif not sum(op["numRowsTotal"] for op in progress["stateOperators"]):
-                    break
+                    busy, empty = time.monotonic(), set()
+                elif not sum(state):
+                    empty.add(progress["batchId"])
+                    if not state or len(empty) > 1:  # no micro-batch to run at all, or a second empty one
+                        break
             if time.monotonic() - busy > seconds:
                 raise TimeoutError("the query still holds state")
             time.sleep(0.2)
