@@ -181,7 +181,7 @@ def process_window_count_10_5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
-_WM = """wm AS (
+EVENTS_WITH_WATERMARK_SQL = """wm AS (
   SELECT event_seq, word, event_ms, amount,
          max(event_ms) OVER (ORDER BY event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000
            AS watermark_ms,
@@ -189,48 +189,48 @@ _WM = """wm AS (
   FROM word_events WHERE event_ms IS NOT NULL)"""
 
 
-def _late(lateness: int = 0) -> str:
+def late_sql(lateness: int = 0) -> str:
     return f"(watermark_ms IS NOT NULL AND ws + 3000 - 1 + {lateness} <= watermark_ms)"
 
 
-WATERMARK_PER_ROW_SQL = f"""WITH {_WM} SELECT event_seq, event_ms, watermark_ms FROM wm"""
+WATERMARK_PER_ROW_SQL = f"""WITH {EVENTS_WITH_WATERMARK_SQL} SELECT event_seq, event_ms, watermark_ms FROM wm"""
 
-LATE_RECORDS_3S_SQL = f"""WITH {_WM}
+LATE_RECORDS_3S_SQL = f"""WITH {EVENTS_WITH_WATERMARK_SQL}
 SELECT event_seq, word, event_ms, to_timestamp(0) + to_microseconds(ws * 1000) AS window_start,
-       watermark_ms FROM wm WHERE {_late()}"""
+       watermark_ms FROM wm WHERE {late_sql()}"""
 
 
 def _sums_sql(lateness: int) -> str:
-    return f"""WITH {_WM}
+    return f"""WITH {EVENTS_WITH_WATERMARK_SQL}
 SELECT word, to_timestamp(0) + to_microseconds(ws * 1000) AS window_start,
        to_timestamp(0) + to_microseconds((ws + 3000) * 1000) AS window_end,
        count(*) AS events, CAST(sum(amount) AS BIGINT) AS amount_total
-FROM wm WHERE NOT {_late(lateness)} GROUP BY word, ws"""
+FROM wm WHERE NOT {late_sql(lateness)} GROUP BY word, ws"""
 
 
 WATERMARK_WINDOW_SUMS_SQL = _sums_sql(0)
 ALLOWED_LATENESS_2S_SQL = _sums_sql(LATENESS_MS)
 
-ALLOWED_LATENESS_CORRECTIONS_2S_SQL = f"""WITH {_WM},
+ALLOWED_LATENESS_CORRECTIONS_2S_SQL = f"""WITH {EVENTS_WITH_WATERMARK_SQL},
 acc AS (
   SELECT *, count(*) OVER w AS events, CAST(sum(amount) OVER w AS BIGINT) AS amount_total
-  FROM wm WHERE NOT {_late(LATENESS_MS)}
+  FROM wm WHERE NOT {late_sql(LATENESS_MS)}
   WINDOW w AS (PARTITION BY word, ws ORDER BY event_seq
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT word, to_timestamp(0) + to_microseconds(ws * 1000) AS window_start, event_seq,
        events, amount_total
-FROM acc WHERE {_late(0)}"""
+FROM acc WHERE {late_sql(0)}"""
 
-LATE_RATE_PER_WORD_SQL = f"""WITH {_WM}
-SELECT word, count(*) FILTER (WHERE NOT {_late()}) AS on_time,
-       count(*) FILTER (WHERE {_late()}) AS late FROM wm GROUP BY word"""
+LATE_RATE_PER_WORD_SQL = f"""WITH {EVENTS_WITH_WATERMARK_SQL}
+SELECT word, count(*) FILTER (WHERE NOT {late_sql()}) AS on_time,
+       count(*) FILTER (WHERE {late_sql()}) AS late FROM wm GROUP BY word"""
 
 WATERMARK_LATE_SPLIT_SQL = f"""WITH v AS (SELECT * FROM ({INGEST_TIMED_WORDS_SQL}) WHERE is_valid),
 wm AS (SELECT line_id, word, event_ms,
          max(event_ms) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000
            AS watermark_ms, (event_ms // 3000) * 3000 AS ws FROM v)
 SELECT line_id, word, event_ms, to_timestamp(0) + to_microseconds(ws * 1000) AS window_start,
-       watermark_ms, {_late()} AS is_late FROM wm"""
+       watermark_ms, {late_sql()} AS is_late FROM wm"""
 
 ON_TIME_WINDOW_ELEMENTS_3S_SQL = f"""WITH s AS ({WATERMARK_LATE_SPLIT_SQL})
 SELECT word, window_start, window_start + INTERVAL 3 SECOND AS window_end,

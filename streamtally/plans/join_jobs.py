@@ -68,8 +68,7 @@ def broadcast_age_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_name_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a distinct socket channel and a name_ages entry.
 
-    Both sides are small: the channels are distinct values, and the lookup
-    is counted before it is broadcast.
+    The result holds every pair by definition, so it grows with both sides.
     """
     channels = distinct_rows(read_table(spark, data_dir, "socket_lines", ["channel"]))
     names = read_table(spark, data_dir, "name_ages", ["entry_no", "name"])

@@ -36,6 +36,8 @@ from streamtally.streaming.runner import run_to_end, run_until_idle, start_query
 from streamtally.streaming.tables import UpsertTable
 from streamtally.streaming.windows import window_totals_stream
 
+DISORDER = "1 hour"
+
 
 def comma_token_stream(spark: SparkSession, data_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -240,8 +242,9 @@ def hot_word_rolling_sum_stream(spark: SparkSession, data_dir: str, *, path: str
 def _sliding_counts_stream(spark: SparkSession, tokens: DataFrame, size: int, slide: int,
                            table_path: str, checkpoint: str,
                            available_now: bool) -> DataFrame | None:
+    # Lines may come up to DISORDER after later ones; their windows stay in state for that long.
     counts = window_totals_stream(tokens, time="received_at", size=size, slide=slide,
-                                  aggs={"count": F.count(F.lit(1))})
+                                  aggs={"count": F.count(F.lit(1))}, delay=DISORDER)
     table = UpsertTable(spark, table_path, ["window_start", "word"])
     query = start_query(counts, checkpoint=checkpoint, output_mode="update",
                         for_each_batch=table.for_each_batch(), available_now=available_now)

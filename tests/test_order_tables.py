@@ -90,3 +90,14 @@ def test_sessions_are_whole_after_stops_longer_than_the_gap(spark, scratch, test
         got = stream_jobs.session_idle_close(spark, scratch, path=f"{scratch}/sessions")
     expected = text_jobs.session_5s_word_sum(spark, source)
     assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
+
+
+@pytest.mark.parametrize("job,batch_job", [
+    (stream_jobs.comma_sliding_word_count_stream, text_jobs.comma_sliding_word_count),
+    (stream_jobs.tab_sliding_word_count_stream, text_jobs.tab_sliding_word_count)])
+def test_sliding_counts_keep_lines_that_come_in_late(spark, scratch, test_data_dir, job, batch_job):
+    source = os.path.join(test_data_dir, "sf0.001")
+    for _ in land(spark, source, scratch, ["socket_lines"], "line_id", 2, backwards=True):
+        got = job(spark, scratch, table_path=f"{scratch}/counts", checkpoint=f"{scratch}/ckpt")
+    expected = batch_job(spark, source)
+    assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
