@@ -104,6 +104,11 @@ class Layout:
     bounds: tuple[int, ...] = ()
     steps: int = 1
 
+    @property
+    def buckets(self) -> int:
+        """How many buckets there are; their numbers start at 0."""
+        return (len(self.bounds) - 1) * self.steps if len(self.bounds) > 1 else 1
+
 
 def scan_layout(df: DataFrame, spread: str, rows_per_bucket: int | None = None,
                 min_buckets: int = 1) -> Layout:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.parse import instant_of_millis
+from streamtally.functions.parse import bounded_millis, instant_of_millis
 from streamtally.functions.text import seconds_of_day_text, text_or_null
 from streamtally.operators.ingest import valid_rows
 from streamtally.operators.keyed import rolling_sum
@@ -36,6 +36,7 @@ from streamtally.sources.tables import read_table
 
 DELAY_MS = 10_000
 WINDOW_MS = 3_000
+PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 LATENESS_MS = 2_000
 SESSION_GAP_MS = 5_000
 MAX_DELAY_SECONDS = 60
@@ -162,6 +163,23 @@ def hot_word_rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_seq", "word", "total")
 
 
+def hourly_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival, percentiles of the time that events take to arrive.
+
+    Returns hour_start, percentile, events (the hour's events) and delay_ms. Every
+    task sums up its events in a small summary per hour, and the summaries merge;
+    a delay's rank is off by 0.1% of the hour's events at most. Events without a
+    time are left out.
+    """
+    events = word_events(spark, data_dir, ["event_ms", "received_at"]).where("event_ms is not null")
+    delay = F.unix_millis("received_at") - bounded_millis("event_ms")
+    hours = events.groupBy(F.date_trunc("hour", "received_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.percentile_approx(delay, [p / 100 for p in PERCENTILES], 1_000).alias("delays"))
+    found = F.arrays_zip(F.array(*map(F.lit, PERCENTILES)).alias("percentile"), F.col("delays").alias("delay_ms"))
+    return hours.select("hour_start", "events", F.inline(found)).select("hour_start", "percentile", "events", "delay_ms")
+
+
 def window_elements_3s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word and 3-second event-time window, the events as text with their clock time."""
     df = word_events(spark, data_dir, ["event_seq", "word", "event_ms"]) \

@@ -181,16 +181,22 @@ SELECT seq, CASE WHEN error IS NULL THEN oid END AS order_id,
        CASE WHEN error IS NULL THEN f[3] END AS address,
        error IS NULL AS is_valid, error FROM e"""
 
-INGEST_TIMED_WORDS_SQL = f"""WITH {_split_sql('timed_lines', 'line_id')},
-q AS (SELECT line_id, line, f, {_int_sql('f[2]')} AS ms FROM p),
+
+def timed_words_sql(table: str, id_col: str) -> str:
+    """Lines of ``table`` parsed as words with a time, for DuckDB."""
+    return f"""WITH {_split_sql(table, id_col)},
+q AS (SELECT {id_col}, line, f, {_int_sql('f[2]')} AS ms FROM p),
 e AS (SELECT *, CASE WHEN line = '' THEN 'empty line'
                      WHEN len(f) < 2 THEN 'expected at least 2 fields'
                      WHEN ms IS NULL THEN 'event time is not an integer' END AS error FROM q)
-SELECT line_id, CASE WHEN error IS NULL THEN f[1] END AS word,
+SELECT {id_col}, CASE WHEN error IS NULL THEN f[1] END AS word,
        CASE WHEN error IS NULL THEN ms END AS event_ms,
        CASE WHEN error IS NULL THEN to_timestamp(0) + to_microseconds(ms * 1000) END AS event_time,
        error IS NULL AS is_valid, error FROM e"""
 
+
+INGEST_TIMED_WORDS_SQL = timed_words_sql("timed_lines", "line_id")
+
 VALID_ORDER_LINES_SQL = f"""items AS (SELECT seq, order_id, product_name, price
                   FROM ({INGEST_ORDER_ITEMS_SQL}) WHERE is_valid),
 details AS (SELECT seq, order_id, order_date, address
