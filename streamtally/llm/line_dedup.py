@@ -20,6 +20,9 @@ HIDDEN_HTML = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
 BLOCK_TAGS = (r"(?i)</?(address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head"
               r"|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
 ANY_TAG = r"<[a-zA-Z/!][^>]*>"
+# Usual entities and their characters; the ampersand comes last, so that none is decoded twice.
+ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&#39;": "'", "&amp;": "&"}
+BLANKS = " \t\x0b\f\r"
 
 
 def host_of(url: Column) -> Column:
@@ -29,10 +32,13 @@ def host_of(url: Column) -> Column:
 
 
 def html_lines(html: Column) -> Column:
-    """The visible text of a page, one line for each block element."""
+    """The visible text of a page, one line for each block element, without blanks at its ends and empty lines."""
     shown = F.regexp_replace(F.regexp_replace(html, HIDDEN_HTML, ""), BLOCK_TAGS, "\n")
     text = F.regexp_replace(shown, ANY_TAG, "")
-    return F.trim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit(" \n"))
+    for entity, character in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(BLANKS)))
+    return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
 def _line_keys(text: Column) -> Column:
