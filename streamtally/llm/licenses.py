@@ -23,37 +23,43 @@ from streamtally.llm.text_hashes import map_texts
 MIN_COVERAGE = 0.8
 
 _GNU_TERMS = ("you can redistribute it and/or modify it under the terms of the {{{name}}} License as published by the Free "
-              "Software Foundation, either {{version {version}}} of the License, or (at your option) any later version.")
+              "Software Foundation, either version {{{version}}} of the License, or (at your option) any later version.")
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
     "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
     "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution.")
+_MIT_TERMS = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+    "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+    "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software.")
 
 
 def _gnu(name: str, short: str, version: str) -> list[str]:
     """Notices of a GNU license: by its name, by its short name, and the one for file headers."""
-    return [f"This work is licensed under the {{{name}}} License, {{version {version}}}.",
-            f"Licensed under the {{{name}}} License {{v{version}}}.",
-            f"Released under the {{{short} {version}}} License.", f"Released under the {{{short} v{version}}} License.",
-            f"Released under the {{{short}v{version}}} License.", f"Released under the {{{short}-{version}}} License.",
+    return [f"{{{name} License {version}}}", f"This work is licensed under the {{{name}}} License, version {{{version}}}.",
+            f"Licensed under {{{short} {version}}}", f"{{GNU {short} {version}}}", f"Released under the {{{short} {version}}} License.",
             "This program is free software: " + _GNU_TERMS.format(name=name, version=version)]
 
 
 def _creative_commons(part: str, name: str, version: str) -> list[str]:
     """Notices of a Creative Commons license: by its short name and by its full one."""
-    return [f"Licensed under {{CC {part} {version}}}.", f"Licensed under {{CC-{part}-{version}}}.",
+    return [f"Licensed under {{CC {part} {version}}}.",
             f"This work is licensed under a Creative Commons {{{name} {version}}} International License."]
 
 
 # Wording of common notices, by license. Words in braces name the license or its version.
+# "v" and "version" are not read as words, and 3.0 is the same version as 3.
 NOTICES = {
     "AGPL-3.0": _gnu("GNU Affero General Public", "AGPL", "3"),
     "Apache-2.0": [
+        "{Apache License 2.0}",
         "Licensed under the {Apache} License, Version {2.0}.",
         "Released under the {Apache 2.0} License.",
-        "Released under the {Apache-2.0} License.",
         "Licensed under the {Apache} License, Version {2.0} (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
@@ -61,17 +67,22 @@ NOTICES = {
         "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
         "permissions and limitations under the License.",
     ],
+    "BSL-1.0": [
+        "{Boost Software License 1.0}",
+        "Distributed under the {Boost} Software License, Version {1.0}. (See accompanying file LICENSE_1_0.txt or copy at "
+        "https://www.boost.org/LICENSE_1_0.txt)",
+    ],
     "BSD": ["Released under the {BSD} License."],
     "BSD-2-Clause": [
+        "{BSD 2-Clause License}",
         "Released under the {BSD 2-Clause} License.",
         "Released under the {2-Clause BSD} License.",
-        "Released under the {BSD-2-Clause} License.",
         _BSD_TERMS,
     ],
     "BSD-3-Clause": [
+        "{BSD 3-Clause License}",
         "Released under the {BSD 3-Clause} License.",
         "Released under the {3-Clause BSD} License.",
-        "Released under the {BSD-3-Clause} License.",
         _BSD_TERMS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
         "{endorse or promote} products derived from this software without specific prior written permission.",
     ],
@@ -86,13 +97,18 @@ NOTICES = {
     "CC0-1.0": [
         "Released under {CC0}.",
         "Released under {CC0 1.0}.",
-        "Released under {CC0-1.0}.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
         "this work.",
     ],
+    "EPL-2.0": [
+        "{Eclipse Public License 2.0}",
+        "This program and the accompanying materials are made available under the terms of the {Eclipse} Public License "
+        "{2.0} which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
     "GPL-2.0": _gnu("GNU General Public", "GPL", "2"),
     "GPL-3.0": _gnu("GNU General Public", "GPL", "3"),
     "ISC": [
+        "{ISC License}",
         "Released under the {ISC} License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -100,18 +116,19 @@ NOTICES = {
     "LGPL-2.1": _gnu("GNU Lesser General Public", "LGPL", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public", "LGPL", "3"),
     "MIT": [
+        "{MIT License}",
         "Released under the {MIT} License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        "substantial portions of the Software.",
+        _MIT_TERMS,
+        _MIT_TERMS + " THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT "
+        "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+        "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR "
+        "OTHER DEALINGS IN THE SOFTWARE.",
     ],
     "MPL-2.0": [
+        "{Mozilla Public License 2.0}",
         "Licensed under the {Mozilla} Public License, Version {2.0}.",
         "Released under the {MPL 2.0} License.",
-        "Released under the {MPL-2.0} License.",
         "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
@@ -121,9 +138,31 @@ NOTICES = {
         "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
         "binary, for any purpose, commercial or non-commercial, and by any means.",
     ],
+    "Zlib": [
+        "{zlib License}",
+        "Released under the {zlib} License.",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software. Permission is granted to anyone to use this "
+        "software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+        "subject to the following restrictions: 1. The origin of this software must not be misrepresented; you must not "
+        "claim that you wrote the original software. If you use this software in a product, an acknowledgment in the "
+        "product documentation would be appreciated but is not required. 2. Altered source versions must be plainly "
+        "marked as such, and must not be misrepresented as being the original software. 3. This notice may not be removed "
+        "or altered from any source distribution.",
+    ],
 }
+for _license, _notices in NOTICES.items():
+    _notices.append(f"{{SPDX-License-Identifier: {_license}}}")
+
+# A number with its parts, or letters; those before a version, such as "GPLv3", end where it begins.
+WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+?(?=v?[0-9])|[^\W\d_]+")
+UNREAD = frozenset(("v", "version"))
+
 
-WORD = re.compile(r"\w+(?:[.-]\w+)*")
+def words_of(text: str) -> list[tuple[str, int, int]]:
+    """The words of a text with their start and end; version numbers go without zeros at their end."""
+    found = [(m[0].lower(), *m.span()) for m in WORD.finditer(text)]
+    return [(re.sub(r"(\.0)+$", "", word) if "." in word else word, a, b) for word, a, b in found if word not in UNREAD]
 
 
 def rising(places: Sequence[int]) -> list[int]:
@@ -183,7 +222,7 @@ class Notice:
         self.names: list[range] = []
         for i, part in enumerate(re.split(r"[{}]", text)):
             first = len(self.words)
-            self.words.extend(m[0].lower() for m in WORD.finditer(part))
+            self.words.extend(word for word, _, _ in words_of(part))
             if i % 2:
                 self.names.append(range(first, len(self.words)))
         self.needed = -(-len(self.words) * min_coverage // 1)
@@ -230,8 +269,8 @@ class LicenseScanner:
         notices = [notice for notice in self.notices if not seen.isdisjoint(notice.marks)]
         if not notices:
             return []
-        places = [m.span() for m in WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in places]
+        read = words_of(text)
+        words, places = [word for word, _, _ in read], [place for _, *place in read]
         found = [(first, last, coverage, notice) for notice in notices for first, last, coverage in notice.find(words)]
         found.sort(key=lambda x: (-len(x[3].words) * x[2], x[0], x[3].license))
         kept: list[tuple] = []
