@@ -1,8 +1,9 @@
 """Finds mail addresses, IP addresses, card numbers and phone numbers in texts.
 
 Fixed patterns find the usual notations. A character tagger, trained on labelled
-spans, adds values in looser notations, such as a phone number without its
-country code or a card number parted by dots.
+spans, reads every text as a whole and adds values in looser notations, such as a
+phone number without its country code, a card number parted by dots, a mail address
+written as "name at host dot org" or a phone number in words.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from streamtally.llm.text_hashes import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_TEXTS = 400
-EXAMPLES = 4_000
+CONTEXT_LENGTH = 5_000
+EXAMPLES = 8_000
+STEPS = 500
+BATCH_CHARACTERS = 1_000_000
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,7 +33,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
-ANCHOR = re.compile(r"[0-9@]")
+DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+SPOKEN = re.compile("|".join(DIGIT_WORDS), re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -68,7 +73,7 @@ def mail_addresses(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[Span]:
     """The spans of all patterns, by kind and then start."""
     spans = [("email", a, b) for a, b in mail_addresses(text)] if "@" in text else []
-    if ANCHOR.search(text):
+    if DIGITS.search(text):
         for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE)):
             spans.extend((kind, *m.span()) for m in pattern.finditer(text) if fits(kind, m[0]))
     return spans
@@ -85,10 +90,16 @@ def labelled_examples(contexts: Sequence[str], count: int = EXAMPLES, seed: int
     random = np.random.default_rng(seed)
     pick = lambda options: options[int(random.integers(len(options)))]
     digits = lambda n: "".join(map(str, random.integers(0, 10, n)))
-    words = [word for text in contexts for word in text[:2_000].split()[:200]] or ["text"]
+    words = [word for text in contexts for word in text.split()] or ["text"]
+    plain = lambda: "".join(c for c in pick(words).lower() if c.isascii() and c.isalpha())[:12] or "box"
 
     def value() -> tuple[str | None, str]:
-        kind = pick([*KINDS, None, None])
+        kind = pick([*KINDS, "email", "phone", None, None, None])
+        if kind == "email" and random.random() < 0.5:
+            at, dot = pick([(" at ", " dot "), (" at ", " dot "), (" AT ", " DOT "), (" [at] ", " [dot] "), ("(at)", "(dot)"),
+                            (" (at) ", ".")])
+            name = pick([plain(), plain() + dot + plain(), plain() + digits(2)])
+            return kind, name + at + dot.join([plain(), *pick([[], [plain()]]), pick(["com", "org", "net", "io", "de"])])
         if kind == "email":
             name = pick([pick(words), pick(words).lower() + "." + digits(2), digits(3) + "_" + pick(words)[:8]])
             name = "".join(c for c in name if c in LOCAL_PART).strip(".-%+") or "box"
@@ -100,10 +111,17 @@ def labelled_examples(contexts: Sequence[str], count: int = EXAMPLES, seed: int
             number = digits(16)
             sign = pick(["", "", " ", "-", ".", "/"])
             return kind, sign.join(number[i:i + 4] for i in range(0, 16, 4))
+        if kind == "phone" and random.random() < 0.3:
+            spoken = [DIGIT_WORDS[i] for i in random.integers(0, 10, int(random.integers(9, 13)))]
+            return kind, pick([" ", " ", "-", ", "]).join(spoken)
         if kind == "phone":
             a, b, c = digits(3), digits(3), digits(4)
             return kind, pick([f"+{digits(1)} ({a}) {b}-{c}", f"+{digits(2)} {a} {b} {c}", f"({a}) {b}-{c}",
                                f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"00{digits(2)} {a} {b} {c}"])
+        if random.random() < 0.4:  # the same words in plain prose
+            return None, pick([f"{plain()} at {plain()}", f"at the {plain()}", f"a dot on {plain()}", f"{plain()} dot",
+                               f"{pick(DIGIT_WORDS)} {plain()}", f"{pick(DIGIT_WORDS)} or {pick(DIGIT_WORDS)} {plain()}",
+                               f"{plain()} at {plain()}. {plain()} com"])
         key = "".join(pick("0123456789abcdef") for _ in range(int(pick([8, 32, 40, 40]))))
         return None, pick([f'"{key}"', key, f"{digits(1)}.{digits(1)}", f"{digits(1)}.{digits(1)}.{digits(2)}",
                            f"20{digits(2)}-0{digits(1)}-1{digits(1)}", f"{digits(2)},{digits(3)}.{digits(2)}",
@@ -123,23 +141,26 @@ def labelled_examples(contexts: Sequence[str], count: int = EXAMPLES, seed: int
     return examples
 
 
-def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 260) -> SpanTagger:
+def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = STEPS) -> SpanTagger:
     """A tagger trained on texts with labelled spans."""
     tagger = SpanTagger(KINDS)
-    tagger.fit(*training_rows(examples, KINDS), steps=steps)
+    tagger.fit(*training_rows(examples, KINDS), steps=steps, batch=64)
     return tagger
 
 
 def added_spans(text: str, base: Sequence[Span], tagged: Sequence[Span]) -> list[Span]:
-    """The tagged spans that hold up: whole values with the right numbers, apart from the base spans."""
+    """The tagged spans that hold up: whole words with the right numbers, apart from the base spans.
+
+    Digits may be written as words. A mail address has no numbers to check; it needs
+    a name and a host with an ending. No value is longer than a training example.
+    """
     edge = lambda i: i < 0 or i >= len(text) or not text[i].isalnum()
     kept = []
     for kind, start, end in tagged:
-        value = text[start:end]
-        pure = re.fullmatch(r"[+0-9(][0-9 ().+/_-]*[0-9]", value) if kind != "email" else re.fullmatch(
-            r"[\w.%+-]+ ?@ ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", value)
-        if pure and fits(kind, value) and edge(start - 1) and edge(end) and all(
-                end <= a or b <= start for _, a, b in base):
+        value = SPOKEN.sub(lambda word: str(DIGIT_WORDS.index(word[0].lower())), text[start:end])
+        holds = end - start <= WINDOW and (
+            fits(kind, value) if kind != "email" else len(set(re.findall(r"\w+", value))) >= 3)
+        if holds and edge(start - 1) and edge(end) and all(end <= a or b <= start for _, a, b in base):
             kept.append((kind, start, end))
     return kept
 
@@ -159,19 +180,15 @@ def find_personal_data(df: DataFrame, key: str, text: str, tagger: SpanTagger) -
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base: list[list[Span]] = []
-            some: list[tuple[int, str]] = []
-            for i, value in enumerate(batch.column(1)):
-                value = value.as_py() or ""
-                base.append(pattern_spans(value))
-                if ANCHOR.search(value):
-                    some.append((i, value))
-            spans = list(base)
-            for first in range(0, len(some), 200):
-                part = some[first:first + 200]
-                anchors = [np.array([m.start() for m in ANCHOR.finditer(value)]) for _, value in part]
-                for (i, value), tagged in zip(part, shared.value.spans([value for _, value in part], anchors)):
-                    spans[i] = [*base[i], *added_spans(value, base[i], tagged)]
+            texts = [value.as_py() or "" for value in batch.column(1)]
+            base, spans, first = [pattern_spans(text) for text in texts], [], 0
+            while first < len(texts):
+                last, size = first + 1, len(texts[first])
+                while last < len(texts) and size + len(texts[last]) <= BATCH_CHARACTERS:
+                    size, last = size + len(texts[last]), last + 1
+                tagged = shared.value.spans(texts[first:last])
+                spans.extend([*base[i], *added_spans(texts[i], base[i], found)] for i, found in enumerate(tagged, first))
+                first = last
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(as_rows, base), kind),
                                               pa.array(map(as_rows, spans), kind)], names=["key", "base", "spans"])
 
@@ -182,9 +199,10 @@ def find_personal_data(df: DataFrame, key: str, text: str, tagger: SpanTagger) -
 
 
 def context_texts(df: DataFrame, key: str, text: str, count: int = CONTEXT_TEXTS) -> list[str]:
-    """The first 5,000 characters of ``count`` texts, as surroundings for training examples."""
+    """A stretch of 5,000 characters from anywhere in each of ``count`` texts, as surroundings for training examples."""
     filled, order = df.filter(F.col(text) != ""), F.xxhash64(key)
     # The hashes alone find the bound, so that tasks send only texts that are used.
     bound = filled.select(order.alias("hash")).orderBy("hash").limit(count).agg(F.max("hash")).first()[0]
-    found = filled.filter(order <= F.lit(bound)).orderBy(order).limit(count).select(F.substring(text, 1, 5_000))
-    return [row[0] for row in found.collect()]
+    room = F.greatest(F.length(text) - CONTEXT_LENGTH, F.lit(0)) + 1
+    stretch = F.substring(text, (F.pmod(F.xxhash64(key, F.lit(1)), room) + 1).cast("int"), CONTEXT_LENGTH)
+    return [row[0] for row in filled.filter(order <= F.lit(bound)).orderBy(order).limit(count).select(stretch).collect()]

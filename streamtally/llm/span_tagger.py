@@ -12,8 +12,10 @@ from collections.abc import Sequence
 import numpy as np
 
 WINDOW = 96
-STEP = 48
-HIDDEN = 20
+# Texts are scored in longer windows than those of training, of which MARGIN characters at each end only warm up.
+SCORED = 528
+MARGIN = 24
+HIDDEN = 12
 SIGNS = " abcdefghijklmnopqrstuvwxyz@.-+()/:_\"'=#,%"
 SYMBOLS = len(SIGNS) + 5  # after the signs: padding, digits, capitals, other letters, everything else
 _PAD = len(SIGNS)
@@ -65,18 +67,23 @@ class SpanTagger:
         n, length = rows.shape
         state, cell = np.zeros((2, n, HIDDEN), np.float32), np.zeros((2, n, HIDDEN), np.float32)
         states = np.empty((length, 2, n, HIDDEN), np.float32)
+        # The sigmoid of the gates is a tanh at half the scale, so one call serves both.
+        scale = np.repeat(np.float32([0.5, 1]), [3 * HIDDEN, HIDDEN])
+        inputs, recurrent = (self.inputs * scale).reshape(-1, 4 * HIDDEN), self.recurrent * scale
+        places = np.ascontiguousarray((both + np.array([0, SYMBOLS])[:, None, None]).transpose(2, 0, 1))
         kept = []
         for t in range(length):
-            z = state @ self.recurrent
-            z[0] += self.inputs[0, both[0, :, t]]
-            z[1] += self.inputs[1, both[1, :, t]]
-            gates = 1 / (1 + np.exp(-z[:, :, :3 * HIDDEN]))
-            fresh = np.tanh(z[:, :, 3 * HIDDEN:])
+            z = inputs.take(places[t], 0)
+            z += state @ recurrent
+            np.tanh(z, out=z)
+            gates, fresh = z[:, :, :3 * HIDDEN], z[:, :, 3 * HIDDEN:]
+            gates += 1
+            gates *= 0.5
             before = (state, cell)
-            cell = gates[:, :, HIDDEN:2 * HIDDEN] * cell + gates[:, :, :HIDDEN] * fresh
+            cell = gates[:, :, HIDDEN:2 * HIDDEN] * cell
+            cell += gates[:, :, :HIDDEN] * fresh
             bent = np.tanh(cell)
-            state = gates[:, :, 2 * HIDDEN:] * bent
-            states[t] = state
+            state = np.multiply(gates[:, :, 2 * HIDDEN:], bent, out=states[t])
             if keep:
                 kept.append((gates, fresh, bent, *before))
         joined = np.concatenate([states[:, 0], states[::-1, 1]], 2).transpose(1, 0, 2)
@@ -158,41 +165,62 @@ class SpanTagger:
             tags[t - 1] = came[t, tags[t]]
         return tags
 
-    def spans(self, texts: Sequence[str], anchors: Sequence[np.ndarray]) -> list[list[tuple[str, int, int]]]:
+    def scores(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The tag scores of every character of each text, from overlapping windows.
+
+        A character takes its scores from the window that has it furthest from both ends.
+        """
+        step = SCORED - 2 * MARGIN
+        counts = [-(-len(text) // step) for text in texts]
+        rows = np.full((sum(counts), SCORED), _PAD, np.uint8)
+        first = 0
+        for text, count in zip(texts, counts):
+            padded = np.pad(symbols(text).astype(np.uint8), (MARGIN, SCORED), constant_values=_PAD)
+            rows[first:first + count] = np.lib.stride_tricks.sliding_window_view(padded, SCORED)[:count * step:step]
+            first += count
+        found = np.empty((len(rows), step, len(self.bias)), np.float32)
+        for at in range(0, len(rows), 512):
+            found[at:at + 512] = self.run(rows[at:at + 512])[:, MARGIN:MARGIN + step]
+        parts = np.split(found, np.cumsum(counts)[:-1]) if texts else []
+        return [part.reshape(-1, len(self.bias))[:len(text)] for part, text in zip(parts, texts)]
+
+    def open_stretches(self, scores: np.ndarray) -> np.ndarray:
+        """Starts and ends of the stretches outside of which the best tags are surely "outside".
+
+        A character can be in a span only if some span over it gains on "outside". For each
+        kind, running sums give the best such gain at every character.
+        """
+        moves, outside = self.moves(), scores[:, 0]
+        stay = moves[0, 0]
+        inside = np.zeros(len(scores), np.int8)
+        for first in range(1, len(moves), 2):
+            later = first + 1
+            total = np.cumsum(scores[:, later] - outside + (moves[later, later] - stay), dtype=float)
+            opened = scores[:, first] - outside - total + (moves[:, first].max() - stay)
+            extra = max(0, moves[first, later] - moves[later, later]) + max(0, *(moves[[first, later], 0] - stay))
+            gain = np.maximum.accumulate(opened) + np.maximum.accumulate(total[::-1])[::-1] + extra
+            inside |= gain > -1e-3
+        return np.flatnonzero(np.diff(inside, prepend=0, append=0)).reshape(-1, 2)
+
+    def spans(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
         """Kind, start and end of the spans in each text.
 
-        ``anchors`` are the places of characters of which every span must hold
-        one; text further than a window's step from all of them is outside of
-        all spans and is not scored. Windows overlap: a character takes its
-        scores from the window that has it in the middle, and one decoding runs
-        over all windows that follow each other, so no border cuts a span.
+        Every character is scored, and the tags are the best ones for the whole text,
+        so no window's border cuts a span. Takes about 50 bytes of memory a character.
         """
-        margin = (WINDOW - STEP) // 2
-        rows, homes = [], []
-        for i, (text, places) in enumerate(zip(texts, anchors)):
-            if len(places):
-                near = np.unique(np.concatenate([places // STEP + d for d in (-1, 0, 1)]))
-                near = near[(near >= 0) & (near * STEP < len(text))]
-                padded = np.pad(symbols(text), (margin, WINDOW), constant_values=_PAD)
-                rows.extend(padded[c * STEP:c * STEP + WINDOW] for c in near)
-                homes.extend((i, int(c)) for c in near)
-        found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        held: list[np.ndarray] = []
-        for first in range(0, len(rows), 512):
-            scores = self.run(np.stack(rows[first:first + 512]))[:, margin:margin + STEP]
-            for k, part in enumerate(scores, first):
-                held.append(part)
-                i, c = homes[k]
-                if k + 1 == len(rows) or homes[k + 1] != (i, c + 1):
-                    start = (c + 1 - len(held)) * STEP
-                    tags = self.best_tags(np.concatenate(held)[:len(texts[i]) - start])
-                    held = []
-                    begins = np.flatnonzero(tags % 2 == 1)
-                    for begin in begins:
-                        end = begin + 1
-                        while end < len(tags) and tags[end] == tags[begin] + 1:
-                            end += 1
-                        found[i].append((self.kinds[tags[begin] // 2], start + int(begin), start + end))
+        found: list[list[tuple[str, int, int]]] = []
+        for scores in self.scores(texts):
+            spans = []
+            for low, high in self.open_stretches(scores) if len(scores) else ():
+                # One more character on each side ties the stretch to the text around it.
+                start = max(0, low - 1)
+                tags = self.best_tags(scores[start:high + 1])
+                for begin in np.flatnonzero(tags % 2 == 1):
+                    end = begin + 1
+                    while end < len(tags) and tags[end] == tags[begin] + 1:
+                        end += 1
+                    spans.append((self.kinds[tags[begin] // 2], int(start + begin), int(start + end)))
+            found.append(spans)
         return found
 
 

@@ -37,6 +37,27 @@ def test_html_becomes_lines(spark):
     assert [tuple(r) for r in got] == [("One two\nthree\nfour", "ex.org"), (None, None)]
 
 
+def test_entities_and_long_blanks_in_html(spark):
+    page = "<p>a &amp; b &amp;lt;</p>" + " " * 300_000 + "\t\n" + " " * 300_000 + "<p>c&nbsp;</p>"
+    df = spark.createDataFrame([(page,)], "html string")
+    assert df.select(line_dedup.html_lines(F.col("html"))).first()[0] == "a & b &lt;\nc"
+
+
+def test_boilerplate_equals_a_plain_count(spark):
+    rng = random.Random(9)
+    pages = [(i, rng.choice(["a", "a", "b", None]), "\n".join(
+        rng.choice(["menu", " menu", "", "foot", f"line {rng.randrange(60)}"]) for _ in range(rng.randrange(8)))) for i in range(200)]
+    holds, totals = {}, {}
+    for _, site, text in pages:
+        totals[site] = totals.get(site, 0) + 1
+        for line in {line.strip(" ") for line in text.split("\n")}:
+            holds[site, line] = holds.get((site, line), 0) + 1
+    out = lambda site, line: line != "" and holds[site, line] >= 2 and holds[site, line] > 0.1 * totals[site]
+    plain = {i: "\n".join(x for x in text.split("\n") if not out(site, x.strip(" "))) for i, site, text in pages}
+    df = spark.createDataFrame(pages, "id long, site string, text string")
+    assert {r["id"]: r["text"] for r in line_dedup.drop_frequent_lines(df, "site", "text").collect()} == plain
+
+
 def test_quality_is_learnt_for_texts_not_seen(spark):
     rng = random.Random(1)
     good = [(i, words(rng, 40), 1) for i in range(150)]
@@ -139,7 +160,7 @@ def test_license_notices_are_found_where_they_stand(spark):
     got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(df, "doc_id", "text").collect()}
     assert [x["license"] for x in got[1]] == ["MIT", "Apache-2.0"] and not (got[2] or got[3] or got[4])
     assert text[got[1][0]["start"]:got[1][0]["end"]] == "Released  under the\nMIT license"
-    assert got[1][1]["coverage"] == pytest.approx(6 / 7)
+    assert got[1][1]["coverage"] == pytest.approx(5 / 6)  # "version" is not read as a word
     assert licenses.scan_licenses(df.limit(0), "doc_id", "text").count() == 0
 
 
@@ -154,6 +175,17 @@ def test_license_notices_are_found_where_they_stand(spark):
     ("Released under the LGPL v2.1 license", "LGPL-2.1"),
     ("Released under the Unlicense.", "Unlicense"),
     ("Released under CC0 1.0.", "CC0-1.0"),
+    ("SPDX-License-Identifier: MIT", "MIT"),
+    ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+    ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+    ("Released under the GPL v3.0 License", "GPL-3.0"),
+    ("GNU GPL version 2 or later", "GPL-2.0"),
+    ("Licensed under GPLv2", "GPL-2.0"),
+    ("MIT License", "MIT"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ("made available under the terms of the Eclipse Public License v2.0", "EPL-2.0"),
+    ("Released under the zlib License", "Zlib"),
     ("Released under the Artistic License", None),
     ("Licensed under the Apache License, Version 1.1", None),
 ])
@@ -181,12 +213,22 @@ def test_alignment_rises_on_both_sides():
 def test_patterns_equal_plain_expressions():
     mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+    numbers = lambda value: [int(c) for c in value if c.isdigit()]
+
+    def is_card(value):
+        total = sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(numbers(value))))
+        return 13 <= len(numbers(value)) <= 19 and total % 10 == 0
+
     rng = random.Random(5)
-    for _ in range(5000):
-        text = "".join(rng.choice("a1.2@-9 +5.%") for _ in range(rng.randint(0, 30)))
+    for i in range(8000):
+        signs = "a1.2@-9 +5.%" if i % 2 else "0123456789012345678901234567890123456789 -+("
+        text = "".join(rng.choice(signs) for _ in range(rng.randint(0, 30 + i % 2 * 20)))
         plain = [("email", *m.span()) for m in mail.finditer(text)]
         plain += [("ip", *m.span()) for m in address.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
-        assert plain == [s for s in personal_data.pattern_spans(text) if s[0] in ("email", "ip")]
+        plain += [("card", *m.span()) for m in card.finditer(text) if is_card(m[0])]
+        plain += [("phone", *m.span()) for m in phone.finditer(text) if 9 <= len(numbers(m[0])) <= 15]
+        assert plain == personal_data.pattern_spans(text)
 
 
 def test_tagger_slopes_equal_differences():
@@ -204,21 +246,46 @@ def test_tagger_slopes_equal_differences():
         assert (above - below) / 0.02 == pytest.approx(slope[at], rel=0.02)
 
 
-def test_tagger_adds_looser_notations_and_keeps_pattern_spans(spark):
-    # All values here are made up for the test.
+@pytest.fixture(scope="module")
+def tagger_and_contexts():
     rng = random.Random(7)
     contexts = [words(rng, 100) for _ in range(20)]
-    tagger = personal_data.fit_tagger(personal_data.labelled_examples(contexts))
+    return personal_data.fit_tagger(personal_data.labelled_examples(contexts)), contexts
+
+
+def test_tagger_adds_looser_notations_and_keeps_pattern_spans(spark, tagger_and_contexts):
+    # All values here are made up for the test.
+    rng, (tagger, _) = random.Random(7), tagger_and_contexts
     loose = words(rng, 30) + " (275) 555-5927 " + words(rng, 30)
     usual = words(rng, 5) + " anna@mail.example.com 10.0.0.1 or +1 (275) 555-5927 or 4111111111111111"
     key = 'token = "b99e99e99fd999c9cf9999b99d9a9999b999d9ce" ' + words(rng, 20)
-    df = spark.createDataFrame([(1, loose), (2, usual), (3, key), (4, None), (5, "")], "doc_id long, text string")
-    got = {r["doc_id"]: r for r in personal_data.find_personal_data(df, "doc_id", "text", tagger).collect()}
-    assert not got[1]["base"] and [loose[s["start"]:s["end"]] for s in got[1]["spans"]] == ["(275) 555-5927"]
+    spoken = words(rng, 300) + " anna at example dot org " + words(rng, 300)
+    rows = [(1, loose), (2, usual), (3, key), (4, None), (5, ""), (6, spoken), (6, spoken)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(df, "doc_id", "text", tagger).collect()
+    got = {r["doc_id"]: r for r in found}
+    assert len(found) == 7 and not got[1]["base"]
+    assert [loose[s["start"]:s["end"]] for s in got[1]["spans"]] == ["(275) 555-5927"]
     assert [s["kind"] for s in got[2]["base"]] == ["email", "ip", "card", "phone"] and got[2]["spans"] == got[2]["base"]
     assert not (got[3]["spans"] or got[4]["spans"] or got[5]["spans"])
-    fresh = personal_data.labelled_examples(contexts, 300, seed=8)
-    anchors = [np.array([m.start() for m in personal_data.ANCHOR.finditer(t)], int) for t, _ in fresh]
-    found = tagger.spans([t for t, _ in fresh], anchors)
-    hits = sum(len(set(a) & set(b)) for (_, a), b in zip(fresh, found))
-    assert hits > 0.9 * sum(len(a) for _, a in fresh) and hits > 0.9 * sum(map(len, found))
+    assert [spoken[s["start"]:s["end"]] for s in got[6]["spans"]] == ["anna at example dot org"]
+    assert personal_data.find_personal_data(df.limit(0), "doc_id", "text", tagger).count() == 0
+
+
+def test_tagger_finds_values_not_seen_with_and_without_digits(tagger_and_contexts):
+    tagger, contexts = tagger_and_contexts
+    fresh = personal_data.labelled_examples(contexts, 2000, seed=8)
+    found = tagger.spans([t for t, _ in fresh])
+    for signs in ("", "0123456789@"):
+        kept = lambda text, spans: {s for s in spans if not set(signs) & set(text[s[1]:s[2]])}
+        pairs = [(kept(text, spans), kept(text, tagged)) for (text, spans), tagged in zip(fresh, found)]
+        hits = sum(len(a & b) for a, b in pairs)
+        assert hits > 0.9 * sum(len(a) for a, _ in pairs) > 100 and hits > 0.9 * sum(len(b) for _, b in pairs)
+
+
+def test_stretches_decode_to_the_best_tags_of_the_whole_text(tagger_and_contexts):
+    tagger, contexts = tagger_and_contexts
+    for text, _ in personal_data.labelled_examples(contexts, 200, seed=9):
+        text = text * 5
+        tags = tagger.best_tags(tagger.scores([text])[0])
+        assert [begin for _, begin, _ in tagger.spans([text])[0]] == list(np.flatnonzero(tags % 2 == 1))
