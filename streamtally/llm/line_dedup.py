@@ -31,13 +31,18 @@ def host_of(url: Column) -> Column:
     return F.when(host != "", host)
 
 
+def _decoded(text: Column) -> Column:
+    for entity, character in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
+
+
 def html_lines(html: Column) -> Column:
     """The visible text of a page, one line for each block element, without blanks at its ends and empty lines."""
     shown = F.regexp_replace(F.regexp_replace(html, HIDDEN_HTML, ""), BLOCK_TAGS, "\n")
     text = F.regexp_replace(shown, ANY_TAG, "")
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    lines = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(BLANKS)))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.trim(
+        F.when(F.contains(line, F.lit("&")), _decoded(line)).otherwise(line), F.lit(BLANKS)))
     return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
