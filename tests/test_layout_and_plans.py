@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from streamtally.operators.keyed import running_concat
 from streamtally.operators.scan import bucket_of, scan_layout
 from streamtally.sources.tables import read_table
 from streamtally.operators.ingest import parse_order_items, quarantine, valid_rows
@@ -133,3 +134,15 @@ def test_line_parse_runs_once(spark):
         (1, 7, 1.5), (4, 8, 20.0)]
     assert sorted((r.seq, r.error) for r in bad.collect()) == [
         (2, "order id is not an integer"), (3, "empty line"), (5, "expected at least 3 fields")]
+
+
+def test_running_history_cuts_its_texts_after_the_join(spark):
+    rows = [(i, i % 2, "ab"[i % 2] * (i % 3)) for i in range(40)]
+    df = spark.createDataFrame(rows, "seq long, key long, value string")
+    got = running_concat(df, keys=["key"], order_by=["seq"], value="value", rows_per_bucket=7)
+    expected = {i: "Contains: " + "-and-".join(v for j, k, v in rows if k == key and j <= i) for i, key, _ in rows}
+    assert {r["seq"]: r["history"] for r in got.collect()} == expected
+    # Only texts of whole buckets are gathered in a window, never one for each row.
+    windows = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines()
+               if "Window [" in line and "collect_list" in line]
+    assert len(windows) == 1 and "__c_text" in windows[0]
