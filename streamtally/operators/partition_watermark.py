@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.parse import bounded_millis
-from streamtally.operators.scan import bucket_of, ordered_scan, scan_layout
+from streamtally.operators.scan import bucket_of, ordered_scan, rows_per_bucket_of, scan_layout
 
 #: Greater than any event time, for partitions that do not count.
 NOBODY = np.iinfo(np.int64).max
+#: A bucket is scanned in Python as a whole, so this bounds the memory of a task.
+SCAN_ROWS_PER_BUCKET = 50_000
 
 
 def low_marks(part: np.ndarray, event_ms: np.ndarray, read_ms: np.ndarray, idle_ms: int) -> np.ndarray:
@@ -57,7 +59,7 @@ def with_partition_watermark(df: DataFrame, *, partition: Sequence[str], seq: st
     take up earlier input. Both columns are null while no partition has been active.
     ``seq`` must be unique; times must not be null, and null partition columns are values of their own.
     """
-    layout = scan_layout(df, seq)
+    layout = scan_layout(df, seq, min(rows_per_bucket_of(df), SCAN_ROWS_PER_BUCKET))
     names = [*partition, event_ms, read_ms]
     rows = df.withColumns({"_bucket": bucket_of(seq, layout), event_ms: bounded_millis(event_ms)})
     latest = rows.groupBy("_bucket", *partition).agg(F.max(event_ms).alias(event_ms), F.max(read_ms).alias(read_ms))

@@ -6,9 +6,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from streamtally.operators import partition_watermark
 from streamtally.operators.partition_watermark import with_partition_watermark
-from streamtally.operators.scan import ROWS_PER_BUCKET_SETTING
+from streamtally.operators.scan import ROWS_PER_BUCKET_SETTING, bucket_of, scan_layout
 from streamtally.plans.topic_window_jobs import TOPIC_WINDOW_COUNTS_SQL, topic_window_counts
 from tests.compare import rows_of, spark_rows
 from tests.conftest import duck_views
@@ -51,3 +53,14 @@ def test_counts_equal_sql_after_stops(spark, scratch, test_data_dir, data, steps
         got = topic_window_counts(spark, scratch, path=f"{scratch}/out")
     assert spark_rows(got) == rows_of(duck_views(folder).execute(TOPIC_WINDOW_COUNTS_SQL).df())
     assert spark.read.parquet(f"{scratch}/out/late").count() and spark.read.parquet(f"{scratch}/out/invalid").count()
+
+
+def test_python_tasks_scan_bounded_buckets(spark, monkeypatch):
+    layouts = []
+    monkeypatch.setattr(partition_watermark, "scan_layout",
+                        lambda *args: layouts.append(scan_layout(*args)) or layouts[-1])
+    df = spark.range(200_000).select(F.lit(0).alias("part"), F.col("id").alias("seq"), F.col("id").alias("event_ms"),
+                                     F.col("id").alias("read_ms"))
+    with_partition_watermark(df, partition=["part"], seq="seq", event_ms="event_ms", read_ms="read_ms", delay_ms=1, idle_ms=9)
+    sizes = df.groupBy(bucket_of("seq", layouts[0])).count().collect()
+    assert max(r["count"] for r in sizes) < 60_000
