@@ -7,11 +7,13 @@ cut of micro-batches nor a restart changes what a window holds.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.functions.parse import bounded_millis, instant_of_millis
 from streamtally.operators.ingest import parse_timed_words, quarantine, valid_rows
@@ -24,22 +26,48 @@ from streamtally.streaming.runner import run_to_end
 SIZE_MS, SLIDE_MS = 10_000, 5_000
 OPEN = "line_id long, word string, event_ms long, window_start_ms long"
 
-#: Gets a window's lines (line_id, word, event_ms, window_start_ms) in line_id order and returns its result.
-WindowFunction = Callable[[pd.DataFrame], dict[str, int]]
+#: Gets a window's lines in line_id order and returns its result. The lines are a numpy array with the
+#: fields line_id, word, event_ms and window_start_ms.
+WindowFunction = Callable[[np.ndarray], dict[str, int]]
 
 
-def count_sent_once(lines: pd.DataFrame) -> dict[str, int]:
+def count_sent_once(lines: np.ndarray) -> dict[str, int]:
     """Lines of the window, and its events when lines of equal event time are one event sent again."""
-    return {"lines": len(lines), "events": lines["event_ms"].nunique()}
+    return {"lines": len(lines), "events": len(set(lines["event_ms"].tolist()))}
 
 
 def call_per_window(rows: DataFrame, function: WindowFunction, schema: str) -> DataFrame:
-    """One row for each word and window of ``rows``: word, window_start_ms and what ``function`` returns."""
-    def called(lines: pd.DataFrame) -> pd.DataFrame:
-        lines = lines.sort_values("line_id", ignore_index=True)
-        return pd.DataFrame([{"word": lines["word"][0], "window_start_ms": lines["window_start_ms"][0], **function(lines)}])
+    """One row for each word and window of ``rows``: word, window_start_ms and what ``function`` returns.
 
-    return rows.groupBy("word", "window_start_ms").applyInPandas(called, f"word string, window_start_ms long, {schema}")
+    A task reads its lines sorted by window, many windows at a time, and hands them
+    over one by one; most windows are small, and a group of its own for each costs
+    far more than the function.
+    """
+    window = ["word", "window_start_ms"]
+
+    def result(parts: list[np.ndarray]) -> dict:
+        lines = parts[0] if len(parts) == 1 else np.concatenate(parts)
+        return {**{c: lines[c][0] for c in window}, **function(lines)}
+
+    def called(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: list[np.ndarray] = []  # of the last window, which may go on in the next batch
+        for batch in batches:
+            if batch.empty:
+                continue
+            lines, found = batch.to_records(index=False).view(np.ndarray), []
+            edges = np.flatnonzero(np.any([lines[c][1:] != lines[c][:-1] for c in window], axis=0)) + 1
+            for first, last in zip([0, *edges], [*edges, len(lines)]):
+                if parts and (first or any(parts[-1][c][-1] != lines[c][0] for c in window)):
+                    found.append(result(parts))
+                    parts = []
+                parts.append(lines[first:last])
+            yield pd.DataFrame(found, columns=names, dtype=object).infer_objects()
+        if parts:
+            yield pd.DataFrame([result(parts)])
+
+    returned = T.StructType.fromDDL(f"word string, window_start_ms long, {schema}")
+    names = returned.names
+    return rows.repartition(*window).sortWithinPartitions(*window, "line_id").mapInPandas(called, returned)
 
 
 def close_windows(path: str, function: WindowFunction, schema: str):

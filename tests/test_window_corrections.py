@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from streamtally.plans.closed_window_jobs import CLOSED_WINDOWS_SQL, closed_windows
+from streamtally.plans.closed_window_jobs import CLOSED_WINDOWS_SQL, call_per_window, closed_windows
 from streamtally.plans.correction_jobs import WINDOW_CORRECTIONS_SQL, window_corrections
 from streamtally.sources.tables import read_table
 from tests.compare import rows_of, spark_rows
@@ -40,3 +40,18 @@ def test_corrections_equal_sql_after_stops(spark, scratch, test_data_dir, data,
     expected = rows_of(duck_views(folder).execute(WINDOW_CORRECTIONS_SQL).df())
     assert spark_rows(got) == expected and {r[0] for r in map(tuple, got.select("output").distinct().collect())} == {
         "result", "correction", "late"}
+
+
+def test_window_function_gets_whole_windows_across_batches(spark):
+    # Made-up lines: windows of 1 to 9 lines, read two lines at a time.
+    rows = [(i * 10 + j, f"w{i % 2}", j // 2, i * 5000) for i in range(9) for j in range(i + 1)]
+    df = spark.createDataFrame(rows[::-1], "line_id long, word string, event_ms long, window_start_ms long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = call_per_window(df, lambda lines: {"ids": ",".join(map(str, lines["line_id"]))}, "ids string")
+        assert {(r["word"], r["window_start_ms"], r["ids"]) for r in found.collect()} == {
+            (f"w{i % 2}", i * 5000, ",".join(str(i * 10 + j) for j in range(i + 1))) for i in range(9)}
+        assert "FlatMapGroups" not in found._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
