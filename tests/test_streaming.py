@@ -21,6 +21,7 @@ from streamtally.operators.tokenize import tokenize
 from streamtally.sources.lines import line_stream_source
 from streamtally.sources.tables import table_stream
 from streamtally.streaming.keyed_state import (
+    ORDER_GROUPS,
     buffered_sink_stream,
     count_window_avg_stream,
     count_window_stream,
@@ -30,7 +31,7 @@ from streamtally.streaming.keyed_state import (
     running_concat_stream,
     tag_late_stream,
 )
-from streamtally.streaming.runner import run_to_end
+from streamtally.streaming.runner import run_to_end, start_query
 from streamtally.streaming.tables import UpsertTable
 
 
@@ -276,3 +277,16 @@ def test_enrichment_ttl_drops_idle_orders(spark, scratch):
         results[ttl] = rows(spark.read.parquet(f"{run}/out"), "order_id", "item_seq", "detail_seq")
     assert results[None] == [(1, 1, 4), (2, 2, 3)]
     assert results[2] == [(2, 2, 3)]
+
+
+def test_enrichment_orders_share_states(spark, scratch):
+    # Made-up orders, more than there are groups, each with an item and then a detail.
+    lines = [row for i in range(3000) for row in [(i, 2 * i, "item", "p", 1.5, None, None),
+                                                  (i, 2 * i + 1, "detail", None, None, "2019-11-11", "a")]]
+    write_files(f"{scratch}/in", ORDER_SCHEMA, [lines])
+    stream = table_stream(spark, f"{scratch}/in", ORDER_DDL)
+    query = start_query(enrich_orders_stream(stream), checkpoint=f"{scratch}/ckpt", sink="parquet", path=f"{scratch}/out")
+    query.awaitTermination()
+    assert rows(spark.read.parquet(f"{scratch}/out"), "order_id", "item_seq", "detail_seq") == [
+        (i, 2 * i, 2 * i + 1) for i in range(3000)]
+    assert max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) <= ORDER_GROUPS
