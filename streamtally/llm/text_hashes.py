@@ -65,11 +65,13 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), ends
 
 
-def token_hashes(texts: pa.Array, kinds: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(texts: pa.Array, kinds: np.ndarray, fold: bool = True,
+                 letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every token in order, and how many tokens end before each text does.
 
     Returns the hashes and ``bounds`` with len(texts) + 1 entries: text i has the
     tokens bounds[i] to bounds[i + 1]. ``fold`` ignores the case of ASCII letters.
+    With ``letters``, only that many characters at the beginning of a token count.
     """
     data, offsets = text_buffers(texts)
     data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
@@ -91,6 +93,9 @@ def token_hashes(texts: pa.Array, kinds: np.ndarray, fold: bool = True) -> tuple
         place = (np.arange(high - low) - np.repeat(begin, length)).astype(np.uint64)
         values = codes[data[low:high]] * (place * _STEP | np.uint64(1))
         values[kind[low:high] == 0] = 0
+        if letters is not None:
+            character = np.cumsum((data[low:high] & 0xC0) != 0x80)
+            values[character - np.repeat(character[begin], length) >= letters] = 0
         hashes[first:last] = np.add.reduceat(values, begin)
         first = last
     return scramble(hashes), np.searchsorted(starts, offsets)

@@ -1,14 +1,20 @@
 """A toxicity classifier that compares how well two dictionaries compress a text.
 
-One zstandard dictionary is trained on toxic texts and one on ordinary texts. A
+One zstandard dictionary is made from toxic texts and one from ordinary texts. A
 text is cut into windows of a few words, and each window is compressed with both;
 a window that the toxic dictionary makes much shorter holds toxic wording. The
-greatest difference among a text's windows is its gain. Labelled texts that the
-dictionaries have not seen tell how likely a gain is to mean a toxic text.
+greatest differences among a text's windows, added up, are its gain. Labelled texts
+that the dictionaries have not seen tell how likely a gain is to mean a toxic text.
 
 Words are compressed as codes of ``CODE_BYTES`` bytes instead of letters. A word
 that a dictionary holds then costs a few bytes, and any other word all of its
-code, so that chance likeness of syllables does not hide a short toxic word.
+code, so that chance likeness of syllables does not hide a short toxic word. The
+first half of a code stands for the beginning of the word, so that a toxic word
+is also found with an ending that no labelled text has.
+
+Toxic texts consist mostly of ordinary words. Their dictionary holds only words that
+are far more common in them than in ordinary texts, since the others would leave no
+room for toxic words of which each is rare.
 """
 
 from __future__ import annotations
@@ -27,13 +33,18 @@ from streamtally.llm.quality import BROADCAST_LABELS
 from streamtally.llm.text_hashes import WORDS, map_texts, scramble, slices, token_hashes
 
 CODE_BYTES = 16
+STEM_LETTERS = 5
 WINDOW_WORDS = 5
+#: A text's gain is that of this many windows: one toxic word may be there by chance.
+BEST_WINDOWS = 2
 TOXIC_BYTES = 4 << 10
 ORDINARY_BYTES = 110 << 10
 #: At most about this many windows of each class train its dictionary.
 MAX_WINDOWS = 120_000
 #: Fewer windows than this are the dictionary themselves.
 LEAST_WINDOWS = 1_000
+#: Words of the toxic dictionary are over this many times as common in toxic windows as in ordinary ones.
+TOXIC_RATIO = 3
 #: Greater gains score as this one.
 MAX_GAIN = 64
 SLICE_BYTES = 2 << 20
@@ -46,10 +57,11 @@ SEARCH = dict(window_log=17, chain_log=16, hash_log=16, search_log=5, min_match=
 def text_windows(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The word codes of all texts, each window's start and length in them, and the text it is from."""
     hashes, bounds = token_hashes(texts, WORDS)
+    stems, _ = token_hashes(texts, WORDS, letters=STEM_LETTERS)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     starts = np.flatnonzero((np.arange(len(hashes)) - bounds[owner]) % WINDOW_WORDS == 0)
     spans = np.stack([starts, np.diff(np.append(starts, len(hashes)))], 1).astype(np.uint64) * np.uint64(CODE_BYTES)
-    return np.stack([hashes, scramble(hashes)], 1).tobytes(), spans, owner[starts]
+    return np.stack([stems, scramble(hashes)], 1).tobytes(), spans, owner[starts]
 
 
 class Compressor:
@@ -80,7 +92,7 @@ class ToxicityModel:
 
 @dataclass
 class Gains:
-    """How many bytes the toxic dictionary saves on the window of each text that it suits best."""
+    """How many bytes the toxic dictionary saves on the windows of each text that it suits best."""
 
     toxic: Compressor
     ordinary: Compressor
@@ -90,8 +102,10 @@ class Gains:
         for first, last in slices(texts, SLICE_BYTES):
             data, spans, owner = text_windows(texts[first:last])
             if len(spans):
-                found = self.ordinary.lengths(data, spans) - self.toxic.lengths(data, spans)
-                np.maximum.at(gains, owner + first, found)
+                found = np.maximum(self.ordinary.lengths(data, spans) - self.toxic.lengths(data, spans), 0)
+                found = found[np.lexsort((-found, owner))]
+                best = np.arange(len(owner)) - np.searchsorted(owner, owner) < BEST_WINDOWS
+                np.add.at(gains, owner[best] + first, found[best])
         return gains
 
 
@@ -102,6 +116,28 @@ def train(windows: list[bytes], size: int, segment: int) -> bytes:
     return zstandard.train_dictionary(size, windows, k=segment, d=8).as_bytes()
 
 
+def toxic_words(toxic: list[bytes], ordinary: list[bytes], size: int) -> bytes:
+    """A dictionary of at most ``size`` bytes: the words typical of toxic windows, the most frequent last.
+
+    A word is typical if itself or its beginning is over ``TOXIC_RATIO`` times as
+    common as in ordinary windows, by so much that chance would hardly bring it
+    about for one word of all. Equal windows count once, so that copies of a text
+    do not make its words common.
+    """
+    codes, others = (np.frombuffer(b"".join(dict.fromkeys(windows)), np.uint64).reshape(-1, 2)
+                     for windows in (toxic, ordinary))
+    typical = np.zeros(len(codes), bool)
+    for half in (0, 1):
+        values, word = np.unique(np.concatenate([codes[:, half], others[:, half]]), return_inverse=True)
+        here, there = (np.bincount(found, minlength=len(values)) for found in (word[:len(codes)], word[len(codes):]))
+        most = TOXIC_RATIO * there * len(codes) / max(1, len(others)) + 1
+        # Chernoff's bound: a Poisson count of mean ``most`` reaches ``here`` with a chance below exp(-surprise).
+        surprise = here * np.log(np.maximum(here, 1) / most) - here + most
+        typical |= ((here > most) & (surprise > np.log(max(1, len(values)))))[word[:len(codes)]]
+    words, counts = np.unique(codes[typical], axis=0, return_counts=True)
+    return words[np.argsort(counts, kind="stable")][-(size // CODE_BYTES):].tobytes() or bytes(8)
+
+
 def sampled_windows(labelled: DataFrame, text: str, label: str, max_windows: int) -> dict[int, list[bytes]]:
     """Windows of the texts of label 0 and 1: all of them, or those with the least hashes."""
     places = labelled.columns.index(text), labelled.columns.index(label)
@@ -140,7 +176,7 @@ def sampled_windows(labelled: DataFrame, text: str, label: str, max_windows: int
 
 
 def text_gains(df: DataFrame, text: str, model: ToxicityModel, gain: str) -> DataFrame:
-    """Add ``gain``, the greatest difference of compressed lengths among a text's windows."""
+    """Add ``gain``, the greatest differences of compressed lengths among a text's windows, added up."""
     shared = df.sparkSession.sparkContext.broadcast(model)
     place = df.columns.index(text)
 
@@ -181,12 +217,13 @@ def fit_toxicity(labelled: DataFrame, text: str, label: str, max_windows: int =
     rows = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label")).filter(
         F.col("label").isin(0, 1)).withColumn("unseen", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
     windows = sampled_windows(rows.filter("not unseen").select("text", "label"), "text", "label", max_windows)
-    model = ToxicityModel(train(windows[1], TOXIC_BYTES, 16), train(windows[0], ORDINARY_BYTES, 32))
-    counts = text_gains(rows, "text", model, "gain").groupBy("gain", "label", "unseen").count().toPandas()
+    model = ToxicityModel(toxic_words(windows[1], windows[0], TOXIC_BYTES), train(windows[0], ORDINARY_BYTES, 32))
+    for texts in (rows.filter("unseen"), rows):
+        counts = text_gains(texts.select("text", "label"), "text", model, "gain").groupBy("gain", "label").count().toPandas()
+        if counts["label"].nunique() == 2:
+            break
     if counts.empty:
         return model
-    if counts[counts["unseen"]]["label"].nunique() == 2:
-        counts = counts[counts["unseen"]]
     model.scores = gain_scores(*(counts[c].to_numpy(float) for c in ("gain", "label", "count")))
     return model
 

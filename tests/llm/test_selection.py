@@ -78,6 +78,23 @@ def test_toxic_wording_is_found_in_texts_not_seen(spark):
     assert toxicity.documents_with_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_rare_endings_of_toxic_words_are_found(spark):
+    rng = random.Random(3)
+    syllables = ["".join(p) for p in product("bdgklmnprst", "aeiou")]
+    common = ["".join(rng.choices(syllables, k=2)) for _ in range(400)]
+    prose = lambda n: " ".join(rng.choices(common, k=n))
+    # "Zwickel" and the others are made-up insults; each text has endings of its own.
+    insult = lambda: rng.choice(["zwickel", "frumpel", "snorvit"]) + "".join(rng.choices(syllables, k=2))
+    texts = [(i, f"{prose(60)} {insult()} {prose(30)} {insult()} {prose(9)}" if i % 4 == 0 else prose(101), int(i % 4 == 0))
+             for i in range(1600)]
+    docs = spark.createDataFrame([t[:2] for t in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in texts], "doc_id long, toxic int")
+    got = toxicity.documents_with_toxicity(docs, labels).toPandas().set_index("doc_id")
+    held = got[got.held_out]
+    found = held.score >= toxicity.THRESHOLD
+    assert found[held.index % 4 == 0].mean() > 0.95 and found[held.index % 4 > 0].mean() < 0.05
+
+
 def brute_repair(codes):
     """Cheapest cost and audit over all edits of all turns, tried one by one."""
     best = {"": (0, "")}
