Count panes once for the time windows of six_window_word_sums

Symptom: six_window_word_sums spilled to disk while it counted tokens per time window, before the shuffle.
Evidence: each token was expanded into 3 or 4 rows of (kind, window, word) before the aggregate, so a task's hash map held several wide groups for one token. Over 5.8 million lines, 10 tasks of that stage spilled 1,289 MB to disk (11,042 MB in memory) and took 697 CPU seconds.
Fix: count tokens per word and 12-second stretch, with one count for each 2-second pane, and add up the panes to windows after the shuffle. Same rows come out.
Effect: at 1 GB of input CPU 1544 -> 921 s, shuffle 4.30 -> 3.12 GB, spill 1.12 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 919 -> 538 MB; at 6 GB of input CPU 8906 -> 6958 s, shuffle 24.54 -> 18.19 GB, spill 7.73 -> 2.10 GB, read 1.61 -> 1.61 GB, longest task 112 -> 30 s, peak JVM execution memory of a task 1107 -> 885 MB; with hot keys, at 1 GB of input CPU 1368 -> 1018 s, shuffle 4.25 -> 3.12 GB, spill 1.23 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 906 -> 538 MB.

@@ -113,40 +113,50 @@ def session_5s_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return _token_sessions(comma_tokens(spark, data_dir), 5)
 
 
+#: Seconds of a pane, and panes of a stretch. Every window below is made of whole panes,
+#: and after a stretch all kinds start anew together.
+PANE_S, STRETCH = 2, 6
+#: Kind, first pane in its stretch and number of panes of every window that starts in a stretch.
+PANE_WINDOWS = [("tumbling_2", i, 1) for i in range(6)] + [
+    ("tumbling_6", 0, 3), ("tumbling_6", 3, 3), ("sliding_6_4", 0, 3), ("sliding_6_4", 2, 3), ("sliding_6_4", 4, 3)]
+
+
+def _time_window_sums(tokens: DataFrame) -> DataFrame:
+    """Tokens per word and window of three kinds: kind, word, window_start, window_end, rn, total.
+
+    Tokens are counted by (word, stretch), with one count for each pane, and the windows
+    add up panes afterwards. So a task holds and sends about one row for a rare word's
+    token, not one for each window over it, and one row for all of a stretch's tokens of
+    a frequent word.
+    """
+    pane = F.floor(F.unix_seconds("received_at") / PANE_S)
+    # The last sliding window of a stretch takes in the first pane of the next one, which counts in both.
+    placed = tokens.select("word", pane.alias("pane")).select("word", "pane", F.explode(
+        F.sequence(F.floor((F.col("pane") - 1) / STRETCH), F.floor(F.col("pane") / STRETCH))).alias("stretch"))
+    place = F.col("pane") - F.col("stretch") * STRETCH
+    panes = placed.groupBy("word", "stretch").agg(*[F.count_if(place == i).alias(f"pane_{i}") for i in range(STRETCH + 1)])
+    windows = panes.select("word", "stretch", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.lit(first).alias("first"), F.lit(size).alias("size"),
+                 sum((F.col(f"pane_{i}") for i in range(first + 1, first + size)), F.col(f"pane_{first}")).alias("total"))
+        for kind, first, size in PANE_WINDOWS]))).where("total > 0")
+    start = F.col("stretch") * STRETCH + F.col("first")
+    at = lambda pane: F.timestamp_seconds(pane * PANE_S)
+    return windows.select("kind", "word", at(start).alias("window_start"), at(start + F.col("size")).alias("window_end"),
+                          F.lit(None).cast("long").alias("rn"), "total")
+
+
 def six_window_word_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six window kinds of one read of the comma lines, tagged by kind.
 
     The tokens are written once to the checkpoint folder and every kind
     reads that copy, so the source is scanned once. The three time-window
-    kinds share one shuffle: each token is expanded into its windows of
-    every kind and counted by (kind, window, word).
+    kinds share one shuffle, see :func:`_time_window_sums`.
     """
     checkpoint_root(spark)
     tokens = comma_tokens(spark, data_dir).select(
         "line_id", "pos", "word", "received_at").checkpoint(eager=True)
 
-    t = F.unix_micros("received_at")
-
-    def starts(size_s: int, slide_s: int):
-        size, slide = size_s * SECOND_US, slide_s * SECOND_US
-        last = F.floor(t / slide)
-        first = F.floor((t - size) / slide) + 1
-        return F.transform(F.sequence(first, last),
-                           lambda k: F.struct(F.lit(f"{size_s}_{slide_s}").alias("spec"),
-                                              (k * slide).alias("s"), (k * slide + size).alias("e")))
-
-    kinds = {"6_4": "sliding_6_4", "6_6": "tumbling_6", "2_2": "tumbling_2"}
-    expanded = tokens.select("word", F.explode(F.concat(
-        starts(6, 4), starts(6, 6), starts(2, 2))).alias("w"))
-    kind_col = F.col("w.spec")
-    for spec, name in kinds.items():
-        kind_col = F.when(F.col("w.spec") == spec, F.lit(name)).otherwise(kind_col)
-    timed = (expanded.groupBy(kind_col.alias("kind"), "word", F.col("w.s").alias("s"),
-                              F.col("w.e").alias("e"))
-             .agg(F.count(F.lit(1)).alias("total"))
-             .select("kind", "word", F.timestamp_micros("s").alias("window_start"),
-                     F.timestamp_micros("e").alias("window_end"),
-                     F.lit(None).cast("long").alias("rn"), "total"))
+    timed = _time_window_sums(tokens)
 
     sessions = _token_sessions(tokens, 5).select(
         F.lit("session_5").alias("kind"), "word",

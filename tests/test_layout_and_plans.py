@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,24 @@ def test_running_history_cuts_its_texts_after_the_join(spark):
     windows = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines()
                if "Window [" in line and "collect_list" in line]
     assert len(windows) == 1 and "__c_text" in windows[0]
+
+
+def test_time_windows_add_up_panes_counted_once(spark, scratch):
+    # Made-up lines: bursts of one word, times before 1970 and on window bounds, a null time and empty lines.
+    seconds = [-13, -12, -1, 0, 1.999999, 2, 3, 5.5, 6, 7, 8, 11.999999, 12, 12, 13.9, 14, 50, 50, 50.1, None]
+    lines = [(i, "comma-1", None if s is None else round(s * 1_000_000), ["a,b", "a", "", "a,a,,c"][i % 4]) for i, s in enumerate(seconds)]
+    spark.createDataFrame(lines, "line_id long, channel string, us long, line string").select(
+        "line_id", "channel", F.timestamp_micros("us").alias("received_at"), "line").write.parquet(f"{scratch}/socket_lines.parquet")
+    expected = Counter()
+    for _, _, us, line in lines:
+        for kind, size, slide in (("sliding_6_4", 6, 4), ("tumbling_6", 6, 6), ("tumbling_2", 2, 2)) if us is not None else ():
+            for start in range(-36, 84, slide):
+                if start * 1_000_000 <= us < (start + size) * 1_000_000:
+                    expected.update((kind, word, start, start + size) for word in line.split(","))
+    sums = text_jobs.six_window_word_sums(spark, scratch)
+    timed = sums.where(F.col("kind").isin("sliding_6_4", "tumbling_6", "tumbling_2")).select(
+        "kind", "word", F.unix_seconds("window_start"), F.unix_seconds("window_end"), "total")
+    assert {tuple(r)[:4]: r["total"] for r in timed.collect()} == expected
+    # Tokens are grouped by word and stretch, and only then expanded into windows.
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Aggregate [word#" in line and "pane_6" in line for line in plan.splitlines())
