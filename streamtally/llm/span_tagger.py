@@ -69,26 +69,33 @@ class SpanTagger:
         states = np.empty((length, 2, n, HIDDEN), np.float32)
         # The sigmoid of the gates is a tanh at half the scale, so one call serves both.
         scale = np.repeat(np.float32([0.5, 1]), [3 * HIDDEN, HIDDEN])
-        inputs, recurrent = (self.inputs * scale).reshape(-1, 4 * HIDDEN), self.recurrent * scale
+        # Each gate has a block of its own, so that every step below runs over whole blocks of memory.
+        inputs = np.ascontiguousarray((self.inputs * scale).reshape(-1, 4, HIDDEN).transpose(1, 0, 2))
+        recurrent = np.ascontiguousarray((self.recurrent * scale).reshape(2, HIDDEN, 4, HIDDEN).transpose(2, 0, 1, 3))
         places = np.ascontiguousarray((both + np.array([0, SYMBOLS])[:, None, None]).transpose(2, 0, 1))
         kept = []
         for t in range(length):
-            z = inputs.take(places[t], 0)
+            z = inputs.take(places[t], 1)
             z += state @ recurrent
             np.tanh(z, out=z)
-            gates, fresh = z[:, :, :3 * HIDDEN], z[:, :, 3 * HIDDEN:]
+            gates, fresh = z[:3], z[3]
             gates += 1
             gates *= 0.5
+            enter, forget, leave = gates
             before = (state, cell)
-            cell = gates[:, :, HIDDEN:2 * HIDDEN] * cell
-            cell += gates[:, :, :HIDDEN] * fresh
+            cell = forget * cell
+            cell += enter * fresh
             bent = np.tanh(cell)
-            state = np.multiply(gates[:, :, 2 * HIDDEN:], bent, out=states[t])
+            state = np.multiply(leave, bent, out=states[t])
             if keep:
                 kept.append((gates, fresh, bent, *before))
-        joined = np.concatenate([states[:, 0], states[::-1, 1]], 2).transpose(1, 0, 2)
-        scores = joined @ self.output + self.bias
-        return (scores, joined, both, kept) if keep else scores
+        joined = np.concatenate([states[:, 0], states[::-1, 1]], 2)
+        if keep:
+            joined = joined.transpose(1, 0, 2)
+            return joined @ self.output + self.bias, joined, both, kept
+        scores = joined.reshape(-1, 2 * HIDDEN) @ self.output
+        scores += self.bias
+        return scores.reshape(length, n, -1).transpose(1, 0, 2)
 
     def gradients(self, rows: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """The mean negative log likelihood of the tags, and its slope in every weight."""
@@ -117,15 +124,17 @@ class SpanTagger:
         inward = np.stack([inward[:, :, :HIDDEN], inward[::-1, :, HIDDEN:]], 1)
         to_state, to_cell = np.zeros_like(inward[0]), np.zeros_like(inward[0])
         back = self.recurrent.transpose(0, 2, 1)
+        # Every weight's place in the flat table of inputs: adding to single numbers is much faster than to rows.
+        flat = slopes[0].reshape(-1)
+        places = (both + np.array([0, SYMBOLS])[:, None, None])[..., None] * (4 * HIDDEN) + np.arange(4 * HIDDEN)
         for t in range(length - 1, -1, -1):
             gates, fresh, bent, state, cell = kept[t]
-            enter, forget, leave = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:2 * HIDDEN], gates[:, :, 2 * HIDDEN:]
+            enter, forget, leave = gates
             to_state = to_state + inward[t]
             to_cell = to_cell + to_state * leave * (1 - bent * bent)
-            z = np.concatenate([to_cell * fresh, to_cell * cell, to_state * bent], 2) * gates * (1 - gates)
-            z = np.concatenate([z, to_cell * enter * (1 - fresh * fresh)], 2)
-            for way in (0, 1):
-                np.add.at(slopes[0][way], both[way, :, t], z[way])
+            to_gates = np.stack([to_cell * fresh, to_cell * cell, to_state * bent]) * gates * (1 - gates)
+            z = np.concatenate([*to_gates, to_cell * enter * (1 - fresh * fresh)], 2)
+            np.add.at(flat, places[:, :, t].reshape(-1), z.reshape(-1))
             slopes[1] += state.transpose(0, 2, 1) @ z
             to_state, to_cell = z @ back, to_cell * forget
         return loss, slopes
@@ -200,6 +209,8 @@ class SpanTagger:
             extra = max(0, moves[first, later] - moves[later, later]) + max(0, *(moves[[first, later], 0] - stay))
             gain = np.maximum.accumulate(opened) + np.maximum.accumulate(total[::-1])[::-1] + extra
             inside |= gain > -1e-3
+        if not inside.any():
+            return np.empty((0, 2), np.int64)
         return np.flatnonzero(np.diff(inside, prepend=0, append=0)).reshape(-1, 2)
 
     def spans(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:

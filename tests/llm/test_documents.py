@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from streamtally.llm import licenses, line_dedup, near_duplicates, personal_data, quality
-from streamtally.llm.span_tagger import SYMBOLS, SpanTagger
+from streamtally.llm.span_tagger import HIDDEN, MARGIN, SCORED, SIGNS, SYMBOLS, SpanTagger, symbols
 
 
 def words(rng, n):
@@ -231,6 +231,32 @@ def test_patterns_equal_plain_expressions():
         assert plain == personal_data.pattern_spans(text)
 
 
+def test_tagger_scores_equal_a_plain_network():
+    """Gate by gate and character by character, from both ends, for texts of several windows and an empty one."""
+    tagger, texts = SpanTagger(["email", "phone"], seed=1), ["Call 555 0100 or mail box@example.org. " * 15, "", "é"]
+    tagger.bias += np.float32(0.5)
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+
+    def states(row, way):
+        state, cell, found = np.zeros(HIDDEN), np.zeros(HIDDEN), []
+        for symbol in row:
+            enter, forget, leave, fresh = np.split(tagger.inputs[way, symbol] + state @ tagger.recurrent[way], 4)
+            cell = sigmoid(forget) * cell + sigmoid(enter) * np.tanh(fresh)
+            state = sigmoid(leave) * np.tanh(cell)
+            found.append(state)
+        return np.array(found)
+
+    step = SCORED - 2 * MARGIN
+    for text, scores in zip(texts, tagger.scores(texts)):
+        assert scores.shape == (len(text), 5)
+        padded = np.pad(symbols(text), (MARGIN, SCORED), constant_values=len(SIGNS))
+        for at in range(0, len(text), step):
+            row = padded[at:at + SCORED]
+            plain = np.hstack([states(row, 0), states(row[::-1], 1)[::-1]]) @ tagger.output + tagger.bias
+            assert np.allclose(scores[at:at + step], plain[MARGIN:MARGIN + step][:len(text) - at], atol=1e-4)
+    assert len(tagger.open_stretches(np.float32([[9, 0, 0, 0, 0]] * 3))) == 0
+
+
 def test_tagger_slopes_equal_differences():
     tagger, rng = SpanTagger(("a", "b")), np.random.default_rng(6)
     rows, tags = rng.integers(0, SYMBOLS, (3, 10)), np.zeros((3, 10), np.int64)
